@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.functions import calendar
+from beatgrid.operators.cleaning import CLEAN_INCIDENTS_SQL
 from beatgrid.session import stage
 
 SLOT_KEYS = ("week_start", "zone", "dow", "band")
@@ -69,3 +70,33 @@ def dataset_summary(incidents: DataFrame) -> DataFrame:
         calendar.last_complete_week(F.col("date_max")).alias("last_complete_week"),
         "zones", "rows_kept", "weeks",
     )
+
+
+# Reference SQL (DuckDB dialect), used to test the aggregates.
+
+LAST_COMPLETE_WEEK_SQL = "CAST(date_trunc('week', (SELECT max(date) FROM clean) - INTERVAL 6 DAY) AS DATE)"
+
+WEEKLY_SLOTS_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL})
+SELECT week_start, zone, dow, band, CAST(sum(qty) AS BIGINT) AS n
+FROM clean WHERE week_start <= {LAST_COMPLETE_WEEK_SQL}
+GROUP BY week_start, zone, dow, band
+"""
+
+DAILY_TOTALS_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL})
+SELECT date, CAST(sum(qty) AS BIGINT) AS n FROM clean GROUP BY date
+"""
+
+ZONE_WEEKLY_TOTALS_SQL = f"""
+WITH slots AS ({WEEKLY_SLOTS_SQL})
+SELECT zone, week_start, CAST(sum(n) AS BIGINT) AS n FROM slots GROUP BY zone, week_start
+"""
+
+DATASET_SUMMARY_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL})
+SELECT min(date) AS date_min, max(date) AS date_max, {LAST_COMPLETE_WEEK_SQL} AS last_complete_week,
+       CAST(count(DISTINCT zone) AS BIGINT) AS zones, CAST(count(*) AS BIGINT) AS rows_kept,
+       CAST(count(DISTINCT week_start) FILTER (WHERE week_start <= {LAST_COMPLETE_WEEK_SQL}) AS BIGINT) AS weeks
+FROM clean
+"""

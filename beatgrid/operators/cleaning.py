@@ -169,3 +169,95 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
         .where(F.col("no_date") | F.col("no_zone") | F.col("bad_hour"))
         .select("report_id", "source_year", "ingested_at", "date", "hour", "zone", reasons.alias("reasons"))
     )
+
+
+# Reference SQL (DuckDB dialect) of the cleaning steps, used to test them.
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in config.NULL_TOKENS)
+
+
+def _nulled_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
+
+
+def _double_sql(c: str) -> str:
+    return f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END"
+
+
+def canonical_name_sql(c: str) -> str:
+    """Canonical zone name in SQL: trim, upper, strip accents keeping Ñ,
+    drop other non-ASCII, collapse spaces."""
+    s = f"upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+    s = f"replace({s}, 'Ñ', chr(1))"
+    s = f"regexp_replace(strip_accents({s}), '[^\\x01-\\x7F]', '', 'g')"
+    s = f"replace({s}, chr(1), 'Ñ')"
+    return f"regexp_replace({s}, '\\s+', ' ', 'g')"
+
+
+TYPED_REPORTS_SQL = f"""
+SELECT report_id, source_year, ingested_at,
+       TRY_STRPTIME(d_raw, '%Y-%m-%d')::DATE AS date,
+       h AS hour, d_raw, z_raw,
+       CAST(floor(h / 4) AS INTEGER) AS band,
+       district_raw, category, subcategory, weapon_used, motorbike_used, lat_raw, lon_raw, qty_raw
+FROM (
+  SELECT report_id, source_year, ingested_at,
+         {_nulled_sql('date')} AS d_raw,
+         {_double_sql(_nulled_sql('hour'))} AS h,
+         {_nulled_sql('zone')} AS z_raw,
+         {_nulled_sql('district')} AS district_raw,
+         {_nulled_sql('category')} AS category,
+         {_nulled_sql('subcategory')} AS subcategory,
+         {_nulled_sql('weapon_used')} AS weapon_used,
+         {_nulled_sql('motorbike_used')} AS motorbike_used,
+         {_nulled_sql('lat')} AS lat_raw,
+         {_nulled_sql('lon')} AS lon_raw,
+         {_nulled_sql('qty')} AS qty_raw
+  FROM reports) t
+"""
+
+CLEAN_INCIDENTS_SQL = f"""
+SELECT report_id, source_year, date, hour, band,
+       CAST(isodow(date) - 1 AS INTEGER) AS dow,
+       CAST(date_trunc('week', date) AS DATE) AS week_start,
+       COALESCE(a.zone, c.zone) AS zone,
+       CASE WHEN dd = floor(dd) THEN CAST(dd AS INTEGER) END AS district,
+       category, subcategory,
+       COALESCE(weapon_used = 'SI', false) AS flag_a,
+       COALESCE(motorbike_used = 'SI', false) AS flag_b,
+       CASE WHEN la <> 0 THEN la END AS lat,
+       CASE WHEN lo <> 0 THEN lo END AS lon,
+       COALESCE(TRY_CAST(trunc(qd) AS INTEGER), 1) AS qty
+FROM (
+  SELECT *, {canonical_name_sql('z_raw')} AS zone,
+         {_double_sql('district_raw')} AS dd,
+         {_double_sql('lat_raw')} AS la,
+         {_double_sql('lon_raw')} AS lo,
+         {_double_sql('qty_raw')} AS qd
+  FROM ({TYPED_REPORTS_SQL}) t
+  WHERE date IS NOT NULL AND z_raw IS NOT NULL AND hour IS NOT NULL AND hour >= 0 AND hour <= 23) c
+LEFT JOIN (SELECT DISTINCT alias, zone FROM zone_aliases) a ON a.alias = c.zone
+"""
+
+QUALITY_REPORT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows_total,
+       CAST(count(*) FILTER (WHERE no_date) AS BIGINT) AS no_date,
+       CAST(count(*) FILTER (WHERE no_zone) AS BIGINT) AS no_zone,
+       CAST(count(*) FILTER (WHERE bad_hour) AS BIGINT) AS bad_hour,
+       CAST(count(*) FILTER (WHERE NOT (no_date OR no_zone OR bad_hour)) AS BIGINT) AS rows_kept,
+       floor(100 * (1 - count(*) FILTER (WHERE NOT (no_date OR no_zone OR bad_hour)) / count(*)) * 100 + 0.5) / 100 AS pct_dropped
+FROM (SELECT date IS NULL AS no_date, z_raw IS NULL AS no_zone,
+             (hour IS NULL OR hour < 0 OR hour > 23) AS bad_hour
+      FROM ({TYPED_REPORTS_SQL}) t) r
+"""
+
+REJECTED_REPORTS_SQL = f"""
+SELECT report_id, source_year, ingested_at, date, hour, zone,
+       list_filter([CASE WHEN no_date THEN 'no_date' END, CASE WHEN no_zone THEN 'no_zone' END,
+                    CASE WHEN bad_hour THEN 'bad_hour' END], lambda x: x IS NOT NULL) AS reasons
+FROM (
+  SELECT *, TRY_STRPTIME({_nulled_sql('date')}, '%Y-%m-%d') IS NULL AS no_date,
+         {_nulled_sql('zone')} IS NULL AS no_zone,
+         coalesce(NOT ({_double_sql(_nulled_sql('hour'))} BETWEEN 0 AND 23), true) AS bad_hour
+  FROM reports) r
+WHERE no_date OR no_zone OR bad_hour
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import config
 from beatgrid.functions.rounding import round_half_up
+from beatgrid.operators.features import DAILY_FEATURE_TABLE_SQL, SLOT_FEATURE_TABLE_SQL
 
 SLOT = ("zone", "dow", "band")
 
@@ -137,3 +138,32 @@ def interval_coverage(scored: DataFrame, adjustment: Column) -> DataFrame:
         round_half_up(F.lit(100.0) * F.avg(inside_raw.cast("double")), 1).alias("raw_pct"),
         round_half_up(F.lit(100.0) * F.avg(inside_cal.cast("double")), 1).alias("calibrated_pct"),
     )
+
+
+# Reference SQL (DuckDB dialect), used to test the evaluations.
+SLOT_BASELINE_EVALUATION_SQL = f"""
+WITH feats AS ({SLOT_FEATURE_TABLE_SQL}),
+ts AS (SELECT min(week_start) AS t FROM (SELECT DISTINCT week_start FROM feats ORDER BY week_start DESC LIMIT 26) w),
+sp AS (SELECT *, CASE WHEN week_start >= (SELECT t FROM ts) THEN 'test' ELSE 'train' END AS split FROM feats),
+means AS (SELECT zone, dow, band, avg(n) AS m FROM sp WHERE split = 'train' GROUP BY zone, dow, band),
+scored AS (SELECT sp.n, coalesce(means.m, (SELECT avg(n) FROM sp WHERE split = 'train')) AS p
+           FROM sp LEFT JOIN means USING (zone, dow, band) WHERE split = 'test')
+SELECT (SELECT CAST(count(DISTINCT week_start) AS BIGINT) FROM sp WHERE split = 'train') AS train_weeks,
+       (SELECT CAST(count(DISTINCT week_start) AS BIGINT) FROM sp WHERE split = 'test') AS test_weeks,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT zone, dow, band FROM sp)) AS slots,
+       (SELECT t FROM ts) AS test_start,
+       floor(avg(abs(n - p)) * 10000 + 0.5) / 10000 AS mae,
+       floor(sqrt(avg((n - p) * (n - p))) * 10000 + 0.5) / 10000 AS rmse
+FROM scored
+"""
+
+DAILY_NAIVE_EVALUATION_SQL = f"""
+WITH feats AS ({DAILY_FEATURE_TABLE_SQL}),
+ts AS (SELECT min(date) AS t FROM (SELECT date FROM feats ORDER BY date DESC LIMIT 90) w)
+SELECT CAST(count(*) FILTER (WHERE date < (SELECT t FROM ts)) AS BIGINT) AS train_days,
+       CAST(count(*) FILTER (WHERE date >= (SELECT t FROM ts)) AS BIGINT) AS test_days,
+       (SELECT t FROM ts) AS test_start,
+       floor(avg(abs(n - lag_7)) FILTER (WHERE date >= (SELECT t FROM ts)) * 100 + 0.5) / 100 AS mae,
+       floor(sqrt(avg((n - lag_7) * (n - lag_7)) FILTER (WHERE date >= (SELECT t FROM ts))) * 100 + 0.5) / 100 AS rmse
+FROM feats
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import config
 from beatgrid.functions import calendar
+from beatgrid.operators.grids import DENSE_SLOT_GRID_SQL, HOLIDAY_FLAGS_SQL
 
 SLOT_FEATURES = ("trend", "month_sin", "month_cos", "zone_code", "lag_1", "roll_4", "roll_8", "zone_ctx")
 DAILY_FEATURES = ("dow", "month_sin", "month_cos", "trend", "holiday", "eve",
@@ -107,3 +108,53 @@ def daily_feature_table(flags: DataFrame, keys: Sequence[str] = ()) -> DataFrame
         *[_guarded_mean(n, w.rowsBetween(-k, -1), k).alias(f"roll_{k}") for k in config.DAILY_ROLLS],
     )
     return feats.dropna(subset=list(DAILY_FEATURES))
+
+
+# Reference SQL (DuckDB dialect), used to test the features.
+_SLOT_WINDOWS_SQL = """
+  trend, sin(2 * pi() * month(week_start) / 12) AS month_sin, cos(2 * pi() * month(week_start) / 12) AS month_cos,
+  CAST(dense_rank() OVER (ORDER BY zone) - 1 AS INTEGER) AS zone_code,
+  CAST(lag(n) OVER s AS DOUBLE) AS lag_1,
+  CASE WHEN count(n) OVER (s ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) = 4
+       THEN sum(n) OVER (s ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) / 4.0 END AS roll_4,
+  CASE WHEN count(n) OVER (s ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) = 8
+       THEN sum(n) OVER (s ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) / 8.0 END AS roll_8,
+  CASE WHEN count(n) OVER (z RANGE BETWEEN 4 PRECEDING AND 1 PRECEDING) = 168
+       THEN sum(n) OVER (z RANGE BETWEEN 4 PRECEDING AND 1 PRECEDING) / 4.0 END AS zone_ctx
+"""
+
+SLOT_FEATURE_TABLE_SQL = f"""
+WITH grid AS ({DENSE_SLOT_GRID_SQL}),
+g AS (SELECT *, CAST((week_start - (SELECT min(week_start) FROM grid)) / 7 AS INTEGER) AS trend FROM grid),
+f AS (SELECT week_start, zone, dow, band, n, {_SLOT_WINDOWS_SQL}
+      FROM g WINDOW s AS (PARTITION BY zone, dow, band ORDER BY week_start), z AS (PARTITION BY zone ORDER BY trend))
+SELECT * FROM f WHERE lag_1 IS NOT NULL AND roll_4 IS NOT NULL AND roll_8 IS NOT NULL AND zone_ctx IS NOT NULL
+"""
+
+NEXT_WEEK_FEATURES_SQL = f"""
+WITH grid AS ({DENSE_SLOT_GRID_SQL}),
+ext AS (SELECT week_start, zone, dow, band, n FROM grid
+        UNION ALL
+        SELECT DISTINCT CAST((SELECT max(week_start) FROM grid) + INTERVAL 7 DAY AS DATE), zone, dow, band, NULL FROM grid),
+g AS (SELECT *, CAST((week_start - (SELECT min(week_start) FROM grid)) / 7 AS INTEGER) AS trend FROM ext),
+f AS (SELECT week_start, zone, dow, band, n, {_SLOT_WINDOWS_SQL}
+      FROM g WINDOW s AS (PARTITION BY zone, dow, band ORDER BY week_start), z AS (PARTITION BY zone ORDER BY trend))
+SELECT week_start, zone, dow, band, trend, month_sin, month_cos, zone_code, lag_1, roll_4, roll_8, zone_ctx
+FROM f WHERE n IS NULL
+"""
+
+DAILY_FEATURE_TABLE_SQL = f"""
+WITH flags AS ({HOLIDAY_FLAGS_SQL}),
+f AS (
+  SELECT date, n, CAST(isodow(date) - 1 AS INTEGER) AS dow,
+         sin(2 * pi() * month(date) / 12) AS month_sin, cos(2 * pi() * month(date) / 12) AS month_cos,
+         CAST(date - (SELECT min(date) FROM flags) AS INTEGER) AS trend, holiday, eve,
+         CAST(lag(n, 1) OVER w AS DOUBLE) AS lag_1, CAST(lag(n, 7) OVER w AS DOUBLE) AS lag_7,
+         CAST(lag(n, 14) OVER w AS DOUBLE) AS lag_14,
+         CASE WHEN count(n) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+              THEN sum(n) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) / 7.0 END AS roll_7,
+         CASE WHEN count(n) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28
+              THEN sum(n) OVER (w ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) / 28.0 END AS roll_28
+  FROM flags WINDOW w AS (ORDER BY date))
+SELECT * FROM f WHERE lag_14 IS NOT NULL AND roll_28 IS NOT NULL
+"""

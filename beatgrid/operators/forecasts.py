@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from beatgrid import config
 from beatgrid.functions import calendar
 from beatgrid.functions.rounding import round_half_up
+from beatgrid.operators.grids import DENSE_DAILY_SQL, DENSE_SLOT_GRID_SQL
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -129,3 +130,25 @@ def forecast_timeline(history: DataFrame, forecast: DataFrame) -> DataFrame:
     )
     fut = forecast.select("date", F.lit(None).cast("long").alias("observed"), "pred", "lo", "hi")
     return hist.unionByName(fut)
+
+
+# Reference SQL (DuckDB dialect), used to test the stand-in forecasts.
+SLOT_MEAN_FORECAST_SQL = f"""
+WITH grid AS ({DENSE_SLOT_GRID_SQL})
+SELECT CAST((SELECT max(week_start) FROM grid) + INTERVAL 7 DAY AS DATE) AS week_start, zone, dow, band,
+       avg(CAST(n AS DOUBLE)) AS expected
+FROM grid GROUP BY zone, dow, band
+"""
+
+RECENT_HISTORY_SQL = f"""
+WITH dense AS ({DENSE_DAILY_SQL})
+SELECT date, n FROM dense WHERE date > (SELECT max(date) FROM dense) - INTERVAL 60 DAY
+"""
+
+RECURSIVE_NAIVE_FORECAST_SQL = f"""
+WITH dense AS ({DENSE_DAILY_SQL}), last AS (SELECT max(date) AS d FROM dense)
+SELECT CAST((SELECT d FROM last) + INTERVAL (k) DAY AS DATE) AS date, CAST(k AS INTEGER) AS step,
+       floor(CAST(n AS DOUBLE) * 10 + 0.5) / 10 AS pred
+FROM range(1, 15) t(k)
+JOIN dense ON dense.date = (SELECT d FROM last) - INTERVAL (CASE WHEN k <= 7 THEN 7 - k ELSE 14 - k END) DAY
+"""

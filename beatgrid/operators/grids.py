@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid import config
+from beatgrid.operators.aggregates import DAILY_TOTALS_SQL, WEEKLY_SLOTS_SQL
 
 SLOT = ("zone", "dow", "band")
 
@@ -79,3 +80,32 @@ def holiday_flags(daily: DataFrame, holidays: DataFrame) -> DataFrame:
         F.coalesce(F.col("holiday"), F.lit(0)).cast("int").alias("holiday"),
         F.coalesce(F.col("eve"), F.lit(0)).cast("int").alias("eve"),
     )
+
+
+# Reference SQL (DuckDB dialect), used to test the panels.
+DENSE_SLOT_GRID_SQL = f"""
+WITH slots AS ({WEEKLY_SLOTS_SQL}),
+spine AS (
+  SELECT CAST(w AS DATE) AS week_start, zone, dow, band
+  FROM (SELECT DISTINCT zone FROM slots) z,
+       range((SELECT min(week_start) FROM slots), (SELECT max(week_start) FROM slots) + INTERVAL 1 DAY, INTERVAL 7 DAY) t(w),
+       range(7) d(dow), range(6) b(band))
+SELECT s.week_start, s.zone, CAST(s.dow AS INTEGER) AS dow, CAST(s.band AS INTEGER) AS band, CAST(coalesce(n, 0) AS BIGINT) AS n
+FROM spine s LEFT JOIN slots USING (week_start, zone, dow, band)
+"""
+
+DENSE_DAILY_SQL = f"""
+WITH daily AS ({DAILY_TOTALS_SQL})
+SELECT CAST(d AS DATE) AS date, CAST(coalesce(n, 0) AS BIGINT) AS n
+FROM range((SELECT min(date) FROM daily), (SELECT max(date) FROM daily) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+LEFT JOIN daily ON daily.date = CAST(t.d AS DATE)
+"""
+
+HOLIDAY_FLAGS_SQL = f"""
+WITH dense AS ({DENSE_DAILY_SQL}),
+cal AS (SELECT DISTINCT holiday_date FROM holidays WHERE holiday_date IS NOT NULL)
+SELECT date, n,
+       CAST(EXISTS (SELECT 1 FROM cal WHERE holiday_date = date) AS INTEGER) AS holiday,
+       CAST(EXISTS (SELECT 1 FROM cal WHERE holiday_date = date + INTERVAL 1 DAY) AS INTEGER) AS eve
+FROM dense
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import config
 from beatgrid.functions.rounding import round_half_up
+from beatgrid.operators.cleaning import CLEAN_INCIDENTS_SQL
 
 _BAND_SUMS = [f"_b{i}" for i in range(config.BANDS)]
 
@@ -146,3 +147,51 @@ def category_ranking(zone_profile: DataFrame) -> DataFrame:
     )
     ranked = global_row_number(weights, [F.col("weight").desc(), F.col("category").asc()], "rank")
     return ranked.select("category", "weight", F.col("rank").cast("int").alias("rank"))
+
+
+# Reference SQL (DuckDB dialect), used to test the profiles.
+_RECENT_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL}),
+recent AS (SELECT * FROM clean WHERE date >= (SELECT max(date) FROM clean) - INTERVAL 365 DAY),
+leveled AS (
+  SELECT 'zone' AS level, zone AS key, * FROM recent
+  UNION ALL
+  SELECT 'district' AS level, CAST(district AS VARCHAR) AS key, * FROM recent WHERE district IS NOT NULL)
+"""
+
+CATEGORY_SHARES_SQL = _RECENT_SQL + """
+SELECT level, key, category, floor(q / total * 10000 + 0.5) / 10000 AS share
+FROM (SELECT level, key, category, sum(qty) AS q, sum(sum(qty)) OVER (PARTITION BY level, key) AS total
+      FROM leveled GROUP BY level, key, category) s
+WHERE category IS NOT NULL
+"""
+
+FLAG_RATES_SQL = _RECENT_SQL + """
+SELECT level, key,
+       floor(100.0 * sum(CASE WHEN flag_a THEN qty ELSE 0 END) / nullif(sum(qty), 0) * 10 + 0.5) / 10 AS flag_a_pct,
+       floor(100.0 * sum(CASE WHEN flag_b THEN qty ELSE 0 END) / nullif(sum(qty), 0) * 10 + 0.5) / 10 AS flag_b_pct
+FROM leveled GROUP BY level, key
+"""
+
+_BAND_SUMS_SQL = ", ".join(f"CAST(sum(CASE WHEN band = {b} THEN qty ELSE 0 END) AS BIGINT)" for b in range(config.BANDS))
+BAND_DISTRIBUTION_SQL = _RECENT_SQL + f"""
+SELECT level, key, [{_BAND_SUMS_SQL}] AS band_counts
+FROM leveled GROUP BY level, key
+"""
+
+MODAL_DISTRICT_SQL = _RECENT_SQL + """
+SELECT zone, (SELECT district FROM recent r2 WHERE r2.zone = z.zone AND district IS NOT NULL
+              GROUP BY district ORDER BY count(*) DESC, district LIMIT 1) AS district
+FROM (SELECT DISTINCT zone FROM recent) z
+"""
+
+CATEGORY_RANKING_SQL = _RECENT_SQL + """
+, shares AS (
+  SELECT key AS zone, category, floor(q / total * 10000 + 0.5) / 10000 AS share, total
+  FROM (SELECT key, category, sum(qty) AS q, sum(sum(qty)) OVER (PARTITION BY key) AS total
+        FROM leveled WHERE level = 'zone' GROUP BY key, category) s
+  WHERE category IS NOT NULL)
+SELECT category, sum(share * total) AS weight,
+       CAST(row_number() OVER (ORDER BY sum(share * total) DESC, category) AS INTEGER) AS rank
+FROM shares GROUP BY category
+"""
