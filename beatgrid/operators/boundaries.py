@@ -10,7 +10,7 @@ from beatgrid import config
 from beatgrid.functions.geometry import shoelace_area_km2
 from beatgrid.functions.names import canonical_name
 from beatgrid.functions.rounding import round_half_up
-from beatgrid.operators.cleaning import parse_integral
+from beatgrid.operators.cleaning import CLEAN_INCIDENTS_SQL, canonical_name_sql, parse_integral
 
 _PROPS = "map<string,string>"
 
@@ -66,3 +66,50 @@ def reconcile_zone_names(incidents: DataFrame, catalog: DataFrame) -> DataFrame:
         report_names.join(boundary_names, "name", "left_anti").withColumn("side", F.lit("reports_only"))
         .unionByName(boundary_names.join(report_names, "name", "left_anti").withColumn("side", F.lit("boundaries_only")))
     )
+
+
+# Reference SQL (DuckDB dialect), used to test the boundary catalog.
+def _area_sql() -> str:
+    import math
+
+    kx = config.KM_PER_DEGREE_LON_AT_EQUATOR * math.cos(math.radians(config.AREA_LATITUDE))
+    ky = config.KM_PER_DEGREE_LAT
+    ring = (f"abs(coalesce(list_sum([(r[i][1] * {kx!r}) * (r[i + 1][2] * {ky!r}) - (r[i + 1][1] * {kx!r}) * (r[i][2] * {ky!r})"
+            " FOR i IN range(1, len(r))]), 0)) / 2")
+    return f"list_sum([{ring.replace('r[', 'p[1][').replace('len(r)', 'len(p[1])')} FOR p IN polys])"
+
+
+BOUNDARY_CATALOG_SQL = f"""
+WITH b AS (
+  SELECT *, json_keys(properties) AS ks,
+         CASE WHEN json_extract_string(geometry, '$.type') = 'Polygon'
+              THEN [CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])]
+              ELSE CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]) END AS polys
+  FROM boundaries),
+nk AS (SELECT list_filter(ks, lambda k: lower(k) IN ('barrio', 'nombre', 'name'))[1] AS k
+       FROM b WHERE layer = 'zones' ORDER BY feature_id LIMIT 1),
+p AS (
+  SELECT *, json_extract_string(properties, '$."' || (SELECT k FROM nk) || '"') AS raw_name,
+         TRY_CAST(coalesce(json_extract_string(properties, '$.COMUNA'), json_extract_string(properties, '$.comuna')) AS DOUBLE) AS zc,
+         TRY_CAST(json_extract_string(properties, '$.comuna') AS DOUBLE) AS dc,
+         TRY_CAST(json_extract_string(properties, '$."' || list_filter(ks, lambda k: lower(k) = 'area')[1] || '"') AS DOUBLE) AS declared,
+         {_area_sql()} AS shoelace
+  FROM b)
+SELECT feature_id, layer,
+       CASE WHEN layer = 'zones' THEN {canonical_name_sql('raw_name')}
+            ELSE CAST(CASE WHEN dc = floor(dc) THEN CAST(dc AS INTEGER) END AS VARCHAR) END AS name,
+       CASE WHEN layer = 'zones' THEN CASE WHEN zc = floor(zc) THEN CAST(zc AS INTEGER) END
+            ELSE CASE WHEN dc = floor(dc) THEN CAST(dc AS INTEGER) END END AS district,
+       floor(CASE WHEN declared > 1000 THEN declared / 1e6 ELSE shoelace END * 100 + 0.5) / 100 AS area_km2,
+       geometry
+FROM p
+"""
+
+_ZONE_NAMES_SQL = f"SELECT DISTINCT name FROM ({BOUNDARY_CATALOG_SQL}) c WHERE layer = 'zones'"
+
+RECONCILE_ZONE_NAMES_SQL = f"""
+WITH clean AS ({CLEAN_INCIDENTS_SQL}), rn AS (SELECT DISTINCT zone AS name FROM clean), bn AS ({_ZONE_NAMES_SQL})
+SELECT name, 'reports_only' AS side FROM rn WHERE name NOT IN (SELECT name FROM bn)
+UNION ALL
+SELECT name, 'boundaries_only' AS side FROM bn WHERE name NOT IN (SELECT name FROM rn)
+"""

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from beatgrid import config
 from beatgrid.functions import labels
 from beatgrid.functions.rounding import round_half_up, round_half_up_int
+from beatgrid.operators.boundaries import BOUNDARY_CATALOG_SQL
+from beatgrid.operators.forecasts import SLOT_MEAN_FORECAST_SQL
+from beatgrid.operators.profiles import BAND_DISTRIBUTION_SQL, CATEGORY_SHARES_SQL, MODAL_DISTRICT_SQL
 from beatgrid.operators.ranking import global_row_number
 
 SLOT = ("zone", "dow", "band")
@@ -246,3 +249,103 @@ def plan_export_rows(risk: DataFrame, enriched: DataFrame, level: str,
         F.coalesce(round_half_up_int("risk").cast("string"), F.lit("")).alias("risk"),
         F.col("dow").alias("_dow"), F.col("band").alias("_band"),
     )
+
+
+# Reference SQL (DuckDB dialect), used to test the planning views.
+_PLAN_SQL = f"""
+WITH fc AS ({SLOT_MEAN_FORECAST_SQL}),
+modal AS ({MODAL_DISTRICT_SQL}),
+rollup AS (
+  SELECT district, dow, band, CAST(sum(CAST(floor(expected * 100 + 0.5) AS BIGINT)) AS DOUBLE) / 100 AS expected,
+         list_sort(list(DISTINCT zone)) AS members
+  FROM fc LEFT JOIN modal USING (zone) GROUP BY district, dow, band),
+lv AS (
+  SELECT 'zone' AS level, zone AS key, dow, band, expected FROM fc
+  UNION ALL
+  SELECT 'district', CAST(district AS VARCHAR), dow, band, expected FROM rollup),
+risk AS (
+  SELECT level, key, dow, band, expected,
+         CASE WHEN count(*) OVER (PARTITION BY level) > 1 THEN
+           floor(100.0 * (row_number() OVER (PARTITION BY level ORDER BY expected, key NULLS FIRST, dow, band) - 1)
+                 / (count(*) OVER (PARTITION BY level) - 1) * 10 + 0.5) / 10 END AS risk
+  FROM lv)
+"""
+
+DISTRICT_ROLLUP_SQL = _PLAN_SQL + "SELECT district, dow, band, expected, members FROM rollup"
+
+RISK_INDEX_SQL = _PLAN_SQL + "SELECT level, key, dow, band, expected, risk FROM risk"
+
+RISK_TIERS_SQL = _PLAN_SQL + """
+SELECT level, key, dow, band, CAST(floor(risk + 0.5) AS INTEGER) AS risk_int,
+       CASE WHEN floor(risk + 0.5) >= 75 THEN 'high' WHEN floor(risk + 0.5) >= 40 THEN 'medium'
+            WHEN risk IS NOT NULL THEN 'low' END AS tier
+FROM risk
+"""
+
+LIST_ZONES_SQL = _PLAN_SQL + """
+SELECT level, key, CAST(row_number() OVER (PARTITION BY level ORDER BY key IS NULL, TRY_CAST(key AS BIGINT), key) AS INTEGER) AS position
+FROM (SELECT DISTINCT level, key FROM risk) k
+"""
+
+PEAK_SLOT_PER_ZONE_SQL = _PLAN_SQL + """
+SELECT p.zone, p.dow, p.band, p.expected, r.risk
+FROM (SELECT zone, dow, band, expected, row_number() OVER (PARTITION BY zone ORDER BY expected DESC, dow, band) AS rn FROM fc) p
+LEFT JOIN risk r ON r.level = 'zone' AND r.key = p.zone AND r.dow = p.dow AND r.band = p.band
+WHERE rn = 1
+"""
+
+CAPPED_INTENSITY_SQL = f"""
+WITH fc AS ({SLOT_MEAN_FORECAST_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY dow, band ORDER BY expected, zone) - 1 AS pos,
+             count(*) OVER (PARTITION BY dow, band) AS cnt FROM fc),
+c AS (SELECT dow, band, max(expected) FILTER (WHERE pos = floor(cnt * 0.95)) AS v FROM r GROUP BY dow, band)
+SELECT zone, dow, band, expected, CASE WHEN v = 0 THEN 1.0 ELSE v END AS cap,
+       sqrt(least(expected / CASE WHEN v = 0 THEN 1.0 ELSE v END, 1.0)) AS intensity
+FROM fc JOIN c USING (dow, band)
+"""
+
+EXPECTED_BY_CATEGORY_SQL = f"""
+WITH fc AS ({SLOT_MEAN_FORECAST_SQL}),
+shares AS (SELECT key AS zone, category, share FROM ({CATEGORY_SHARES_SQL}) s WHERE level = 'zone'),
+cats AS (SELECT DISTINCT category FROM shares)
+SELECT fc.zone, fc.dow, fc.band, cats.category, fc.expected * coalesce(shares.share, 0) AS expected
+FROM fc CROSS JOIN cats LEFT JOIN shares ON shares.zone = fc.zone AND shares.category = cats.category
+"""
+
+ZONE_FOOTPRINT_SQL = f"""
+WITH fc AS ({SLOT_MEAN_FORECAST_SQL}),
+bands AS (SELECT key AS zone, band_counts FROM ({BAND_DISTRIBUTION_SQL}) b WHERE level = 'zone'),
+j AS (SELECT fc.*, coalesce(bands.band_counts, [0, 0, 0, 0, 0, 0]) AS bc, max(expected) OVER (PARTITION BY fc.zone) AS peak
+      FROM fc LEFT JOIN bands USING (zone))
+SELECT zone, dow, band, sqrt(expected / greatest(peak, 0.001)) AS cell,
+       CAST(floor(100.0 * bc[band + 1] / greatest(list_max(bc), 1) + 0.5) AS INTEGER) AS band_bar
+FROM j
+"""
+
+_AREAS_SQL = f"SELECT name AS zone, arg_min(area_km2, feature_id) AS area_km2 FROM ({BOUNDARY_CATALOG_SQL}) c WHERE layer = 'zones' GROUP BY name"
+
+RISK_DENSITY_SQL = f"""
+WITH fc AS ({SLOT_MEAN_FORECAST_SQL}), areas AS ({_AREAS_SQL})
+SELECT zone, dow, band, area_km2, CASE WHEN area_km2 <> 0 THEN expected / area_km2 END AS density,
+       coalesce(CASE WHEN area_km2 <> 0 THEN expected / area_km2 END, expected) AS map_value
+FROM fc LEFT JOIN areas USING (zone)
+"""
+
+SLICE_SLOT_SQL = f"""
+WITH fc AS ({SLOT_MEAN_FORECAST_SQL}), names AS (SELECT DISTINCT zone FROM ({_AREAS_SQL}) a)
+SELECT names.zone, CAST(d AS INTEGER) AS dow, CAST(b AS INTEGER) AS band, coalesce(fc.expected, 0.0) AS value
+FROM names CROSS JOIN range(7) t(d) CROSS JOIN range(6) u(b)
+LEFT JOIN fc ON fc.zone = names.zone AND fc.dow = d AND fc.band = b
+"""
+
+TOP_PEAK_SLOTS_SQL = _PLAN_SQL + f"""
+, peaks AS (
+  SELECT p.zone, p.dow, p.band, p.expected, r.risk
+  FROM (SELECT zone, dow, band, expected, row_number() OVER (PARTITION BY zone ORDER BY expected DESC, dow, band) AS rn FROM fc) p
+  LEFT JOIN risk r ON r.level = 'zone' AND r.key = p.zone AND r.dow = p.dow AND r.band = p.band WHERE rn = 1),
+areas AS ({_AREAS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY expected DESC, zone) AS INTEGER) AS rank, zone, dow, band, expected, risk,
+       CASE WHEN area_km2 <> 0 THEN expected / area_km2 END AS density
+FROM peaks LEFT JOIN areas USING (zone)
+ORDER BY expected DESC, zone LIMIT 10
+"""
