@@ -289,3 +289,94 @@ def baseline_plan_export(spark, folder, level: str = "zone"):
     risk = _risk(spark, folder)
     enriched = enrich_zones(spark, folder)
     return planning.plan_export_rows(risk, enriched, level).drop("_dow", "_band")
+
+
+# Models. Registered results share one fit per folder and settings within a
+# session. They use fewer, larger boosting steps than the published settings
+# (see beatgrid.models.training.PUBLISHED_SLOT / PUBLISHED_DAILY) so a fit
+# takes minutes rather than most of an hour on one machine.
+
+from beatgrid.models import training  # noqa: E402
+
+SLOT_SETTINGS = training.ModelSettings(rounds=15, rate=0.35, max_depth=6, min_rows_per_leaf=50)
+DAILY_SETTINGS = training.ModelSettings(rounds=20, rate=0.25, max_depth=5, min_rows_per_leaf=20)
+_FITTED: dict = {}
+
+
+def _slot_split(spark, folder):
+    key = ("slot_split", spark.sparkContext.applicationId, folder)
+    if key not in _FITTED:
+        _FITTED[key] = stage(training.slot_split(features.slot_feature_table(_grid(spark, folder))))
+    return _FITTED[key]
+
+
+def _slot_model(spark, folder, settings=SLOT_SETTINGS):
+    key = ("slot_model", spark.sparkContext.applicationId, folder, settings)
+    if key not in _FITTED:
+        _FITTED[key] = training.fit_slot_model(_slot_split(spark, folder), settings)
+    return _FITTED[key]
+
+
+def _daily_split(spark, folder):
+    key = ("daily_split", spark.sparkContext.applicationId, folder)
+    if key not in _FITTED:
+        _FITTED[key] = stage(training.daily_split(_daily_features(spark, folder)))
+    return _FITTED[key]
+
+
+def _daily_models(spark, folder, settings=DAILY_SETTINGS):
+    key = ("daily_models", spark.sparkContext.applicationId, folder, settings)
+    if key not in _FITTED:
+        _FITTED[key] = training.fit_daily_models(_daily_split(spark, folder), settings)
+    return _FITTED[key]
+
+
+def fit_slot_model(spark, folder):
+    split = _slot_split(spark, folder)
+    return training.model_summary("slot", _slot_model(spark, folder), split.where(F.col("split") == "train"), "week_start")
+
+
+def forecast_next_week(spark, folder):
+    return training.forecast_next_week(_slot_model(spark, folder), features.next_week_features(_grid(spark, folder)))
+
+
+def slot_model_evaluation(spark, folder):
+    return training.slot_model_evaluation(_slot_split(spark, folder), _slot_model(spark, folder))
+
+
+def fit_daily_model(spark, folder):
+    split = _daily_split(spark, folder)
+    return training.model_summary("daily", _daily_models(spark, folder).point, split.where(F.col("split") != "test"), "date")
+
+
+def fit_quantile_models(spark, folder):
+    split = _daily_split(spark, folder)
+    models = _daily_models(spark, folder)
+    train = split.where(F.col("split") == "train")
+    return training.model_summary("daily_q10", models.lower, train, "date").unionByName(
+        training.model_summary("daily_q90", models.upper, train, "date"))
+
+
+def daily_model_evaluation(spark, folder):
+    return training.daily_model_evaluation(_daily_split(spark, folder), _daily_models(spark, folder))
+
+
+def conformal_adjustment(spark, folder):
+    return training.conformal_adjustment(_daily_split(spark, folder), _daily_models(spark, folder))
+
+
+def interval_coverage(spark, folder):
+    split = _daily_split(spark, folder)
+    models = _daily_models(spark, folder)
+    return training.interval_coverage(split, models, training.conformal_adjustment(split, models))
+
+
+def daily_forecast_14d(spark, folder):
+    split = _daily_split(spark, folder)
+    models = _daily_models(spark, folder)
+    return training.daily_forecast(_dense_daily(spark, folder), Inputs(spark, folder).holidays, models,
+                                   training.conformal_adjustment(split, models))
+
+
+def forecast_timeline(spark, folder):
+    return forecasts.forecast_timeline(recent_history(spark, folder), daily_forecast_14d(spark, folder))
