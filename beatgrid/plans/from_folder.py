@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.models import training
 from beatgrid.operators import (
     aggregates, alerts, approx, boundaries, cleaning, evaluation, features, forecasts, grids, planning, profiles,
 )
@@ -296,7 +297,6 @@ def baseline_plan_export(spark, folder, level: str = "zone"):
 # (see beatgrid.models.training.PUBLISHED_SLOT / PUBLISHED_DAILY) so a fit
 # takes minutes rather than most of an hour on one machine.
 
-from beatgrid.models import training  # noqa: E402
 
 SLOT_SETTINGS = training.ModelSettings(rounds=15, rate=0.35, max_depth=6, min_rows_per_leaf=50)
 DAILY_SETTINGS = training.ModelSettings(rounds=20, rate=0.25, max_depth=5, min_rows_per_leaf=20)
