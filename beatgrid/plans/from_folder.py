@@ -380,3 +380,23 @@ def daily_forecast_14d(spark, folder):
 
 def forecast_timeline(spark, folder):
     return forecasts.forecast_timeline(recent_history(spark, folder), daily_forecast_14d(spark, folder))
+
+
+def refresh_reports(spark, folder):
+    """Merges the reports table into a fresh state folder one ingestion year
+    at a time (as yearly loads would arrive) and returns the final current
+    clean table with the ingested_at of each report's version."""
+    import uuid
+
+    from beatgrid.operators import refresh as rf
+    from beatgrid.session import ensure_checkpoint_dir
+
+    inputs = Inputs(spark, folder)
+    state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
+    reports = inputs.reports.withColumn("_load_year", F.year("ingested_at"))
+    years = [r[0] for r in reports.select("_load_year").distinct().orderBy("_load_year").collect()]
+    for y in years:
+        rf.refresh(spark, state, reports.where(F.col("_load_year") == y).drop("_load_year"), f"load-{y}", inputs.zone_aliases)
+    return rf.read_table(spark, state, "clean").select(
+        "report_id", "ingested_at", "source_year", "date", "hour", "band", "dow", "week_start", "zone", "district",
+        "category", "subcategory", "flag_a", "flag_b", "lat", "lon", "qty")
