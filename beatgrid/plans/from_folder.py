@@ -400,3 +400,138 @@ def refresh_reports(spark, folder):
     return rf.read_table(spark, state, "clean").select(
         "report_id", "ingested_at", "source_year", "date", "hour", "band", "dow", "week_start", "zone", "district",
         "category", "subcategory", "flag_a", "flag_b", "lat", "lon", "qty")
+
+
+# Published results of the training job
+
+def _model_forecast(spark, folder):
+    key = ("model_forecast", spark.sparkContext.applicationId, folder)
+    if key not in _FITTED:
+        _FITTED[key] = stage(forecast_next_week(spark, folder))
+    return _FITTED[key]
+
+
+def evaluation_report(spark, folder):
+    """One scoreboard, one row per (section, metric): split sizes, errors and
+    gains of both models, interval coverage, alert counts and data quality."""
+    def melt(df, section):
+        cols = [c for c, t in df.dtypes if t in ("bigint", "int", "double")]
+        return df.select(F.explode(F.array(*[
+            F.struct(F.lit(section).alias("section"), F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
+            for c in cols])).alias("m")).select("m.*")
+
+    slots = _slots(spark, folder)
+    zw = aggregates.zone_weekly_totals(slots)
+    top = alerts.top_alerts(alerts.poisson_shift_scores(zw, slots), alerts.zone_series(zw, slots))
+    alert_counts = top.agg(F.count_if(F.col("direction") == "rising").alias("rising"),
+                           F.count_if(F.col("direction") == "falling").alias("falling"))
+    return (
+        melt(slot_model_evaluation(spark, folder), "slot_model")
+        .unionByName(melt(daily_model_evaluation(spark, folder), "daily_model"))
+        .unionByName(melt(conformal_adjustment(spark, folder), "intervals"))
+        .unionByName(melt(interval_coverage(spark, folder), "intervals"))
+        .unionByName(melt(alert_counts, "alerts"))
+        .unionByName(melt(quality_report(spark, folder), "data_quality"))
+    )
+
+
+def _plan_tables(spark, folder):
+    fc = _model_forecast(spark, folder)
+    recent = _recent(spark, folder)
+    modal = profiles.modal_district(recent)
+    risk = stage(planning.risk_index(fc, modal))
+    enriched = planning.enrich_zones(risk, profiles.zone_profiles(recent), profiles.district_profiles(recent),
+                                     modal, _catalog(spark, folder))
+    return fc, risk, enriched, modal
+
+
+def export_plan_csv(spark, folder):
+    """Writes the planning export of both levels over the model forecast (one
+    text file per level) and returns its lines with their level."""
+    import uuid
+
+    from beatgrid.session import ensure_checkpoint_dir
+    from beatgrid.sources import sinks
+
+    _, risk, enriched, _ = _plan_tables(spark, folder)
+    out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/plan-export-{uuid.uuid4().hex[:12]}"
+    frames = []
+    for level in ("zone", "district"):
+        path = f"{out}/{level}"
+        sinks.write_plan_text(planning.plan_export_rows(risk, enriched, level), path)
+        frames.append(spark.read.option("lineSep", "\r\n").text(path).select(F.lit(level).alias("level"), "value"))
+    return frames[0].unionByName(frames[1])
+
+
+def publish_prediction_bundle(spark, folder):
+    """The result document as keyed records, one per section entry: run
+    metadata, zones and districts with profile, area and weekly matrices,
+    alerts, history and the 14-day forecast. Each payload is JSON; a sink
+    nests them into one document."""
+    from beatgrid import config
+
+    fc, risk, enriched, modal = _plan_tables(spark, folder)
+    mats = planning.weekly_matrices(risk)
+    members = planning.district_rollup(fc, modal).groupBy(F.col("district").cast("string").alias("key")).agg(
+        F.first("members").alias("members")).withColumn("level", F.lit("district"))
+    areas = enriched.join(mats, ["level", "key"], "left").join(members, ["level", "key"], "left")
+    keyed = areas.select(
+        F.when(F.col("level") == "zone", "zones").otherwise("districts").alias("section"), "key",
+        F.to_json(F.struct(*[c for c in areas.columns if c not in ("level", "key")])).alias("payload"),
+    )
+    summary = dataset_summary(spark, folder)
+    meta = summary.select(
+        F.lit("meta").alias("section"), F.lit(None).cast("string").alias("key"),
+        F.to_json(F.struct(
+            F.col("date_min"), F.col("date_max"),
+            F.date_add(F.col("last_complete_week"), 7).alias("forecast_week"),
+            F.array(*[F.lit(b) for b in config.BAND_LABELS]).alias("bands"),
+            F.array(*[F.lit(d) for d in config.DAY_LABELS]).alias("days"),
+        )).alias("payload"),
+    )
+    slots = _slots(spark, folder)
+    zw = aggregates.zone_weekly_totals(slots)
+    top = alerts.top_alerts(alerts.poisson_shift_scores(zw, slots), alerts.zone_series(zw, slots))
+    alert_rows = top.select(F.lit("alerts").alias("section"), F.concat_ws(":", "direction", "rank").alias("key"),
+                            F.to_json(F.struct(*top.columns)).alias("payload"))
+    windows = alerts.alert_windows(slots).select(F.lit("alert_windows").alias("section"), F.lit(None).cast("string").alias("key"),
+                                                 F.to_json(F.struct("*")).alias("payload"))
+    timeline = forecast_timeline(spark, folder)
+    hist = timeline.where(F.col("observed").isNotNull()).select(
+        F.lit("history").alias("section"), F.col("date").cast("string").alias("key"), F.to_json(F.struct("date", "observed")).alias("payload"))
+    fut = timeline.where(F.col("observed").isNull()).select(
+        F.lit("forecast").alias("section"), F.col("date").cast("string").alias("key"), F.to_json(F.struct("date", "pred", "lo", "hi")).alias("payload"))
+    return meta.unionByName(keyed).unionByName(alert_rows).unionByName(windows).unionByName(hist).unionByName(fut)
+
+
+def train_forecasts(spark, folder):
+    """Runs the whole training job into a fresh output folder: features,
+    models, evaluations, forecasts, alerts, planning tables and the bundle.
+    Returns one row per table written with its row count."""
+    import uuid
+
+    from beatgrid.session import ensure_checkpoint_dir
+    from beatgrid.sources import sinks
+
+    out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/training-{uuid.uuid4().hex[:12]}"
+    fc, risk, enriched, _ = _plan_tables(spark, folder)
+    tables = {
+        "slot_forecast": fc,
+        "risk_index": risk,
+        "weekly_matrices": planning.weekly_matrices(risk),
+        "enriched_zones": enriched,
+        "slot_model_evaluation": slot_model_evaluation(spark, folder),
+        "daily_model_evaluation": daily_model_evaluation(spark, folder),
+        "conformal_adjustment": conformal_adjustment(spark, folder),
+        "interval_coverage": interval_coverage(spark, folder),
+        "daily_forecast": daily_forecast_14d(spark, folder),
+        "alerts": top_alerts(spark, folder),
+        "evaluation_report": evaluation_report(spark, folder),
+        "prediction_bundle": publish_prediction_bundle(spark, folder),
+    }
+    written = []
+    for name, df in tables.items():
+        path = f"{out}/{name}"
+        sinks.write_json_records(df, path)
+        written.append((name, path, spark.read.json(path).count()))
+    return spark.createDataFrame(written, "table string, path string, rows long")
