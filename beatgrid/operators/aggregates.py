@@ -38,6 +38,13 @@ def weekly_slots(incidents: DataFrame) -> DataFrame:
     return agg.where(F.col("week_start") <= cutoff).select(*SLOT_KEYS, "n")
 
 
+def complete_weeks(incidents: DataFrame) -> DataFrame:
+    """Rows of weeks up to the last complete one (the Monday of
+    ``max(date) - 6``); only a partial last week is cut."""
+    cutoff = calendar.last_complete_week(incidents.select(F.max("date")).scalar())
+    return incidents.where(F.col("week_start") <= cutoff)
+
+
 def daily_totals(incidents: DataFrame) -> DataFrame:
     """Sum of weight per calendar date, the last partial week included."""
     return incidents.groupBy("date").agg(F.sum("qty").cast("long").alias("n"))

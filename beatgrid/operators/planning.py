@@ -192,9 +192,23 @@ def risk_tiers(risk: DataFrame) -> DataFrame:
                        labels.risk_tier("risk").alias("tier"))
 
 
-def peak_slot_per_zone(forecast: DataFrame, risk: DataFrame) -> DataFrame:
+def slot_labels(df: DataFrame) -> DataFrame:
+    """Adds day (weekday name), band_label (such as 20-24) and label (zone
+    name, or Comuna N for a district) to rows with level, key, dow, band."""
+    return df.withColumns({
+        "day": labels.day_label("dow"),
+        "band_label": labels.band_label("band"),
+        "label": labels.key_label(F.col("level"), F.col("key")),
+    })
+
+
+def peak_slot_per_zone(forecast: DataFrame, risk: DataFrame, by_category: DataFrame | None = None,
+                       category: str | None = None) -> DataFrame:
     """Each zone's slot with the largest expected; earliest dow, then band,
-    on ties; with that slot's zone-level risk."""
+    on ties; with that slot's zone-level risk. With a category the expected
+    values are that category's (from expected_by_category)."""
+    if category is not None and by_category is not None:
+        forecast = by_category.where(F.col("category") == category).select(*SLOT, "expected")
     best = forecast.groupBy("zone").agg(
         F.max_by(F.struct("dow", "band", "expected"),
                  F.struct(F.col("expected"), -F.col("dow"), -F.col("band"))).alias("_p")
@@ -349,3 +363,15 @@ SELECT CAST(row_number() OVER (ORDER BY expected DESC, zone) AS INTEGER) AS rank
 FROM peaks LEFT JOIN areas USING (zone)
 ORDER BY expected DESC, zone LIMIT 10
 """
+
+WEEKLY_MATRICES_SQL = _PLAN_SQL + """
+, keyed AS (
+  SELECT level, key,
+         map_from_entries(list({'k': dow * 6 + band, 'v': floor(expected * 100 + 0.5) / 100})) AS em,
+         map_from_entries(list({'k': dow * 6 + band, 'v': risk})) AS rm
+  FROM risk GROUP BY level, key)
+SELECT level, key,
+       [[coalesce(CAST(em[d * 6 + b] AS DOUBLE), 0.0) FOR b IN range(6)] FOR d IN range(7)] AS expected_matrix,
+       [[coalesce(CAST(rm[d * 6 + b] AS DOUBLE), 0.0) FOR b IN range(6)] FOR d IN range(7)] AS risk_matrix
+FROM keyed
+"""

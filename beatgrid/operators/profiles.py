@@ -195,3 +195,31 @@ SELECT category, sum(share * total) AS weight,
        CAST(row_number() OVER (ORDER BY sum(share * total) DESC, category) AS INTEGER) AS rank
 FROM shares GROUP BY category
 """
+
+_PROFILE_SQL = _RECENT_SQL + f"""
+, cats AS (SELECT level, key, category, sum(qty) AS q FROM leveled GROUP BY level, key, category),
+tot AS (SELECT level, key, sum(q) AS total FROM cats GROUP BY level, key),
+prof AS (
+  SELECT c.level, c.key, CAST(t.total AS BIGINT) AS total_12m,
+         list({{'category': category, 'pct': floor(100.0 * q / t.total * 10 + 0.5) / 10}} ORDER BY q DESC, category)
+           FILTER (WHERE category IS NOT NULL)[1:4] AS top_categories,
+         map_from_entries(list({{'k': category, 'v': floor(q / t.total * 10000 + 0.5) / 10000}}) FILTER (WHERE category IS NOT NULL)) AS category_share
+  FROM cats c JOIN tot t USING (level, key) GROUP BY c.level, c.key, t.total),
+rates AS ({FLAG_RATES_SQL.split(_RECENT_SQL, 1)[1]}),
+bands AS ({BAND_DISTRIBUTION_SQL.split(_RECENT_SQL, 1)[1]})
+"""
+
+ZONE_PROFILES_SQL = _PROFILE_SQL + f"""
+, modal AS ({MODAL_DISTRICT_SQL.split(_RECENT_SQL, 1)[1]})
+SELECT p.key AS zone, total_12m, coalesce(top_categories, []) AS top_categories,
+       coalesce(category_share, MAP {{}}) AS category_share, flag_a_pct, flag_b_pct, band_counts, modal.district
+FROM prof p JOIN rates r USING (level, key) JOIN bands b USING (level, key) LEFT JOIN modal ON modal.zone = p.key
+WHERE p.level = 'zone'
+"""
+
+DISTRICT_PROFILES_SQL = _PROFILE_SQL + """
+SELECT CAST(p.key AS INTEGER) AS district, total_12m, coalesce(top_categories, []) AS top_categories,
+       coalesce(category_share, MAP {}) AS category_share, flag_a_pct, flag_b_pct, band_counts
+FROM prof p JOIN rates r USING (level, key) JOIN bands b USING (level, key)
+WHERE p.level = 'district'
+"""

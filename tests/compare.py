@@ -28,14 +28,14 @@ def _norm(v):
         return v
     if isinstance(v, np.ndarray):
         v = v.tolist()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and isinstance(v[0][0], str) and not hasattr(v[0], "_fields"):
+        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and isinstance(v[0][0], str) and not hasattr(v[0], "asDict"):
             return tuple(sorted((k, _norm(x)) for k, x in v))
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
