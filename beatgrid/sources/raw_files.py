@@ -18,22 +18,28 @@ RAW_CSV_COLUMNS = ("fecha", "franja", "barrio", "comuna", "tipo", "subtipo", "us
 def read_incident_csv(spark: SparkSession, paths: Sequence[str], year_pattern: str = r"(\d{4})") -> DataFrame:
     """Reads yearly report CSV files with a header, every field as text.
 
-    Files are aligned by column name (a file may lack some columns, which
-    become NULL), and each line is tagged with the year found in its file's
-    name. ``report_id`` numbers lines within the read and ``ingested_at`` is
-    the file's modification time.
+    Spark's CSV reader takes column positions from one header, so each file
+    (one per year, a handful in all) is read with its own header and the
+    files are aligned by column name; a column a file lacks becomes NULL.
+    Each line is tagged with the year found in its file's name, while the
+    file name is still visible on the scan. ``report_id`` numbers lines within
+    the read and ``ingested_at`` is the file's modification time.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
-    cols = []
-    for raw, name in zip(RAW_CSV_COLUMNS, RAW_REPORT_FIELDS):
-        cols.append((F.col(f"`{raw}`") if raw in df.columns else F.lit(None)).cast("string").alias(name))
-    meta = F.col("_metadata")
-    return df.select(
-        F.monotonically_increasing_id().alias("report_id"),
-        F.regexp_extract(meta["file_name"], year_pattern, 1).try_cast("int").alias("source_year"),
-        *cols,
-        meta["file_modification_time"].alias("ingested_at"),
-    )
+    frames = []
+    for path in paths:
+        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        meta = F.col("_metadata")
+        cols = [(F.col(f"`{raw}`") if raw in df.columns else F.lit(None)).cast("string").alias(name)
+                for raw, name in zip(RAW_CSV_COLUMNS, RAW_REPORT_FIELDS)]
+        frames.append(df.select(
+            F.regexp_extract(meta["file_name"], year_pattern, 1).try_cast("int").alias("source_year"),
+            *cols,
+            meta["file_modification_time"].alias("ingested_at"),
+        ))
+    lines = frames[0]
+    for f in frames[1:]:
+        lines = lines.unionByName(f, allowMissingColumns=True)
+    return lines.select(F.monotonically_increasing_id().alias("report_id"), "*")
 
 
 _FEATURES = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
