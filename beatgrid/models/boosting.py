@@ -22,6 +22,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -126,13 +127,19 @@ class BoostedTrees:
             if self.loss == "poisson":
                 mu = F.exp("_score")
                 train = work.withColumn("_target", (F.col("_y") - mu) / mu).withColumn("_w", mu)
-                tree = learner.setWeightCol("_w").fit(train)
-                leaves = None
+                learner = learner.setWeightCol("_w")
             else:
                 q = self.quantile
                 train = work.withColumn("_target", F.when(F.col("_y") < F.col("_score"), q - 1.0).otherwise(q))
+            # A tree fit scans its input several times (metadata, split
+            # candidates, binning); keeping the round's rows avoids
+            # recomputing them, and a lost block is recomputed from lineage.
+            train = train.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
                 tree = learner.fit(train)
-                leaves = self._quantile_leaves(tree, work)
+                leaves = self._quantile_leaves(tree, train) if self.loss == "quantile" else None
+            finally:
+                train.unpersist()
             model.trees.append(tree)
             if leaves is not None:
                 model.leaf_values.append(leaves)
