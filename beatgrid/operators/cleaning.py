@@ -261,3 +261,27 @@ FROM (
   FROM reports) r
 WHERE no_date OR no_zone OR bad_hour
 """
+
+
+def reissued_reports(raw: DataFrame) -> DataFrame:
+    """Reports loaded in more than one version (distinct ingested_at): how
+    many versions, first and last load, and whether the weight or the
+    category changed between versions. Exact repeats are one version."""
+    qty = F.coalesce(F.col("qty"), F.lit("\u0000"))
+    cat = F.coalesce(F.col("category"), F.lit("\u0000"))
+    per_report = raw.groupBy("report_id").agg(
+        F.count_distinct("ingested_at").alias("versions"),
+        F.min("ingested_at").alias("first_loaded"),
+        F.max("ingested_at").alias("last_loaded"),
+        (F.count_distinct(qty) > 1).alias("qty_changed"),
+        (F.count_distinct(cat) > 1).alias("category_changed"),
+    )
+    return per_report.where(F.col("versions") > 1)
+
+
+REISSUED_REPORTS_SQL = """
+SELECT report_id, CAST(count(DISTINCT ingested_at) AS BIGINT) AS versions, min(ingested_at) AS first_loaded,
+       max(ingested_at) AS last_loaded, count(DISTINCT coalesce(qty, chr(0))) > 1 AS qty_changed,
+       count(DISTINCT coalesce(category, chr(0))) > 1 AS category_changed
+FROM reports GROUP BY report_id HAVING count(DISTINCT ingested_at) > 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.models import training
 from beatgrid.operators import (
-    aggregates, alerts, approx, boundaries, cleaning, evaluation, features, forecasts, grids, planning, profiles,
+    aggregates, alerts, approx, boundaries, calls, cleaning, evaluation, features, forecasts, grids, planning, profiles,
 )
 from beatgrid.operators.calls import call_local_slots as _call_local_slots
 from beatgrid.session import stage
@@ -104,6 +104,15 @@ def call_local_slots(spark, folder):
     return _call_local_slots(Inputs(spark, folder).call_log)
 
 
+def call_weekly_slots(spark, folder):
+    i = Inputs(spark, folder)
+    return calls.call_weekly_slots(i.call_log, i.zone_aliases)
+
+
+def reissued_reports(spark, folder):
+    return cleaning.reissued_reports(Inputs(spark, folder).reports)
+
+
 # Boundaries
 
 def boundary_catalog(spark, folder):
