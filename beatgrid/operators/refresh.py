@@ -2,19 +2,26 @@
 
 Each run merges newly loaded report lines into the table of current versions
 (one row per report id: the line with the greatest ingested_at), re-cleans
-the reports it touched and rebuilds the weekly slot and daily totals of the
-weeks they fall in. The merge is a max by ingested_at, which is idempotent,
-commutative and associative, so the final state does not depend on how lines
-are split into runs or in which order runs see them.
-
-Every run writes a new snapshot folder under the state folder and then a
-commit record naming it; a run that stops before its commit record leaves
-nothing that readers use, and re-running a committed batch id changes
-nothing.
+the reports it touched and updates the weekly slot and daily totals by exact
+deltas. The merge is a max by ingested_at, which is idempotent, commutative
+and associative, so the final state does not depend on how lines are split
+into runs or in which order runs see them.
+
+Report ids are grouped into ranges (buckets). A run rewrites only the buckets
+its lines fall in, so appending new reports touches the newest ranges and a
+re-issue touches its own range, however large the table is. Weekly and daily
+tables keep a row count next to each sum: new versions add, the versions they
+replace subtract, and a key whose row count reaches 0 disappears.
+
+Every run writes new folders and then a commit record whose manifest names
+the folder of every bucket and table; a run that stops before its commit
+record leaves nothing readers use, and re-running a committed batch id
+changes nothing. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +32,7 @@ from beatgrid.operators import aggregates, cleaning
 from beatgrid.sources.schemas import REPORTS
 
 _COMMITS = "_commits"
+BUCKET_WIDTH = 1_000_000
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 
 def _commits(spark: SparkSession, state: str) -> DataFrame | None:
     try:
-        return spark.read.schema("run long, batch string, snapshot string").json(f"{state}/{_COMMITS}")
+        return spark.read.schema("run long, batch string, manifest string").json(f"{state}/{_COMMITS}")
     except AnalysisException:
         return None
 
@@ -53,68 +61,95 @@ def committed_batches(spark: SparkSession, state: str) -> set[str]:
     return set() if commits is None else {r.batch for r in commits.select("batch").collect()}
 
 
-def read_table(spark: SparkSession, state: str, table: str) -> DataFrame | None:
-    """The committed version of one state table (versions, clean, weekly_slots, daily_totals)."""
+def _manifest(spark: SparkSession, state: str) -> dict:
     commit = last_commit(spark, state)
-    if commit is None:
+    return {"run": -1, "versions": {}, "clean": {}} if commit is None else {"run": commit.run, **json.loads(commit.manifest)}
+
+
+def read_table(spark: SparkSession, state: str, table: str) -> DataFrame | None:
+    """The committed version of one state table: versions, clean,
+    weekly_slots or daily_totals."""
+    m = _manifest(spark, state)
+    if m["run"] < 0:
         return None
-    return spark.read.parquet(f"{state}/{commit.snapshot}/{table}")
+    if table in ("versions", "clean"):
+        return spark.read.parquet(*m[table].values())
+    cols = list(aggregates.SLOT_KEYS) if table == "weekly_slots" else ["date"]
+    return spark.read.parquet(m[table]).select(*cols, "n")
+
+
+def _delta(rows: DataFrame, keys: list[str], sign: int) -> DataFrame:
+    return rows.groupBy(*keys).agg((F.lit(sign) * F.sum("qty")).cast("long").alias("n"),
+                                   (F.lit(sign) * F.count(F.lit(1))).cast("long").alias("rows"))
 
 
-def refresh(spark: SparkSession, state: str, batch: DataFrame, batch_id: str, aliases: DataFrame) -> bool:
+def _apply(prev: DataFrame | None, deltas: DataFrame, keys: list[str]) -> DataFrame:
+    both = deltas if prev is None else prev.select(*keys, "n", "rows").unionByName(deltas)
+    summed = both.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"), F.sum("rows").cast("long").alias("rows"))
+    return summed.where(F.col("rows") > 0)
+
+
+def refresh(spark: SparkSession, state: str, batch: DataFrame, batch_id: str, aliases: DataFrame,
+            bucket_width: int = BUCKET_WIDTH) -> bool:
     """Merges one batch of raw report lines into the state folder.
 
     Returns False when ``batch_id`` was already committed (nothing to do).
     """
     if batch_id in committed_batches(spark, state):
         return False
-    commit = last_commit(spark, state)
-    run = 0 if commit is None else commit.run + 1
-    snapshot = f"snapshot-{run:06d}-{uuid.uuid4().hex[:8]}"
-    target = f"{state}/{snapshot}"
+    m = _manifest(spark, state)
+    run = m["run"] + 1
+    target = f"{state}/run-{run:06d}-{uuid.uuid4().hex[:8]}"
     cols = [f.name for f in REPORTS.fields]
-    incoming = latest_versions(batch.select(*cols))
-
-    if commit is None:
-        merged = incoming
-        old_clean = None
-    else:
-        prev = spark.read.parquet(f"{state}/{commit.snapshot}/versions")
-        merged = latest_versions(prev.unionByName(incoming))
-        old_clean = spark.read.parquet(f"{state}/{commit.snapshot}/clean")
-    merged.write.parquet(f"{target}/versions")
+    bucket = F.floor(F.col("report_id") / F.lit(bucket_width)).cast("long")
+    incoming = latest_versions(batch.select(*cols)).withColumn("_b", bucket)
+    # The touched id ranges: at most one entry per range of the table.
+    touched = sorted(r._b for r in incoming.select("_b").distinct().collect())
+    prev_paths = [m["versions"][str(b)] for b in touched if str(b) in m["versions"]]
+    old_clean_paths = [m["clean"][str(b)] for b in touched if str(b) in m["clean"]]
+
+    merged = incoming if not prev_paths else latest_versions(
+        spark.read.parquet(*prev_paths).select(*cols).unionByName(incoming.select(*cols))).withColumn("_b", bucket)
+    merged.write.partitionBy("_b").parquet(f"{target}/versions")
     versions = spark.read.parquet(f"{target}/versions")
-
-    clean = cleaning.clean_incidents(versions, aliases, keep_ingested_at=True)
-    clean.write.partitionBy("source_year").parquet(f"{target}/clean")
+    clean = cleaning.clean_incidents(versions, aliases, keep_ingested_at=True).withColumn("_b", bucket)
+    clean.write.partitionBy("_b").parquet(f"{target}/clean")
     clean = spark.read.parquet(f"{target}/clean")
 
-    # Weeks touched by this batch: those of the new versions and of the
-    # versions they replace.
-    touched_ids = incoming.select("report_id").distinct()
-    new_weeks = clean.join(touched_ids, "report_id", "left_semi").select("week_start")
-    weeks = new_weeks if old_clean is None else new_weeks.unionByName(
-        old_clean.join(touched_ids, "report_id", "left_semi").select("week_start"))
-    weeks = weeks.distinct()
-    rebuilt_slots = clean.join(weeks, "week_start", "left_semi").groupBy(*aggregates.SLOT_KEYS).agg(
-        F.sum("qty").cast("long").alias("n"))
-    rebuilt_daily = clean.join(weeks, "week_start", "left_semi").groupBy("date").agg(F.sum("qty").cast("long").alias("n"))
-    if commit is None:
-        slots, daily = rebuilt_slots, rebuilt_daily
-    else:
-        prev_slots = spark.read.parquet(f"{state}/{commit.snapshot}/weekly_slots")
-        prev_daily = spark.read.parquet(f"{state}/{commit.snapshot}/daily_totals")
-        slots = prev_slots.join(weeks, "week_start", "left_anti").unionByName(rebuilt_slots)
-        daily = (prev_daily.withColumn("week_start", F.trunc("date", "week")).join(weeks, "week_start", "left_anti")
-                 .drop("week_start").unionByName(rebuilt_daily))
-    slots.write.parquet(f"{target}/weekly_slots")
-    daily.write.parquet(f"{target}/daily_totals")
-
-    record = spark.createDataFrame([(run, batch_id, snapshot)], "run long, batch string, snapshot string")
+    ids = incoming.select("report_id").distinct()
+    new_rows = clean.join(ids, "report_id", "left_semi")
+    slot_keys = list(aggregates.SLOT_KEYS)
+    slot_delta = _delta(new_rows, slot_keys, 1)
+    day_delta = _delta(new_rows, ["date"], 1)
+    if old_clean_paths:
+        old_rows = spark.read.parquet(*old_clean_paths).join(ids, "report_id", "left_semi")
+        slot_delta = slot_delta.unionByName(_delta(old_rows, slot_keys, -1))
+        day_delta = day_delta.unionByName(_delta(old_rows, ["date"], -1))
+    prev_slots = spark.read.parquet(m["weekly_slots"]) if "weekly_slots" in m else None
+    prev_daily = spark.read.parquet(m["daily_totals"]) if "daily_totals" in m else None
+    _apply(prev_slots, slot_delta, slot_keys).write.parquet(f"{target}/weekly_slots")
+    _apply(prev_daily, day_delta, ["date"]).write.parquet(f"{target}/daily_totals")
+
+    manifest = {
+        "versions": {**m["versions"], **{str(b): f"{target}/versions/_b={b}" for b in touched}},
+        "clean": {**m["clean"], **{str(b): f"{target}/clean/_b={b}" for b in touched}},
+        "weekly_slots": f"{target}/weekly_slots",
+        "daily_totals": f"{target}/daily_totals",
+    }
+    # A bucket whose versions all fail validation has no clean folder.
+    manifest["clean"] = {b: p for b, p in manifest["clean"].items() if _exists(spark, p)}
+    record = spark.createDataFrame([(run, batch_id, json.dumps(manifest))], "run long, batch string, manifest string")
     record.coalesce(1).write.mode("append").json(f"{state}/{_COMMITS}")
     return True
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 # Reference SQL (DuckDB dialect): the final state after every line is merged.
 REFRESH_REPORTS_SQL = (
     cleaning.CLEAN_INCIDENTS_SQL

@@ -42,3 +42,18 @@ def test_rerun_of_committed_load_is_a_no_op(spark):
     _, _, state = _run(spark, [LINES[:2]])
     aliases = spark.createDataFrame([], "alias string, zone string")
     assert refresh.refresh(spark, state, spark.createDataFrame(LINES[:2], REPORTS), "b0", aliases) is False
+
+
+def test_run_rewrites_only_touched_ranges(spark):
+    import json
+
+    state = tempfile.mkdtemp(prefix="beatgrid-refresh-")
+    aliases = spark.createDataFrame([], "alias string, zone string")
+    refresh.refresh(spark, state, spark.createDataFrame([_line(1, 1), _line(25, 1)], REPORTS), "b0", aliases, bucket_width=10)
+    first = json.loads(refresh.last_commit(spark, state).manifest)
+    refresh.refresh(spark, state, spark.createDataFrame([_line(26, 2, qty="4")], REPORTS), "b1", aliases, bucket_width=10)
+    second = json.loads(refresh.last_commit(spark, state).manifest)
+    assert second["versions"]["0"] == first["versions"]["0"]
+    assert second["versions"]["2"] != first["versions"]["2"]
+    slots = refresh.read_table(spark, state, "weekly_slots").collect()
+    assert sum(r.n for r in slots) == 1 + 1 + 4
