@@ -10,6 +10,7 @@ hold-out.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -101,11 +102,16 @@ def fit_daily_models(split: DataFrame, settings: ModelSettings = PUBLISHED_DAILY
     cats = {"dow": config.DAYS}
     before_test = split.where(F.col("split") != "test")
     before_cal = split.where(F.col("split") == "train")
-    return DailyModels(
-        point=_trees(settings, DAILY_FEATURES, cats).fit(before_test),
-        lower=_trees(settings, DAILY_FEATURES, cats, "quantile", config.LOWER_QUANTILE).fit(before_cal),
-        upper=_trees(settings, DAILY_FEATURES, cats, "quantile", config.UPPER_QUANTILE).fit(before_cal),
-    )
+    jobs = {
+        "point": lambda: _trees(settings, DAILY_FEATURES, cats).fit(before_test),
+        "lower": lambda: _trees(settings, DAILY_FEATURES, cats, "quantile", config.LOWER_QUANTILE).fit(before_cal),
+        "upper": lambda: _trees(settings, DAILY_FEATURES, cats, "quantile", config.UPPER_QUANTILE).fit(before_cal),
+    }
+    # The three models are independent; their Spark jobs are submitted from
+    # three threads so small jobs of one model overlap with the others'.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(fit) for name, fit in jobs.items()}
+        return DailyModels(**{name: f.result() for name, f in futures.items()})
 
 
 def score_bounds(models: DailyModels, df: DataFrame) -> DataFrame:
