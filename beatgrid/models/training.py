@@ -75,7 +75,7 @@ def slot_model_evaluation(split: DataFrame, model: BoostedTreesModel) -> DataFra
     sizes = evaluation.slot_split_sizes(split)
     base = test.agg(*evaluation.error_columns(F.col("n"), F.col("baseline"), 4)).toDF("baseline_mae", "baseline_rmse")
     mod = test.agg(*evaluation.error_columns(F.col("n"), F.col("model_pred"), 4)).toDF("model_mae", "model_rmse")
-    row = evaluation._one_row(sizes, base, mod)
+    row = evaluation.side_by_side(sizes, base, mod)
     return row.select(
         "*",
         evaluation.improvement_pct(F.col("model_mae"), F.col("baseline_mae")).alias("mae_gain_pct"),
@@ -136,7 +136,7 @@ def daily_model_evaluation(split: DataFrame, models: DailyModels) -> DataFrame:
     naive = evaluation.daily_naive_evaluation(test_split.drop("split"))
     test = predict_counts(models.point, split.where(F.col("split") == "test"), "model_pred")
     mod = test.agg(*evaluation.error_columns(F.col("n"), F.col("model_pred"), 2)).toDF("model_mae", "model_rmse")
-    row = evaluation._one_row(naive.toDF("train_days", "test_days", "test_start", "baseline_mae", "baseline_rmse"), mod)
+    row = evaluation.side_by_side(naive.toDF("train_days", "test_days", "test_start", "baseline_mae", "baseline_rmse"), mod)
     return row.select(
         "*",
         evaluation.improvement_pct(F.col("model_mae"), F.col("baseline_mae")).alias("mae_gain_pct"),

@@ -79,7 +79,7 @@ def dataset_summary(incidents: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used to test the aggregates.
+# Equivalent SQL (DuckDB dialect), used to test the aggregates.
 
 LAST_COMPLETE_WEEK_SQL = "CAST(date_trunc('week', (SELECT max(date) FROM clean) - INTERVAL 6 DAY) AS DATE)"
 

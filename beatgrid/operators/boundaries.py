@@ -68,7 +68,7 @@ def reconcile_zone_names(incidents: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used to test the boundary catalog.
+# Equivalent SQL (DuckDB dialect), used to test the boundary catalog.
 def _area_sql() -> str:
     import math
 

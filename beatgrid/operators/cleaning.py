@@ -171,7 +171,7 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) of the cleaning steps, used to test them.
+# Equivalent SQL (DuckDB dialect) of the cleaning steps, used to test them.
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in config.NULL_TOKENS)
 
 

@@ -69,10 +69,10 @@ def slot_baseline_evaluation(features: DataFrame, test_weeks: int = config.TEST_
     split = slot_mean_baseline(temporal_split(features, "week_start", test_weeks))
     sizes = slot_split_sizes(split)
     errors = split.where(F.col("split") == "test").agg(*error_columns(F.col("n"), F.col("baseline"), 4))
-    return _one_row(sizes, errors)
+    return side_by_side(sizes, errors)
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
+def side_by_side(*frames: DataFrame) -> DataFrame:
     """Side by side columns of single-row frames, each a scalar subquery."""
     first, *rest = frames
     cols = [F.col(c) for c in first.columns]
@@ -90,7 +90,7 @@ def daily_naive_evaluation(features: DataFrame, test_days: int = config.TEST_DAY
         F.min(F.when(F.col("split") == "test", F.col("date"))).alias("test_start"),
     )
     errors = split.where(F.col("split") == "test").agg(*error_columns(F.col("n"), F.col("lag_7"), 2))
-    return _one_row(sizes, errors)
+    return side_by_side(sizes, errors)
 
 
 def improvement_pct(model: Column, baseline: Column) -> Column:
@@ -140,7 +140,7 @@ def interval_coverage(scored: DataFrame, adjustment: Column) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used to test the evaluations.
+# Equivalent SQL (DuckDB dialect), used to test the evaluations.
 SLOT_BASELINE_EVALUATION_SQL = f"""
 WITH feats AS ({SLOT_FEATURE_TABLE_SQL}),
 ts AS (SELECT min(week_start) AS t FROM (SELECT DISTINCT week_start FROM feats ORDER BY week_start DESC LIMIT 26) w),

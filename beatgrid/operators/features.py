@@ -110,7 +110,7 @@ def daily_feature_table(flags: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     return feats.dropna(subset=list(DAILY_FEATURES))
 
 
-# Reference SQL (DuckDB dialect), used to test the features.
+# Equivalent SQL (DuckDB dialect), used to test the features.
 _SLOT_WINDOWS_SQL = """
   trend, sin(2 * pi() * month(week_start) / 12) AS month_sin, cos(2 * pi() * month(week_start) / 12) AS month_cos,
   CAST(dense_rank() OVER (ORDER BY zone) - 1 AS INTEGER) AS zone_code,

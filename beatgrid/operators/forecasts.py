@@ -56,7 +56,7 @@ def naive_predictor(lag: int = 7) -> Predictor:
 
 def recursive_forecast(daily: DataFrame, holidays: DataFrame, predictor: Predictor,
                        horizon: int = config.HORIZON_DAYS, keys: Sequence[str] = (),
-                       checkpoint_every: int = 4) -> DataFrame:
+                       checkpoint_every: int = 2) -> DataFrame:
     """Predicts one day at a time for ``horizon`` days after each series'
     last date, appending every unrounded prediction to the history as if
     observed. Returns one row per series and step with the point prediction
@@ -132,7 +132,7 @@ def forecast_timeline(history: DataFrame, forecast: DataFrame) -> DataFrame:
     return hist.unionByName(fut)
 
 
-# Reference SQL (DuckDB dialect), used to test the stand-in forecasts.
+# Equivalent SQL (DuckDB dialect), used to test the stand-in forecasts.
 SLOT_MEAN_FORECAST_SQL = f"""
 WITH grid AS ({DENSE_SLOT_GRID_SQL})
 SELECT CAST((SELECT max(week_start) FROM grid) + INTERVAL 7 DAY AS DATE) AS week_start, zone, dow, band,

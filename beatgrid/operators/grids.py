@@ -82,7 +82,7 @@ def holiday_flags(daily: DataFrame, holidays: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used to test the panels.
+# Equivalent SQL (DuckDB dialect), used to test the panels.
 DENSE_SLOT_GRID_SQL = f"""
 WITH slots AS ({WEEKLY_SLOTS_SQL}),
 spine AS (

@@ -265,7 +265,7 @@ def plan_export_rows(risk: DataFrame, enriched: DataFrame, level: str,
     )
 
 
-# Reference SQL (DuckDB dialect), used to test the planning views.
+# Equivalent SQL (DuckDB dialect), used to test the planning views.
 _PLAN_SQL = f"""
 WITH fc AS ({SLOT_MEAN_FORECAST_SQL}),
 modal AS ({MODAL_DISTRICT_SQL}),

@@ -149,7 +149,7 @@ def category_ranking(zone_profile: DataFrame) -> DataFrame:
     return ranked.select("category", "weight", F.col("rank").cast("int").alias("rank"))
 
 
-# Reference SQL (DuckDB dialect), used to test the profiles.
+# Equivalent SQL (DuckDB dialect), used to test the profiles.
 _RECENT_SQL = f"""
 WITH clean AS ({CLEAN_INCIDENTS_SQL}),
 recent AS (SELECT * FROM clean WHERE date >= (SELECT max(date) FROM clean) - INTERVAL 365 DAY),

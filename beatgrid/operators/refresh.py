@@ -150,7 +150,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-# Reference SQL (DuckDB dialect): the final state after every line is merged.
+# Equivalent SQL (DuckDB dialect): the final state after every line is merged.
 REFRESH_REPORTS_SQL = (
     cleaning.CLEAN_INCIDENTS_SQL
     .replace("SELECT report_id, source_year, date,", "SELECT report_id, ingested_at, source_year, date,", 1)
