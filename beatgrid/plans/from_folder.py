@@ -381,10 +381,13 @@ def interval_coverage(spark, folder):
 
 
 def daily_forecast_14d(spark, folder):
-    split = _daily_split(spark, folder)
-    models = _daily_models(spark, folder)
-    return training.daily_forecast(_dense_daily(spark, folder), Inputs(spark, folder).holidays, models,
-                                   training.conformal_adjustment(split, models))
+    key = ("daily_forecast", spark.sparkContext.applicationId, folder, DAILY_SETTINGS)
+    if key not in _FITTED:
+        split = _daily_split(spark, folder)
+        models = _daily_models(spark, folder)
+        _FITTED[key] = stage(training.daily_forecast(_dense_daily(spark, folder), Inputs(spark, folder).holidays,
+                                                     models, training.conformal_adjustment(split, models)))
+    return _FITTED[key]
 
 
 def forecast_timeline(spark, folder):
@@ -542,5 +545,6 @@ def train_forecasts(spark, folder):
     for name, df in tables.items():
         path = f"{out}/{name}"
         sinks.write_json_records(df, path)
-        written.append((name, path, spark.read.json(path).count()))
+        # One record per line; counted as text, so nothing is inferred.
+        written.append((name, path, spark.read.text(path).count()))
     return spark.createDataFrame(written, "table string, path string, rows long")
