@@ -73,9 +73,11 @@ def slot_model_evaluation(split: DataFrame, model: BoostedTreesModel) -> DataFra
     with_base = evaluation.slot_mean_baseline(split)
     test = predict_counts(model, with_base.where(F.col("split") == "test"), "model_pred")
     sizes = evaluation.slot_split_sizes(split)
-    base = test.agg(*evaluation.error_columns(F.col("n"), F.col("baseline"), 4)).toDF("baseline_mae", "baseline_rmse")
-    mod = test.agg(*evaluation.error_columns(F.col("n"), F.col("model_pred"), 4)).toDF("model_mae", "model_rmse")
-    row = evaluation.side_by_side(sizes, base, mod)
+    b_mae, b_rmse = evaluation.error_columns(F.col("n"), F.col("baseline"), 4)
+    m_mae, m_rmse = evaluation.error_columns(F.col("n"), F.col("model_pred"), 4)
+    errors = test.agg(b_mae.alias("baseline_mae"), b_rmse.alias("baseline_rmse"),
+                      m_mae.alias("model_mae"), m_rmse.alias("model_rmse"))
+    row = evaluation.side_by_side(sizes, errors)
     return row.select(
         "*",
         evaluation.improvement_pct(F.col("model_mae"), F.col("baseline_mae")).alias("mae_gain_pct"),

@@ -73,12 +73,16 @@ def slot_baseline_evaluation(features: DataFrame, test_weeks: int = config.TEST_
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
-    """Side by side columns of single-row frames, each a scalar subquery."""
+    """Columns of single-row frames side by side; each further frame is one
+    scalar subquery returning a struct, so it is computed once."""
     first, *rest = frames
+    out = first
+    for k, f in enumerate(rest):
+        out = out.withColumn(f"_s{k}", f.select(F.struct(*f.columns)).scalar())
     cols = [F.col(c) for c in first.columns]
-    for f in rest:
-        cols += [f.select(c).scalar().alias(c) for c in f.columns]
-    return first.select(*cols)
+    for k, f in enumerate(rest):
+        cols += [F.col(f"_s{k}")[c].alias(c) for c in f.columns]
+    return out.select(*cols)
 
 
 def daily_naive_evaluation(features: DataFrame, test_days: int = config.TEST_DAYS) -> DataFrame:

@@ -19,17 +19,30 @@ from beatgrid.session import stage
 from beatgrid.sources.tables import Inputs
 
 
+# Staged intermediate tables (weekly slots, grid, forecasts, risk) are shared
+# by every result of one folder within a session, like the fitted models
+# below: they are computed and written to the checkpoint folder once.
+_STAGED: dict = {}
+
+
+def _shared(kind: str, spark: SparkSession, folder: str, build) -> DataFrame:
+    key = (kind, spark.sparkContext.applicationId, folder)
+    if key not in _STAGED:
+        _STAGED[key] = build()
+    return _STAGED[key]
+
+
 def _incidents(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return cleaning.clean_incidents(i.reports, i.zone_aliases)
 
 
 def _slots(spark, folder):
-    return aggregates.weekly_slots(_incidents(spark, folder))
+    return _shared("slots", spark, folder, lambda: aggregates.weekly_slots(_incidents(spark, folder)))
 
 
 def _grid(spark, folder):
-    return stage(grids.dense_slot_grid(_slots(spark, folder)))
+    return _shared("grid", spark, folder, lambda: stage(grids.dense_slot_grid(_slots(spark, folder))))
 
 
 def _recent(spark, folder):
@@ -37,7 +50,8 @@ def _recent(spark, folder):
 
 
 def _dense_daily(spark, folder):
-    return grids.dense_daily(aggregates.daily_totals(_incidents(spark, folder)))
+    return _shared("dense_daily", spark, folder,
+                   lambda: stage(grids.dense_daily(aggregates.daily_totals(_incidents(spark, folder)))))
 
 
 def _holiday_flags(spark, folder):
@@ -49,11 +63,11 @@ def _daily_features(spark, folder):
 
 
 def _forecast(spark, folder):
-    return stage(forecasts.slot_mean_forecast(_grid(spark, folder)))
+    return _shared("slot_mean_forecast", spark, folder, lambda: stage(forecasts.slot_mean_forecast(_grid(spark, folder))))
 
 
 def _modal(spark, folder):
-    return profiles.modal_district(_recent(spark, folder))
+    return _shared("modal", spark, folder, lambda: stage(profiles.modal_district(_recent(spark, folder))))
 
 
 def _catalog(spark, folder):
@@ -61,7 +75,7 @@ def _catalog(spark, folder):
 
 
 def _risk(spark, folder):
-    return stage(planning.risk_index(_forecast(spark, folder), _modal(spark, folder)))
+    return _shared("risk", spark, folder, lambda: stage(planning.risk_index(_forecast(spark, folder), _modal(spark, folder))))
 
 
 def _zone_weeks(spark, folder):
@@ -448,13 +462,15 @@ def evaluation_report(spark, folder):
 
 
 def _plan_tables(spark, folder):
-    fc = _model_forecast(spark, folder)
-    recent = _recent(spark, folder)
-    modal = profiles.modal_district(recent)
-    risk = stage(planning.risk_index(fc, modal))
-    enriched = planning.enrich_zones(risk, profiles.zone_profiles(recent), profiles.district_profiles(recent),
-                                     modal, _catalog(spark, folder))
-    return fc, risk, enriched, modal
+    def build():
+        fc = _model_forecast(spark, folder)
+        recent = _recent(spark, folder)
+        modal = _modal(spark, folder)
+        risk = stage(planning.risk_index(fc, modal))
+        enriched = stage(planning.enrich_zones(risk, profiles.zone_profiles(recent), profiles.district_profiles(recent),
+                                               modal, _catalog(spark, folder)))
+        return fc, risk, enriched, modal
+    return _shared("model_plan", spark, folder, build)
 
 
 def export_plan_csv(spark, folder):
