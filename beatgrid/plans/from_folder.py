@@ -123,6 +123,11 @@ def call_weekly_slots(spark, folder):
     return calls.call_weekly_slots(i.call_log, i.zone_aliases)
 
 
+def call_report_ratio(spark, folder):
+    i = Inputs(spark, folder)
+    return calls.call_report_ratio(calls.call_weekly_slots(i.call_log, i.zone_aliases), _slots(spark, folder))
+
+
 def reissued_reports(spark, folder):
     return cleaning.reissued_reports(Inputs(spark, folder).reports)
 
