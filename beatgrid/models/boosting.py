@@ -82,12 +82,15 @@ def _add_tree(df: DataFrame, tree: DecisionTreeRegressionModel, leaves: dict[flo
               rate: float, score: str, tmp: str) -> DataFrame:
     tree = tree.copy()
     tree.setFeaturesCol("_features").setPredictionCol(tmp)
-    out = tree.transform(df)
     step = F.col(tmp)
     if leaves:
+        # Leaves are keyed by the tree's leaf index, not by its prediction:
+        # two leaves can share a mean gradient and still need their own values.
+        tree.setLeafCol(f"{tmp}_leaf")
         mapping = F.create_map(*[x for k, v in leaves.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-        step = F.coalesce(F.try_element_at(mapping, F.col(tmp)), F.lit(0.0))
-    return out.withColumn(score, F.col(score) + F.lit(rate) * step).drop(tmp)
+        step = F.coalesce(F.try_element_at(mapping, F.col(f"{tmp}_leaf")), F.lit(0.0))
+    out = tree.transform(df)
+    return out.withColumn(score, F.col(score) + F.lit(rate) * step).drop(tmp, f"{tmp}_leaf")
 
 
 @dataclass
@@ -119,6 +122,7 @@ class BoostedTrees:
         model = BoostedTreesModel(self.loss, init, self.rate, features, dict(self.categories), quantile=self.quantile)
         bins = max(self.max_bins, *(v + 1 for v in self.categories.values())) if self.categories else self.max_bins
         work = stage(base.withColumn("_score", F.lit(init)))
+        kept = None
         for k in range(self.rounds):
             learner = DecisionTreeRegressor(
                 featuresCol="_features", labelCol="_target", predictionCol="_leaf", maxDepth=self.max_depth,
@@ -134,26 +138,38 @@ class BoostedTrees:
             # A tree fit scans its input several times (metadata, split
             # candidates, binning); keeping the round's rows avoids
             # recomputing them, and a lost block is recomputed from lineage.
+            # The next round starts from these kept rows, so a round applies
+            # one new tree instead of every tree since the last checkpoint;
+            # the previous round's rows are released once these are built.
             train = train.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 tree = learner.fit(train)
                 leaves = self._quantile_leaves(tree, train) if self.loss == "quantile" else None
-            finally:
+            except BaseException:
                 train.unpersist()
+                raise
+            finally:
+                if kept is not None:
+                    kept.unpersist()
+            kept = train
             model.trees.append(tree)
             if leaves is not None:
                 model.leaf_values.append(leaves)
-            work = _add_tree(work, tree, leaves, self.rate, "_score", "_t")
+            work = _add_tree(train.drop("_target", "_w"), tree, leaves, self.rate, "_score", "_t")
             if (k + 1) % self.checkpoint_every == 0:
                 work = stage(work)
+                kept.unpersist()
+                kept = None
+        if kept is not None:
+            kept.unpersist()
         return model
 
     def _quantile_leaves(self, tree: DecisionTreeRegressionModel, work: DataFrame) -> dict[float, float]:
         """Each leaf's value: the q-quantile of its rows' residuals. The tree's
-        leaf prediction (the mean gradient) identifies the leaf; one grouped
-        aggregate returns one row per leaf."""
+        leaf index identifies the leaf; one grouped aggregate returns one row
+        per leaf."""
         t = tree.copy()
-        t.setFeaturesCol("_features").setPredictionCol("_leaf_id")
+        t.setFeaturesCol("_features").setPredictionCol("_leaf_mean").setLeafCol("_leaf_id")
         leaf_ids = F.col("_leaf_id")
         marked = t.transform(work.withColumn("_resid", F.col("_y") - F.col("_score")))
         per_leaf = marked.groupBy(leaf_ids).agg(F.percentile("_resid", self.quantile).alias("_v")).collect()

@@ -43,3 +43,10 @@ def test_quantile_trees_cover_their_level(planted):
                          min_rows_per_leaf=20, categories={"c": 5}).fit(planted)
     share = model.transform(planted).agg(F.avg((F.col("n") <= F.col("prediction")).cast("double"))).first()[0]
     assert 0.82 <= share <= 0.97
+
+
+def test_quantile_trees_keep_one_value_per_leaf(planted):
+    model = BoostedTrees(features=["c", "x"], loss="quantile", quantile=0.9, rounds=4, rate=0.5, max_depth=3,
+                         min_rows_per_leaf=20, categories={"c": 5}).fit(planted)
+    for tree, leaves in zip(model.trees, model.leaf_values):
+        assert len(leaves) == (tree.numNodes + 1) // 2
