@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.operators import aggregates, alerts, cleaning, evaluation, features, forecasts, grids, planning, profiles
 from beatgrid.operators.boundaries import boundary_catalog
-from beatgrid.operators.calls import call_local_slots
+from beatgrid.operators.calls import call_local_slots, call_report_ratio
 from beatgrid.operators.ranking import global_row_number
 from beatgrid.sources.schemas import REPORTS
 
@@ -227,3 +227,19 @@ def test_global_row_number_matches_sort(spark, partitions):
     got = {r.i: r.pos for r in global_row_number(df, order, "pos", partitions).collect()}
     want = {i: p + 1 for p, (_, _, i) in enumerate(sorted(values))}
     assert got == want
+
+
+def test_call_report_ratio(spark):
+    schema = "week_start date, zone string, dow int, band int, n long"
+    # Made-up weekly tables: reports cover two weeks; calls also fall a week
+    # before and a week after them, and one slot has calls but no incident.
+    reports = spark.createDataFrame([
+        (D(2024, 1, 1), "A", 0, 1, 2), (D(2024, 1, 8), "A", 0, 1, 2), (D(2024, 1, 8), "B", 2, 3, 1),
+    ], schema)
+    calls = spark.createDataFrame([
+        (D(2023, 12, 25), "A", 0, 1, 7), (D(2024, 1, 1), "A", 0, 1, 3), (D(2024, 1, 8), "A", 0, 1, 2),
+        (D(2024, 1, 15), "A", 0, 1, 5), (D(2024, 1, 8), "C", 4, 5, 1),
+    ], schema)
+    got = {(r.zone, r.dow, r.band): (r.calls, r.incidents, r.gap, r.calls_per_incident)
+           for r in call_report_ratio(calls, reports).collect()}
+    assert got == {("A", 0, 1): (5, 4, 1, 1.25), ("B", 2, 3): (0, 1, -1, 0.0), ("C", 4, 5): (1, 0, 1, None)}
