@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from beatgrid.operators import aggregates, cleaning, features, grids
+from beatgrid.operators import aggregates, calls, cleaning, features, grids
 from beatgrid.session import stage
 from beatgrid.sources.tables import Inputs
 from conftest import data_dir
@@ -35,3 +35,16 @@ def test_feature_windows_reuse_the_zone_partitioning(spark):
     assert not re.search(r"hashpartitioning\(zone#\d+, trend#\d+", plan)
     staged = stage(grid)
     assert staged.count() == grid.count()
+
+
+def test_call_ratio_prunes_calls_and_joins_slot_totals(spark):
+    i = Inputs(spark, data_dir("sf0.001"))
+    reports = aggregates.weekly_slots(cleaning.clean_incidents(i.reports, i.zone_aliases))
+    ratio = calls.call_report_ratio(calls.call_weekly_slots(i.call_log, i.zone_aliases), reports)
+    text = ratio._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    call_schema = re.search(r"call_log\.parquet\]\s+(?:PushedFilters: \[[^\]]*\]\s+)?ReadSchema: struct<([^>]*)>", text)
+    assert call_schema is not None
+    assert set(re.findall(r"(\w+):", call_schema.group(1))) == {"call_id", "received_at", "time_zone", "zone"}
+    # Both sides are summed per slot before the full outer join, with map-side partial sums.
+    assert "FullOuter" in text and text.count("partial_sum") >= 2
