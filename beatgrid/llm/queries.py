@@ -5,10 +5,10 @@ operators themselves return them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import decontamination, exact_dedup, packing, sharding
+from beatgrid.llm import decontamination, exact_dedup, licenses, packing, quality, secret_scan, sharding
 from beatgrid.sources.tables import table_path
 
 
@@ -37,3 +37,43 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     found = exact_dedup.find_copies(_table(spark, folder, "documents"))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"))
+    base = [r.kind for r in secret_scan.BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of(*base)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, by phrases and by similarity to license templates."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents"))
+    starts, labels = F.transform("places", lambda p: p["at"]), F.transform("places", lambda p: p["label"])
+
+    def listed(values: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(values)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        listed(labels).alias("base_labels"), listed(F.concat(labels, F.col("template_labels"))).alias("labels"), "score",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model that never saw the held-out quarter."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.fit(docs, labels.where(~quality.is_held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
