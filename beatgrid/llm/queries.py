@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import decontamination, exact_dedup, licenses, packing, quality, secret_scan, sharding
+from beatgrid.llm import decontamination, exact_dedup, html_extraction, licenses, packing, quality, secret_scan, sharding
 from beatgrid.sources.tables import table_path
 
 
@@ -77,3 +77,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, labels.where(~quality.is_held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", quality.is_held_out(F.col("doc_id")).alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.extract_text(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

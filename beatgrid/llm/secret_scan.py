@@ -24,6 +24,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.session import stage
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -156,7 +158,8 @@ def rule_spans(text: Column, rule: Rule, number: int) -> Column:
 def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id and ``spans``, all secrets as structs (start, number, kind, end) by start and rule."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
-    marked = texts.join(candidates(docs, rules, text_col), F.col("hash") == F.col("text_hash"), "left")
+    # Staged, so that the join deals both sides anew and a text with very many copies can be split.
+    marked = texts.join(stage(candidates(docs, rules, text_col)), F.col("hash") == F.col("text_hash"), "left")
     none = F.array().cast("array<struct<start:int,number:int,kind:string,end:int>>")
 
     def spans(number: int, rule: Rule) -> Column:
