@@ -119,7 +119,8 @@ class DigestIndex:
             yield from bucket
 
 
-_GROUP_COLUMNS = ("digest", "keep_id", "keep_chars", "keep_row", "group_size", "ties")
+#: ``repeats`` counts the rows with the id and the very text of the one that stays.
+_GROUP_COLUMNS = ("digest", "keep_id", "keep_chars", "keep_row", "keep_hash", "group_size", "repeats")
 
 
 def text_digest(text: Column) -> Column:
@@ -154,9 +155,9 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 index.insert(key, new)
                 order.append(key)
                 continue
-            size = group[3] + new[3]
-            ties = group[4] + new[4] if _rank(group)[:3] == _rank(new)[:3] else min(group, new, key=_rank)[4]
-            group[:] = [*min(group, new, key=_rank)[:3], size, ties]
+            best = min(group, new, key=_rank)
+            same = (group[0], group[3]) == (new[0], new[3])
+            group[:] = [*best[:4], group[4] + new[4], group[5] + new[5] if same else best[5]]
         if len(order) > LOCAL_DIGESTS:
             old, order = order[: len(order) // 2], order[len(order) // 2 :]
             yield sent(old)
@@ -167,17 +168,18 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def digest_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One small row per document (id, digest, length, row number), computed once."""
+    """One small row per document (id, digest, length, row number, hash), computed once."""
     return stage(docs.select(
         F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"),
         F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("chars"), F.monotonically_increasing_id().alias("row"),
+        F.xxhash64(text_col).alias("hash"),
     ))
 
 
 def copy_groups(records: DataFrame) -> DataFrame:
     """One row per distinct digest: the row that stays and the number of equal texts."""
     one = F.lit(1).cast("long")
-    rows = records.select(*(c.alias(n) for c, n in zip((F.col("digest"), F.col("id"), F.col("chars"), F.col("row"), one, one), _GROUP_COLUMNS)))
+    rows = records.select(*(c.alias(n) for c, n in zip((*map(F.col, ("digest", "id", "chars", "row", "hash")), one, one), _GROUP_COLUMNS)))
     merged = rows.mapInArrow(_merge_groups, rows.schema)
     # Sorted input keeps equal digests together, so none is deleted before its last copy.
     return merged.repartition("digest").sortWithinPartitions("digest").mapInArrow(_merge_groups, rows.schema)
@@ -194,17 +196,14 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without exact copies, with their columns unchanged."""
     groups = stage(copy_groups(digest_records(docs, id_col, text_col)))
-    return keep_texts(docs, groups.select("digest", F.col("keep_id").alias("id"), F.col("keep_chars").alias("chars"), "ties"), id_col, text_col)
-
-
-def keep_texts(docs: DataFrame, keepers: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents named by ``keepers`` (digest, id, chars, ties), one for each.
-    ``ties`` counts rows that repeat id and text; only where there are any is a
-    further step needed to keep one of them."""
-    named = docs.select(F.struct(*docs.columns).alias("doc"), text_digest(F.col(text_col)).alias("digest"))
-    chars = F.coalesce(F.length(F.col("doc")[text_col]), F.lit(0))
-    keepers = keepers.withColumnRenamed("digest", "keep_digest")
-    found = named.join(keepers, (F.col("digest") == F.col("keep_digest")) & F.col("doc")[id_col].eqNullSafe(F.col("id")) & (chars == F.col("chars")), "left_semi")
-    if not keepers.where("ties > 1").isEmpty():
-        found = found.dropDuplicates(["digest"])
+    return keep_rows(docs, groups.select(F.col("keep_id").alias("id"), F.col("keep_hash").alias("text_hash"), "repeats"), id_col, text_col)
+
+
+def keep_rows(docs: DataFrame, keepers: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents named by ``keepers`` (``id``, ``text_hash``, ``repeats``), one row for each.
+    Only where rows repeat both id and text is a further step needed to keep one of them."""
+    named = docs.select(F.struct(*docs.columns).alias("doc"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"))
+    found = named.join(keepers, (F.col("own_hash") == F.col("text_hash")) & F.col("own_id").eqNullSafe(F.col("id")), "left_semi")
+    if not keepers.where("repeats > 1").isEmpty():
+        found = found.dropDuplicates(["own_id", "own_hash"])
     return found.select("doc.*")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import decontamination, exact_dedup, html_extraction, licenses, packing, quality, secret_scan, sharding
+from beatgrid.llm import decontamination, exact_dedup, html_extraction, licenses, near_dedup, packing, quality, secret_scan, sharding
 from beatgrid.sources.tables import table_path
 
 
@@ -83,3 +83,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = html_extraction.extract_text(_table(spark, folder, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are nearly the same; the smallest id of each stays."""
+    found = near_dedup.near_duplicates(_table(spark, folder, "documents")).drop("text_hash", "component")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
