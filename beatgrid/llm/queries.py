@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import decontamination, exact_dedup, html_extraction, licenses, near_dedup, packing, quality, secret_scan, sharding
+from beatgrid.llm import decontamination, exact_dedup, html_extraction, licenses, near_dedup, packing, quality, repeated_text, secret_scan, sharding
 from beatgrid.sources.tables import table_path
 
 
@@ -89,3 +89,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are nearly the same; the smallest id of each stays."""
     found = near_dedup.near_duplicates(_table(spark, folder, "documents")).drop("text_hash", "component")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occur earlier."""
+    found = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["stop"] - r["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
