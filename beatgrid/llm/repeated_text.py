@@ -18,7 +18,7 @@ strings in a row that share an anchor are one context.
 
 Defined cases: a null text is empty; texts under 100 bytes lose nothing; rows that repeat
 id and text are one document and get the same result; texts that share an id are
-ordered by their hash; null ids come first.
+ordered by 33 bits of their hash; null ids come first, ordered by the text's hash.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatgrid.llm.text import utf8_texts
@@ -37,9 +37,11 @@ from beatgrid.session import stage
 
 LENGTH = 100
 ANCHOR = 24
-#: Symbols of context that are merged in one task.
-BLOCK_BYTES = 2_000_000
+#: Bytes of context whose transforms are merged at once; small enough for a processor's cache.
+BLOCK_BYTES = 250_000
 _WINDOW = LENGTH - ANCHOR + 1
+#: Ends a text in a transform; no byte of UTF-8.
+_END = b"\xff"
 _BYTE_HASHES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, 256, dtype=np.uint64)
 _PLACE_BITS = np.uint64(0xFFFFFFF)
 #: Longer texts are anchored in parts that overlap, so that memory stays bounded.
@@ -73,80 +75,78 @@ def contexts(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
         yield starts + begin, np.append(starts[1:], len(best)) + begin, hashes[(best[starts] & _PLACE_BITS).astype(np.int64)]
 
 
-_RUN = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc", pa.int64()), ("hash", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("repeated", pa.bool_())])
+#: A place is the document's mark and, in the lower bits, a start in its text.
+_START_BITS = 31
+_RUN = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("doc", pa.int64()), ("place", pa.int64()), ("length", pa.int32())])
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contexts of each document. A context that a batch holds several times leaves it once;
-    the others are known to repeat and leave as spans under a key of their own."""
+    """The contexts of each document. Of a context that a batch holds several times only
+    the first leaves it as such; the others are known to repeat, and leave as merged
+    spans without a context, each under a key of its own."""
     for batch in batches:
-        docs, hashes = (batch.column(n).to_numpy(zero_copy_only=False) for n in (0, 1))
+        docs, marks = (batch.column(n).to_numpy(zero_copy_only=False) for n in (0, 1))
         parts = []
         for n, text in enumerate(utf8_texts(batch.column(2))):
             for starts, ends, anchors in contexts(text):
-                digests = np.fromiter((xxhash.xxh3_64_intdigest(text[a : b + LENGTH - 1]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
-                parts.append((anchors, digests, np.full(len(starts), n), starts, ends + LENGTH - 1))
+                digests = (xxhash.xxh3_64_intdigest(text[a : b + LENGTH - 1]) for a, b in zip(starts.tolist(), ends.tolist()))
+                parts.append((anchors, np.fromiter(digests, np.uint64, len(starts)), np.full(len(starts), n), starts, ends - starts + LENGTH - 1))
         if not parts:
             continue
-        anchors, digests, rows, starts, stops = map(np.concatenate, zip(*parts))
-        order = np.lexsort((starts, hashes[rows], docs[rows], digests, anchors))
-        anchors, digests, rows, starts, stops = (x[order] for x in (anchors, digests, rows, starts, stops))
+        anchors, digests, rows, starts, lengths = map(np.concatenate, zip(*parts))
+        docs, places = docs[rows], marks[rows] << _START_BITS | starts
+        order = np.lexsort((places, docs, digests, anchors))
+        same = np.zeros(len(order), bool)
+        same[1:] = (anchors[order][1:] == anchors[order][:-1]) & (digests[order][1:] == digests[order][:-1])
+        first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
         again = np.zeros(len(order), bool)
-        again[1:] = (anchors[1:] == anchors[:-1]) & (digests[1:] == digests[:-1])
-        heads = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
-        again &= (docs[rows] != docs[rows[heads]]) | (hashes[rows] != hashes[rows[heads]]) | (starts != starts[heads])
-        yield from _spans_and_runs(anchors, digests, docs[rows], hashes[rows], starts, stops, again)
-
-
-def _spans_and_runs(anchors, digests, docs, hashes, starts, stops, again) -> Iterator[pa.RecordBatch]:
-    first = ~again
-    yield pa.record_batch([pa.array(x) for x in (
-        anchors[first].view(np.int64), digests[first].view(np.int64), docs[first], hashes[first], starts[first], stops[first], again[first])], schema=_RUN)
-    if again.any():
-        order = np.lexsort((starts[again], hashes[again], docs[again]))
-        d, h, a, b = (x[again][order] for x in (docs, hashes, starts, stops))
-        new = np.concatenate([[True], (d[1:] != d[:-1]) | (h[1:] != h[:-1]) | (a[1:] > b[:-1])])
-        heads = np.flatnonzero(new)
-        a, b = a[heads], np.maximum.reduceat(b, heads)
-        d, h = d[heads], h[heads]
-        keys = (h ^ a * np.int64(0x5851F42D4C957F2D)).astype(np.int64)
-        yield pa.record_batch([pa.array(x) for x in (keys, h, d, h, a, b, np.ones(len(a), bool))], schema=_RUN)
+        again[order] = (docs[order] != docs[first]) | (places[order] != places[first])
+        new = ~again
+        yield pa.record_batch([pa.array(x) for x in (
+            anchors[new].view(np.int64), digests[new].view(np.int64), docs[new], places[new], lengths[new].astype(np.int32))], schema=_RUN)
+        if again.any():
+            docs, places, rows, stops = docs[again], places[again], rows[again], places[again] + lengths[again]
+            heads = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (places[1:] > stops[:-1])]))
+            tails = np.append(heads[1:], len(rows)) - 1
+            docs, places, spans = docs[heads], places[heads], stops[tails] - places[heads]
+            keys = (docs ^ places) * np.int64(0x5851F42D4C957F2D)
+            yield pa.record_batch([pa.array(keys), pa.nulls(len(keys), pa.int64()), pa.array(docs), pa.array(places), pa.array(spans.astype(np.int32))], schema=_RUN)
 
 
 def merge_transforms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of all texts, as positions in their concatenation with an end mark
     after each, in the order of their first ``LENGTH`` bytes; and for each the number of
     its interval, equal for suffixes that share those bytes."""
-    joined = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.uint16) + 1, 0) for t in texts]).astype(np.uint16)
-    size = len(joined)
     step = 4
-    # What precedes a suffix: the four symbols before it. The texts are a ring, but no interval passes an end mark.
-    before = [np.roll(joined, n) for n in range(step, 0, -1)]
-    grams = np.zeros(size, np.uint64)
-    for symbols in before:
-        grams = grams * np.uint64(257) + symbols
+    joined = np.frombuffer(b"".join(t + _END for t in texts), np.uint8)
+    size = len(joined)
+    # What precedes a suffix: the four bytes before it. The texts are a ring, but no interval passes an end mark.
+    ring = np.concatenate([joined[-step:], joined])
+    grams = np.zeros(size, np.uint32)
+    for n in range(step):
+        grams = grams << np.uint32(8) | ring[n : n + size]
     known, symbols = np.unique(grams, return_inverse=True)
-    ends = np.zeros(len(known), bool)
-    ends[symbols[np.any([s == 0 for s in before], axis=0)]] = True
-    low, high = (symbols & 0xFFFF).astype(np.uint16), (symbols >> 16).astype(np.uint16)
-    suffixes, interval = np.arange(size), np.zeros(size, np.int64)
+    ends = (known.view(np.uint8).reshape(-1, step) == _END[0]).any(axis=1)
+    low, high = symbols.astype(np.uint16), (symbols >> 16).astype(np.uint16)
+    symbols = symbols.astype(np.int32)
+    suffixes, interval = np.arange(size, dtype=np.int32), np.zeros(size, np.int32)
     for _ in range(LENGTH // step):
         order = np.argsort(low[suffixes], kind="stable")
-        if len(known) > 0xFFFF:
+        if len(known) > 1 << 16:
             order = order[np.argsort(high[suffixes[order]], kind="stable")]
         suffixes, interval = suffixes[order], interval[order]
         preceding = symbols[suffixes]
         new = np.ones(size, bool)
         new[1:] = (preceding[1:] != preceding[:-1]) | (interval[1:] != interval[:-1]) | ends[preceding[1:]]
-        interval = np.cumsum(new)
-        suffixes = suffixes - step
+        interval = np.cumsum(new, dtype=np.int32)
+        suffixes -= step
         suffixes[suffixes < 0] += size
     return suffixes, interval
 
 
 def _repeated_in_block(block: pa.Table) -> pa.Table:
     """Spans of strings that occur earlier in the contexts of a block."""
-    block = block.sort_by([("doc", "ascending"), ("hash", "ascending"), ("start", "ascending")])
+    block = block.sort_by([("doc", "ascending"), ("place", "ascending")])
     texts = block["text"].to_pylist()
     lengths = np.array([len(t) for t in texts])
     suffixes, interval = merge_transforms(texts)
@@ -162,44 +162,54 @@ def _repeated_in_block(block: pa.Table) -> pa.Table:
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
     heads = np.flatnonzero(new)
-    tails = np.append(heads[1:], len(owner)) - 1
-    rows = owner[heads] if len(owner) else np.empty(0, np.int64)
-    start = block["start"].to_numpy()[rows]
+    tails = np.append(heads[1:], len(owner))[: len(heads)] - 1
+    rows = owner[heads]
     return pa.table({
-        "doc": block["doc"].take(pa.array(rows)), "hash": block["hash"].take(pa.array(rows)),
-        "start": start + place[heads], "stop": start + (place[tails] if len(owner) else place[:0]) + LENGTH,
+        "doc": block["doc"].take(pa.array(rows)), "place": block["place"].to_numpy()[rows] + place[heads],
+        "length": (place[tails] - place[heads] + LENGTH).astype(np.int32),
     })
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Spans (``doc``, ``hash``, ``start``, ``stop``) of repeated bytes for rows ``doc``, ``hash``, ``text``."""
-    runs = texts.mapInArrow(_context_rows, "anchor long, context long, doc long, hash long, start long, stop long, repeated boolean")
+    """Spans (``doc``, ``place``, ``length``) of repeated bytes for rows ``doc``, ``mark``, ``text``."""
+    runs = texts.mapInArrow(_context_rows, "anchor long, context long, doc long, place long, length int")
     same_anchor = Window.partitionBy("anchor")
-    same_context = Window.partitionBy("anchor", "context").orderBy("doc", "hash", "start")
-    place = F.struct("doc", "hash", "start")
-    judged = runs.withColumn("repeated", F.col("repeated") | (place != F.first(place).over(same_context))).withColumn(
-        "mixed", F.min("context").over(same_anchor) != F.max("context").over(same_anchor))
-    found = judged.where("repeated or mixed").groupBy("doc", "hash").agg(
-        F.collect_list(F.when(F.col("repeated"), F.struct("start", "stop"))).alias("spans"),
-        F.collect_list(F.when(~F.col("repeated"), F.struct("anchor", "start", "stop"))).alias("mixed"),
-    )
-    found = stage(found)
-    mixed = found.where(F.size("mixed") > 0).select(F.col("doc").alias("d"), F.col("hash").alias("h"), "mixed")
-    total = mixed.agg(F.sum(F.aggregate("mixed", F.lit(0).cast("long"), lambda s, m: s + m["stop"] - m["start"]))).first()[0] or 0
-    data = F.encode("text", "utf-8")
-    gathered = texts.join(mixed, (F.col("doc") == F.col("d")) & (F.col("hash") == F.col("h"))).dropDuplicates(["doc", "hash"]).select(
-        "doc", "hash", data.alias("data"), F.explode("mixed").alias("m")).select(
-        F.pmod(F.xxhash64("m.anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block"), "doc", "hash", "m.start",
-        F.substring("data", F.col("m.start").cast("int") + 1, (F.col("m.stop") - F.col("m.start")).cast("int")).alias("text"))
-    shared = gathered.groupBy("block").applyInArrow(_repeated_in_block, "doc long, hash long, start long, stop long")
-    return found.select("doc", "hash", F.explode("spans").alias("s")).select("doc", "hash", "s.*").union(shared)
+    same_context = Window.partitionBy("anchor", "context").orderBy("doc", "place")
+    at = F.struct("doc", "place")
+    judged = runs.select(
+        "*", (F.col("context").isNull() | (at != F.first(at).over(same_context))).alias("repeated"),
+        (F.min("context").over(same_anchor) != F.max("context").over(same_anchor)).alias("mixed"),
+    ).where("repeated or mixed")
+    found = stage(judged.groupBy("doc", mark_of(F.col("place")).alias("mark")).agg(
+        F.collect_list(F.when(F.col("repeated"), F.struct("place", "length"))).alias("spans"),
+        F.collect_list(F.when(~F.col("repeated"), F.struct("anchor", "place", "length"))).alias("mixed"),
+    ))
+    mixed = found.where(F.size("mixed") > 0).select("doc", "mark", "mixed")
+    total = mixed.agg(F.sum(F.aggregate("mixed", F.lit(0).cast("long"), lambda s, m: s + m["length"]))).first()[0] or 0
+    gathered = texts.join(mixed, ["doc", "mark"]).dropDuplicates(["doc", "mark"]).select(
+        "doc", F.encode("text", "utf-8").alias("data"), F.explode("mixed").alias("m")).select(
+        F.pmod(F.xxhash64("m.anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block"), "doc", "m.place",
+        F.substring("data", start_of(F.col("m.place")) + 1, F.col("m.length")).alias("text"))
+    shared = gathered.groupBy("block").applyInArrow(_repeated_in_block, "doc long, place long, length int")
+    return found.select("doc", F.explode("spans").alias("s")).select("doc", "s.*").union(shared)
+
+
+def mark_of(place: Column) -> Column:
+    return F.shiftrightunsigned(place, _START_BITS)
+
+
+def start_of(place: Column) -> Column:
+    return place.bitwiseAND(F.lit(2**_START_BITS - 1)).cast("int")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_bytes``, ``removed`` (maximal spans of bytes) and the ``kept`` bytes."""
-    lowest = -(2**63)
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(lowest)).alias("doc"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
-    spans = repeated_spans(texts.where(F.octet_length("text") >= LENGTH)).groupBy("doc", "hash").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    text_hash = F.xxhash64(text_col)
+    nameless = F.lit(-(2**63)) + F.shiftrightunsigned(text_hash, 2)
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), nameless).alias("doc"), mark_of(text_hash).alias("mark"), F.col(text_col).alias("text"))
+    found = repeated_spans(texts.where(F.octet_length("text") >= LENGTH).select("doc", "mark", "text"))
+    spans = found.groupBy("doc", mark_of(F.col("place")).alias("mark")).agg(F.collect_list(F.struct(start_of(F.col("place")).alias("start"), "length")).alias("spans"))
     kind = pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary())])
 
     @F.arrow_udf("n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
@@ -207,15 +217,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         rows = []
         for text, parts in zip(utf8_texts(column), found.to_pylist()):
             removed: list[dict] = []
-            for part in sorted(parts or (), key=lambda p: p["start"]):
-                if removed and part["start"] <= removed[-1]["stop"]:
-                    removed[-1]["stop"] = max(removed[-1]["stop"], part["stop"])
+            for start, stop in sorted((p["start"], p["start"] + p["length"]) for p in parts or ()):
+                if removed and start <= removed[-1]["stop"]:
+                    removed[-1]["stop"] = max(removed[-1]["stop"], stop)
                 else:
-                    removed.append(part)
+                    removed.append({"start": start, "stop": stop})
             edges = [0, *(e for r in removed for e in (r["start"], r["stop"])), len(text)]
             rows.append({"n_bytes": len(text), "removed": removed, "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))})
         return pa.array(rows, kind)
 
-    spans = spans.select(F.col("doc").alias("d"), F.col("hash").alias("h"), "spans")
-    joined = texts.join(spans, (F.col("doc") == F.col("d")) & (F.col("hash") == F.col("h")), "left")
-    return joined.select(F.when(F.col("doc") != lowest, F.col("doc")).alias(id_col), cut("text", "spans").alias("c")).select(id_col, "c.*")
+    return texts.join(spans, ["doc", "mark"], "left").select(F.col("id").alias(id_col), cut("text", "spans").alias("c")).select(id_col, "c.*")
