@@ -29,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -186,14 +187,33 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ))
     mixed = found.where(F.size("mixed") > 0).select("doc", "mark", "mixed")
     total = mixed.agg(F.sum(F.aggregate("mixed", F.lit(0).cast("long"), lambda s, m: s + m["length"]))).first()[0] or 0
-    gathered = texts.join(mixed, ["doc", "mark"]).dropDuplicates(["doc", "mark"]).select(
-        "doc", F.encode("text", "utf-8").alias("data"), F.explode("mixed").alias("m")).select(
-        F.pmod(F.xxhash64("m.anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block"), "doc", "m.place",
-        F.substring("data", start_of(F.col("m.place")) + 1, F.col("m.length")).alias("text"))
+
+    @F.arrow_udf("array<struct<anchor:long,place:long,text:binary>>")
+    def cut_out(column: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, parts in zip(map(zstandard.decompress, column.to_pylist()), wanted.to_pylist()):
+            starts = [p["place"] & 2**_START_BITS - 1 for p in parts]
+            rows.append([{"anchor": p["anchor"], "place": p["place"], "text": text[a : a + p["length"]]} for a, p in zip(starts, parts)])
+        return pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("place", pa.int64()), ("text", pa.binary())])))
+
+    packed = texts.select("doc", "mark", compressed(F.col("text")).alias("packed"))
+    gathered = packed.join(mixed, ["doc", "mark"]).dropDuplicates(["doc", "mark"]).select("doc", F.explode(cut_out("packed", "mixed")).alias("c")).select(
+        F.pmod(F.xxhash64("c.anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block"), "doc", "c.place", "c.text")
     shared = gathered.groupBy("block").applyInArrow(_repeated_in_block, "doc long, place long, length int")
     return found.select("doc", F.explode("spans").alias("s")).select("doc", "s.*").union(shared)
 
 
+def compressed(text: Column) -> Column:
+    """The text's bytes in compressed form, in which whole texts are shuffled."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(level=1)
+        return pa.array([packer.compress(t) for t in utf8_texts(texts)], pa.binary())
+
+    return compress(text)
+
+
 def mark_of(place: Column) -> Column:
     return F.shiftrightunsigned(place, _START_BITS)
 
@@ -215,7 +235,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     @F.arrow_udf("n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
     def cut(column: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
-        for text, parts in zip(utf8_texts(column), found.to_pylist()):
+        for text, parts in zip(map(zstandard.decompress, column.to_pylist()), found.to_pylist()):
             removed: list[dict] = []
             for start, stop in sorted((p["start"], p["start"] + p["length"]) for p in parts or ()):
                 if removed and start <= removed[-1]["stop"]:
@@ -226,4 +246,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows.append({"n_bytes": len(text), "removed": removed, "kept": b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))})
         return pa.array(rows, kind)
 
-    return texts.join(spans, ["doc", "mark"], "left").select(F.col("id").alias(id_col), cut("text", "spans").alias("c")).select(id_col, "c.*")
+    packed = texts.select("id", "doc", "mark", compressed(F.col("text")).alias("packed"))
+    return packed.join(spans, ["doc", "mark"], "left").select(F.col("id").alias(id_col), cut("packed", "spans").alias("c")).select(id_col, "c.*")
