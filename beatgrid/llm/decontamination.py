@@ -18,9 +18,10 @@ are judged row by row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ BLOCK_BYTES = 1 << 20
 MIN_HIT_SHARE = 20
 
 _STATE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("mask", pa.binary())])
-_STATE_DDL = "n_words long, n_hit long, items array<string>, mask binary"
+_STATE_DDL = "struct<n_words:long,n_hit:long,items:array<string>,mask:binary>"
 
 
 class PatternTables:
@@ -107,6 +108,18 @@ def _search(tables: list[PatternTables], text: bytes, before: dict | None) -> di
     return {"n_words": len(words), "n_hit": mask.count(1) if mask else 0, "items": sorted(items), "mask": bytes(mask) if mask else None}
 
 
+def _search_for(block: Broadcast, window: int) -> Callable[[Column, Column], Column]:
+    """Adds what a block of the benchmark finds in a text to what earlier blocks found."""
+
+    @F.arrow_udf(_STATE_DDL)
+    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        tables = pattern_tables(block.value, window)
+        for texts, states in batches:
+            yield pa.array([_search(tables, t, s) for t, s in zip(utf8_texts(texts), states.to_pylist())], _STATE)
+
+    return search
+
+
 def benchmark_hits(
     benchmark: DataFrame, text: Column, item_col: str = "item_id", benchmark_text_col: str = "text",
     window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
@@ -115,26 +128,9 @@ def benchmark_hits(
     (words inside an occurrence), ``items`` (sorted ids of the items that
     occur) and ``mask`` (one byte a word, 1 for a hit; null without hits)."""
     context = benchmark.sparkSession.sparkContext
-    state = None
+    state = F.lit(None).cast(_STATE_DDL)
     for block in benchmark_blocks(benchmark, item_col, benchmark_text_col, block_bytes):
-        shared = context.broadcast(block)
-
-        if state is None:
-            @F.arrow_udf(_STATE_DDL)
-            def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-                tables = pattern_tables(shared.value, window)
-                for texts in batches:
-                    yield pa.array([_search(tables, t, None) for t in utf8_texts(texts)], _STATE)
-
-            state = search(text)
-        else:
-            @F.arrow_udf(_STATE_DDL)
-            def search_on(batches: Iterator[tuple[pa.Array, pa.Array]], shared=shared) -> Iterator[pa.Array]:
-                tables = pattern_tables(shared.value, window)
-                for texts, states in batches:
-                    yield pa.array([_search(tables, t, s) for t, s in zip(utf8_texts(texts), states.to_pylist())], _STATE)
-
-            state = search_on(text, state)
+        state = _search_for(context.broadcast(block), window)(text, state)
     return state
 
 
