@@ -85,6 +85,6 @@ MAP_CAP_QUANTILE = 0.95
 TOP_PEAKS = 10
 
 # Boosted-tree settings of the published models.
-SLOT_MODEL = dict(rounds=300, rate=0.07, max_depth=6, min_rows_per_leaf=50)
-DAILY_MODEL = dict(rounds=400, rate=0.05, max_depth=5, min_rows_per_leaf=20)
+SLOT_MODEL = dict(rounds=300, rate=0.07, max_leaves=63, min_rows_per_leaf=50)
+DAILY_MODEL = dict(rounds=400, rate=0.05, max_leaves=31, min_rows_per_leaf=20)
 SEED = 42

@@ -1,39 +1,67 @@
 """Gradient-boosted regression trees with Poisson and pinball losses.
 
-Spark's built-in boosted trees offer only squared and absolute loss, so each
-boosting round here is one distributed ``DecisionTreeRegressor`` fit:
-
-* Poisson (log link): start at F = log(mean y). With mu = exp(F), a tree is
-  fitted to (y - mu) / mu with weight mu, so each leaf holds the Newton step
-  sum(y - mu) / sum(mu); F grows by rate x leaf.
-* Quantile q: start at the q-quantile of y. A tree is fitted to the pinball
-  gradient (q - 1[y < F]) and each leaf is then reset to the q-quantile of the
-  residuals y - F of its rows (one grouped aggregate per round).
-
-Rows never leave the executors; the score column is checkpointed every few
-rounds so plans stay short. Categorical features carry nominal metadata, so
-trees split them by category.
+Spark's built-in boosted trees offer only squared and absolute loss, and a job or more
+per round makes hundreds of rounds slow. Here Spark prepares the table (features, bin
+edges, a sample of bounded size) and one task grows all trees on histograms. The panels
+the models learn from have a row per zone, slot and week or per day, however many reports
+there are; a larger one is sampled by a hash of its rows down to ``max_rows``. Prediction
+runs on all rows, in parallel.
+
+* Poisson (log link): start at F = log(mean y). With mu = exp(F), a leaf holds the Newton
+  step sum(y - mu) / sum(mu).
+* Quantile q: start at the q-quantile of y. Splits follow the pinball gradient, and a leaf
+  holds the q-quantile of the residuals of its rows.
+
+Categorical features are split by category, others at quantiles.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.session import stage
 
 
+@dataclass
+class Tree:
+    """Nodes in the order they were made. An inner node sends a row left if ``left_bins`` of its feature holds the row's bin."""
+
+    feature: list[int] = field(default_factory=lambda: [-1])
+    left_bins: list[np.ndarray | None] = field(default_factory=lambda: [None])
+    left: list[int] = field(default_factory=lambda: [-1])
+    value: np.ndarray | None = None
+
+    def split(self, node: int, feature: int, left_bins: np.ndarray) -> None:
+        self.feature[node], self.left_bins[node], self.left[node] = feature, left_bins, len(self.feature)
+        for _ in range(2):
+            self.feature.append(-1)
+            self.left_bins.append(None)
+            self.left.append(-1)
+
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(np.array(self.feature) < 0)
+
+    def advance(self, nodes: np.ndarray, bins: list[np.ndarray], first: int = 0) -> np.ndarray:
+        """Moves rows from the split nodes numbered ``first`` or later to their children, down to the leaves."""
+        for node in range(first, len(self.feature)):
+            if self.feature[node] >= 0:
+                rows = np.flatnonzero(nodes == node)
+                goes_left = self.left_bins[node][bins[self.feature[node]][rows]]
+                nodes[rows] = self.left[node] + 1 - goes_left
+        return nodes
+
+
 @dataclass
 class BoostedTreesModel:
-    """A fitted ensemble: F(x) = init + rate * sum(tree_k(x)); the mean is
+    """A fitted ensemble: F(x) = init + sum of the trees' leaf values; the mean is
     exp(F) for the Poisson loss and F itself for a quantile loss."""
 
     loss: str
@@ -41,56 +69,40 @@ class BoostedTreesModel:
     rate: float
     features: list[str]
     categories: dict[str, int]
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-    leaf_values: list[dict[float, float]] = field(default_factory=list)
+    edges: list[np.ndarray]
+    trees: list[Tree] = field(default_factory=list)
     quantile: float = 0.5
 
-    def _vectors(self, df: DataFrame) -> DataFrame:
-        return _assemble(df, self.features, self.categories)
+    def binned(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Bin numbers of each feature; missing values and unknown categories have a bin of their own."""
+        result = []
+        for name, edges, column in zip(self.features, self.edges, columns):
+            column = np.asarray(column, float)
+            if name in self.categories:
+                known = (column >= 0) & (column < self.categories[name])
+                result.append(np.where(known, column, self.categories[name]).astype(np.int32))
+            else:
+                result.append(np.where(np.isnan(column), len(edges) + 1, np.searchsorted(edges, column)).astype(np.int32))
+        return result
+
+    def bin_counts(self) -> list[int]:
+        return [self.categories[f] + 1 if f in self.categories else len(e) + 2 for f, e in zip(self.features, self.edges)]
 
-    def raw_score(self, df: DataFrame, output: str = "_score") -> DataFrame:
-        out = self._vectors(df).withColumn(output, F.lit(self.init))
-        for k, tree in enumerate(self.trees):
-            out = _add_tree(out, tree, self.leaf_values[k] if self.leaf_values else None, self.rate, output, f"_t{k}")
-        return out.drop("_features")
+    def scores(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        bins = self.binned(columns)
+        total = np.full(len(bins[0]), self.init)
+        for tree in self.trees:
+            total += tree.value[tree.advance(np.zeros(len(total), np.int32), bins)]
+        return np.exp(total) if self.loss == "poisson" else total
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds the prediction: the mean count (Poisson) or the quantile."""
-        scored = self.raw_score(df, "_score")
-        pred = F.exp("_score") if self.loss == "poisson" else F.col("_score")
-        return scored.withColumn(output, pred).drop("_score")
-
-    def summary(self) -> dict:
-        return {"loss": self.loss, "quantile": self.quantile, "init": self.init, "rate": self.rate,
-                "rounds": len(self.trees), "features": self.features, "categorical": self.categories}
-
-
-def _assemble(df: DataFrame, features: Sequence[str], categories: dict[str, int]) -> DataFrame:
-    cols = []
-    for c in features:
-        if c in categories:
-            meta = {"ml_attr": {"type": "nominal", "num_vals": int(categories[c]), "name": c}}
-            cols.append(F.col(c).cast("double").alias(f"_f_{c}", metadata=meta))
-        else:
-            cols.append(F.col(c).cast("double").alias(f"_f_{c}"))
-    with_cols = df.select("*", *cols)
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="_features", handleInvalid="keep")
-    return assembler.transform(with_cols).drop(*[f"_f_{c}" for c in features])
-
-
-def _add_tree(df: DataFrame, tree: DecisionTreeRegressionModel, leaves: dict[float, float] | None,
-              rate: float, score: str, tmp: str) -> DataFrame:
-    tree = tree.copy()
-    tree.setFeaturesCol("_features").setPredictionCol(tmp)
-    step = F.col(tmp)
-    if leaves:
-        # Leaves are keyed by the tree's leaf index, not by its prediction:
-        # two leaves can share a mean gradient and still need their own values.
-        tree.setLeafCol(f"{tmp}_leaf")
-        mapping = F.create_map(*[x for k, v in leaves.items() for x in (F.lit(float(k)), F.lit(float(v)))])
-        step = F.coalesce(F.try_element_at(mapping, F.col(f"{tmp}_leaf")), F.lit(0.0))
-    out = tree.transform(df)
-    return out.withColumn(score, F.col(score) + F.lit(rate) * step).drop(tmp, f"{tmp}_leaf")
+        @F.arrow_udf("double")
+        def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for columns in batches:
+                yield pa.array(self.scores([c.to_numpy(zero_copy_only=False) for c in columns]))
+
+        return df.withColumn(output, predict(*(F.col(c).cast("double") for c in self.features)))
 
 
 @dataclass
@@ -103,78 +115,119 @@ class BoostedTrees:
     quantile: float = 0.5
     rounds: int = 100
     rate: float = 0.1
-    max_depth: int = 5
+    max_leaves: int = 31
     min_rows_per_leaf: int = 20
     categories: dict[str, int] = field(default_factory=dict)
     max_bins: int = 64
-    seed: int = 42
-    checkpoint_every: int = 10
+    #: Rows that the trees are grown on at most.
+    max_rows: int = 2_000_000
 
     def fit(self, df: DataFrame) -> BoostedTreesModel:
-        features = list(self.features)
-        y = F.col(self.label).cast("double")
-        base = _assemble(df.select(*features, y.alias("_y")), features, self.categories)
-        if self.loss == "poisson":
-            mean = base.agg(F.avg("_y")).first()[0]
-            init = math.log(max(mean or 0.0, 1e-9))
-        else:
-            init = float(base.agg(F.percentile("_y", self.quantile)).first()[0])
-        model = BoostedTreesModel(self.loss, init, self.rate, features, dict(self.categories), quantile=self.quantile)
-        bins = max(self.max_bins, *(v + 1 for v in self.categories.values())) if self.categories else self.max_bins
-        work = stage(base.withColumn("_score", F.lit(init)))
-        kept = None
-        for k in range(self.rounds):
-            learner = DecisionTreeRegressor(
-                featuresCol="_features", labelCol="_target", predictionCol="_leaf", maxDepth=self.max_depth,
-                minInstancesPerNode=self.min_rows_per_leaf, maxBins=bins, seed=self.seed,
-            )
-            if self.loss == "poisson":
-                mu = F.exp("_score")
-                train = work.withColumn("_target", (F.col("_y") - mu) / mu).withColumn("_w", mu)
-                learner = learner.setWeightCol("_w")
-            else:
-                q = self.quantile
-                train = work.withColumn("_target", F.when(F.col("_y") < F.col("_score"), q - 1.0).otherwise(q))
-            # A tree fit scans its input several times (metadata, split
-            # candidates, binning); keeping the round's rows avoids
-            # recomputing them, and a lost block is recomputed from lineage.
-            # The next round starts from these kept rows, so a round applies
-            # one new tree instead of every tree since the last checkpoint;
-            # the previous round's rows are released once these are built.
-            train = train.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                tree = learner.fit(train)
-                leaves = self._quantile_leaves(tree, train) if self.loss == "quantile" else None
-            except BaseException:
-                train.unpersist()
-                raise
-            finally:
-                if kept is not None:
-                    kept.unpersist()
-            kept = train
-            model.trees.append(tree)
-            if leaves is not None:
-                model.leaf_values.append(leaves)
-            work = _add_tree(train.drop("_target", "_w"), tree, leaves, self.rate, "_score", "_t")
-            if (k + 1) % self.checkpoint_every == 0:
-                work = stage(work)
-                kept.unpersist()
-                kept = None
-        if kept is not None:
-            kept.unpersist()
+        names = list(self.features)
+        table = stage(df.select(*(F.col(c).cast("double").alias(c) for c in names), F.col(self.label).cast("double").alias("_y")))
+        numeric = [c for c in names if c not in self.categories]
+        cuts = [k / self.max_bins for k in range(1, self.max_bins)]
+        found = table.agg(F.count("*").alias("_n"), F.avg("_y").alias("_mean"), F.percentile_approx("_y", self.quantile, 100_000).alias("_q"),
+                          *(F.percentile_approx(c, cuts, 10_000).alias(c) for c in numeric)).first()
+        init = math.log(max(found["_mean"] or 0.0, 1e-9)) if self.loss == "poisson" else float(found["_q"] or 0.0)
+        edges = [np.unique(found[c] or []) if c in numeric else np.empty(0) for c in names]
+        model = BoostedTreesModel(self.loss, init, self.rate, names, dict(self.categories), edges, quantile=self.quantile)
+        if found["_n"] > self.max_rows:
+            table = table.where(F.pmod(F.xxhash64(*table.columns, F.monotonically_increasing_id()), F.lit(1_000_000)) < int(1e6 * self.max_rows / found["_n"]))
+
+        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = [b for b in batches if b.num_rows]
+            columns = [np.concatenate([b.column(n).to_numpy(zero_copy_only=False) for b in rows] or [np.empty(0)]) for n in range(len(names) + 1)]
+            yield pa.record_batch({"trees": pa.array([pickle.dumps(_Grower(self, model, columns[:-1], columns[-1]).trees())], pa.binary())})
+
+        result = table.repartition(1).mapInArrow(grow, "trees binary").collect()
+        model.trees = pickle.loads(result[0]["trees"])
         return model
 
-    def _quantile_leaves(self, tree: DecisionTreeRegressionModel, work: DataFrame) -> dict[float, float]:
-        """Each leaf's value: the q-quantile of its rows' residuals. The tree's
-        leaf index identifies the leaf; one grouped aggregate returns one row
-        per leaf."""
-        t = tree.copy()
-        t.setFeaturesCol("_features").setPredictionCol("_leaf_mean").setLeafCol("_leaf_id")
-        leaf_ids = F.col("_leaf_id")
-        marked = t.transform(work.withColumn("_resid", F.col("_y") - F.col("_score")))
-        per_leaf = marked.groupBy(leaf_ids).agg(F.percentile("_resid", self.quantile).alias("_v")).collect()
-        return {float(r["_leaf_id"]): float(r["_v"]) for r in per_leaf}
-
 
-def describe(model: BoostedTreesModel) -> str:
-    return json.dumps(model.summary())
+class _Grower:
+    """Grows the trees on binned rows. For the Poisson loss rows with the same bins count
+    as one row with their number and total, which gives the same trees."""
+
+    def __init__(self, settings: BoostedTrees, model: BoostedTreesModel, columns: list[np.ndarray], y: np.ndarray):
+        self.settings, self.model, self.counts = settings, model, model.bin_counts()
+        self.bins, self.y, self.rows = model.binned(columns), y, np.ones(len(y))
+        if settings.loss == "poisson" and len(y):
+            order = np.lexsort(self.bins)
+            new = np.any([np.diff(b[order], prepend=-1) != 0 for b in self.bins], axis=0)
+            heads = np.flatnonzero(new)
+            self.bins = [b[order][heads] for b in self.bins]
+            self.y, self.rows = np.add.reduceat(y[order], heads), np.add.reduceat(self.rows, heads)
+        self.starts = np.concatenate([[0], np.cumsum(self.counts)])
+        self.ordered = [f not in model.categories for f in model.features]
+
+    def trees(self) -> list[Tree]:
+        score, grown = np.full(len(self.y), self.model.init), []
+        for _ in range(self.settings.rounds):
+            if self.settings.loss == "poisson":
+                weight = self.rows * np.exp(score)
+                slope = self.y - weight
+            else:
+                weight, slope = self.rows, np.where(self.y < score, self.settings.quantile - 1, self.settings.quantile)
+            tree, nodes = self.tree(slope, weight)
+            size = len(tree.feature)
+            if self.settings.loss == "poisson":
+                values = np.bincount(nodes, slope, size) / np.maximum(np.bincount(nodes, weight, size), 1e-12)
+            else:
+                values = np.zeros(size)
+                for leaf in np.unique(nodes):
+                    values[leaf] = np.quantile((self.y - score)[nodes == leaf], self.settings.quantile)
+            tree.value = self.settings.rate * values
+            score += tree.value[nodes]
+            grown.append(tree)
+        return grown
+
+    def tree(self, slope: np.ndarray, weight: np.ndarray) -> tuple[Tree, np.ndarray]:
+        tree, nodes, leaves = Tree(), np.zeros(len(slope), np.int32), 1
+        fresh = {0: (np.arange(len(slope)), self.histogram(slice(None), slope, weight))}
+        while fresh and leaves < self.settings.max_leaves:
+            splits = sorted((s for node, (_, sums) in fresh.items() if (s := self.best_split(node, sums))), key=lambda s: -s[0])
+            grown = {}
+            for _, node, feature, left_bins in splits[: self.settings.max_leaves - leaves]:
+                rows, sums = fresh[node]
+                tree.split(node, feature, left_bins)
+                goes_left = left_bins[self.bins[feature][rows]]
+                sides = rows[goes_left], rows[~goes_left]
+                small = int(len(sides[1]) < len(sides[0]))
+                # The larger side's histogram is what the smaller one leaves of their parent's.
+                own = self.histogram(sides[small], slope, weight)
+                for side in (0, 1):
+                    nodes[sides[side]] = tree.left[node] + side
+                    grown[tree.left[node] + side] = (sides[side], own if side == small else sums - own)
+                leaves += 1
+            fresh = grown
+        return tree, nodes
+
+    def histogram(self, rows: np.ndarray | slice, slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Sums of slope, weight and number of the rows in each bin of each feature."""
+        sums, values = np.empty((3, self.starts[-1])), (slope[rows], weight[rows], self.rows[rows])
+        for n, count in enumerate(self.counts):
+            bins = self.bins[n][rows]
+            for k in range(3):
+                sums[k, self.starts[n] : self.starts[n + 1]] = np.bincount(bins, values[k], count)
+        return sums
+
+    def best_split(self, node: int, sums: np.ndarray) -> tuple[float, int, int, np.ndarray] | None:
+        """The gain, feature and left bins of the best split of a node, or None."""
+        best = None
+        for n, ordered in enumerate(self.ordered):
+            own = sums[:, self.starts[n] : self.starts[n + 1]]
+            slope, weight, rows = own
+            order = np.arange(len(rows)) if ordered else np.argsort(slope / np.maximum(weight, 1e-12), kind="stable")
+            left = np.cumsum(own[:, order], axis=1)
+            right = left[:, -1:] - left
+            enough = (left[2] >= self.settings.min_rows_per_leaf) & (right[2] >= self.settings.min_rows_per_leaf)
+            if not enough.any():
+                continue
+            gain = left[0] ** 2 / np.maximum(left[1], 1e-12) + right[0] ** 2 / np.maximum(right[1], 1e-12) - slope.sum() ** 2 / max(weight.sum(), 1e-12)
+            at = int(np.argmax(np.where(enough, gain, -np.inf)))
+            if gain[at] > 1e-9 and (best is None or gain[at] > best[0]):
+                left_bins = np.zeros(len(rows), bool)
+                left_bins[order[: at + 1]] = True
+                best = (float(gain[at]), node, n, left_bins)
+        return best

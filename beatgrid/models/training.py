@@ -30,7 +30,7 @@ SLOT_MODEL_FEATURES = ("zone_code", "dow", "band", "trend", "month_sin", "month_
 class ModelSettings:
     rounds: int
     rate: float
-    max_depth: int
+    max_leaves: int
     min_rows_per_leaf: int
 
 
@@ -40,8 +40,8 @@ PUBLISHED_DAILY = ModelSettings(**config.DAILY_MODEL)
 
 def _trees(settings: ModelSettings, features, categories, loss="poisson", quantile=0.5) -> BoostedTrees:
     return BoostedTrees(features=list(features), loss=loss, quantile=quantile, rounds=settings.rounds,
-                        rate=settings.rate, max_depth=settings.max_depth,
-                        min_rows_per_leaf=settings.min_rows_per_leaf, categories=categories, seed=config.SEED)
+                        rate=settings.rate, max_leaves=settings.max_leaves,
+                        min_rows_per_leaf=settings.min_rows_per_leaf, categories=categories)
 
 
 # Slot model

@@ -320,14 +320,10 @@ def baseline_plan_export(spark, folder, level: str = "zone"):
     return planning.plan_export_rows(risk, enriched, level).drop("_dow", "_band")
 
 
-# Models. Registered results share one fit per folder and settings within a
-# session. They use fewer, larger boosting steps than the published settings
-# (see beatgrid.models.training.PUBLISHED_SLOT / PUBLISHED_DAILY) so a fit
-# takes minutes rather than most of an hour on one machine.
+# Models. Results share one fit per folder and settings within a session.
 
-
-SLOT_SETTINGS = training.ModelSettings(rounds=15, rate=0.35, max_depth=6, min_rows_per_leaf=50)
-DAILY_SETTINGS = training.ModelSettings(rounds=20, rate=0.25, max_depth=5, min_rows_per_leaf=20)
+SLOT_SETTINGS = training.PUBLISHED_SLOT
+DAILY_SETTINGS = training.PUBLISHED_DAILY
 _FITTED: dict = {}
 
 

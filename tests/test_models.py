@@ -29,7 +29,7 @@ def _poisson_deviance(df, pred):
 
 
 def test_poisson_trees_beat_the_mean(planted):
-    model = BoostedTrees(features=["c", "x"], rounds=8, rate=0.5, max_depth=3, min_rows_per_leaf=20,
+    model = BoostedTrees(features=["c", "x"], rounds=8, rate=0.5, max_leaves=8, min_rows_per_leaf=20,
                          categories={"c": 5}).fit(planted)
     scored = model.transform(planted)
     mean = planted.agg(F.avg("n")).first()[0]
@@ -39,14 +39,21 @@ def test_poisson_trees_beat_the_mean(planted):
 
 
 def test_quantile_trees_cover_their_level(planted):
-    model = BoostedTrees(features=["c", "x"], loss="quantile", quantile=0.9, rounds=8, rate=0.5, max_depth=3,
+    model = BoostedTrees(features=["c", "x"], loss="quantile", quantile=0.9, rounds=8, rate=0.5, max_leaves=8,
                          min_rows_per_leaf=20, categories={"c": 5}).fit(planted)
     share = model.transform(planted).agg(F.avg((F.col("n") <= F.col("prediction")).cast("double"))).first()[0]
     assert 0.82 <= share <= 0.97
 
 
-def test_quantile_trees_keep_one_value_per_leaf(planted):
-    model = BoostedTrees(features=["c", "x"], loss="quantile", quantile=0.9, rounds=4, rate=0.5, max_depth=3,
+def test_quantile_leaves_hold_the_quantile_of_their_rows(planted):
+    model = BoostedTrees(features=["c", "x"], loss="quantile", quantile=0.9, rounds=1, rate=1.0, max_leaves=8,
                          min_rows_per_leaf=20, categories={"c": 5}).fit(planted)
-    for tree, leaves in zip(model.trees, model.leaf_values):
-        assert len(leaves) == (tree.numNodes + 1) // 2
+    rows = model.transform(planted).toPandas()
+    assert rows.prediction.nunique() > 2 and len(model.trees[0].leaves()) == 8
+    for value, n in rows.groupby("prediction")["n"]:
+        assert (n <= value + 1e-3).mean() >= 0.9 and (n < value - 1e-3).mean() < 0.9
+
+
+def test_a_large_table_is_sampled(planted):
+    model = BoostedTrees(features=["c", "x"], rounds=5, rate=0.3, max_leaves=8, categories={"c": 5}, max_rows=1000).fit(planted)
+    assert _poisson_deviance(model.transform(planted), "prediction") < _poisson_deviance(planted.withColumn("m", F.lit(2.0)), "m")
