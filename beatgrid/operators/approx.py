@@ -15,9 +15,9 @@ def approx_slot_quantiles(grid: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_reports(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (zone, month): estimated distinct report ids (HyperLogLog++ with
-    relative standard deviation ``rsd``); repeated lines count once."""
+def approx_distinct_reports(incidents: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per (zone, month): estimated distinct report ids, from a HyperLogLog sketch
+    that is exact for small groups; repeated lines count once."""
     return incidents.groupBy("zone", F.trunc("date", "month").alias("month")).agg(
-        F.approx_count_distinct("report_id", rsd).cast("long").alias("reports")
+        F.hll_sketch_estimate(F.hll_sketch_agg("report_id", F.lit(log_buckets))).cast("long").alias("reports")
     )

@@ -25,6 +25,10 @@ CLEAN_COLUMNS = (
 )
 
 
+#: A decimal number with an optional exponent.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def null_token(col: Column | str, tokens: Iterable[str] = config.NULL_TOKENS) -> Column:
     """The value, or NULL when it equals one of the tokens exactly."""
     c = F.col(col) if isinstance(col, str) else col
@@ -39,8 +43,9 @@ def nullify_tokens(df: DataFrame, columns: Iterable[str] = RAW_REPORT_FIELDS,
 
 
 def _finite_double(c: Column) -> Column:
-    """Text parsed as a double; unparseable text and NaN become NULL."""
-    d = c.try_cast("double")
+    """Decimal text parsed as a double; other text and NaN become NULL. The
+    cast alone would also take type suffixes, as in ``5d``."""
+    d = F.when(c.rlike(_DECIMAL), c.try_cast("double"))
     return F.when(~F.isnan(d), d)
 
 
@@ -269,12 +274,15 @@ def reissued_reports(raw: DataFrame) -> DataFrame:
     category changed between versions. Exact repeats are one version."""
     qty = F.coalesce(F.col("qty"), F.lit("\u0000"))
     cat = F.coalesce(F.col("category"), F.lit("\u0000"))
-    per_report = raw.groupBy("report_id").agg(
-        F.count_distinct("ingested_at").alias("versions"),
+    # One row per version first, so that plain counts and extremes are enough.
+    versions = raw.groupBy("report_id", "ingested_at").agg(
+        F.min(qty).alias("_q0"), F.max(qty).alias("_q1"), F.min(cat).alias("_c0"), F.max(cat).alias("_c1"))
+    per_report = versions.groupBy("report_id").agg(
+        F.count("*").alias("versions"),
         F.min("ingested_at").alias("first_loaded"),
         F.max("ingested_at").alias("last_loaded"),
-        (F.count_distinct(qty) > 1).alias("qty_changed"),
-        (F.count_distinct(cat) > 1).alias("category_changed"),
+        (F.min("_q0") < F.max("_q1")).alias("qty_changed"),
+        (F.min("_c0") < F.max("_c1")).alias("category_changed"),
     )
     return per_report.where(F.col("versions") > 1)
 

@@ -232,36 +232,38 @@ def list_zones(risk: DataFrame) -> DataFrame:
     districts by number with the NULL district last."""
     keys = risk.select("level", "key").distinct()
     w = Window.partitionBy("level").orderBy(
-        F.col("key").isNull().asc(), F.col("key").try_cast("long").asc_nulls_last(), F.col("key").asc()
+        F.col("key").isNull().asc(), F.when(F.col("level") == "district", F.col("key").try_cast("long")).asc_nulls_last(), F.col("key").asc()
     )
     return keys.select("level", "key", F.row_number().over(w).cast("int").alias("position"))
 
 
-def plan_export_rows(risk: DataFrame, enriched: DataFrame, level: str,
-                     by_category: DataFrame | None = None, category: str | None = None) -> DataFrame:
-    """Text rows of the planning export of one level: label, day, band,
-    expected (2 decimals), per_km2 (3 decimals, empty without a positive area)
-    and the integer risk. With a category the expected values are that
-    category's and risk is left empty."""
-    rows = risk.where(F.col("level") == level).select("level", "key", "dow", "band", "expected", "risk")
-    if category is not None and by_category is not None:
-        cat = by_category.where(F.col("category") == category).select(F.col("zone").alias("key"), "dow", "band",
-                                                                       F.col("expected").alias("_cat_expected"))
-        rows = rows.join(cat, ["key", "dow", "band"], "left").withColumn(
-            "expected", F.coalesce("_cat_expected", F.lit(0.0))
-        ).withColumn("risk", F.lit(None).cast("double"))
-    areas = enriched.select("level", "key", "area_km2")
-    joined = rows.join(areas, ["level", "key"], "left")
-    exp2 = round_half_up(F.col("expected"), 2)
-    per_km2 = F.when(F.col("area_km2") != 0, round_half_up(F.col("expected") / F.col("area_km2"), 3))
-    return joined.select(
-        labels.key_label(F.col("level"), F.col("key")).alias("label"),
-        labels.day_label("dow").alias("day"),
-        labels.band_label("band").alias("band"),
-        F.format_string("%.2f", exp2).alias("expected"),
-        F.when(per_km2.isNotNull(), F.format_string("%.3f", per_km2)).otherwise(F.lit("")).alias("per_km2"),
-        F.coalesce(round_half_up_int("risk").cast("string"), F.lit("")).alias("risk"),
-        F.col("dow").alias("_dow"), F.col("band").alias("_band"),
+def plan_export_rows(risk: DataFrame, enriched: DataFrame, level: str, shares: DataFrame | None = None,
+                     category: str | None = None) -> DataFrame:
+    """Text rows of the planning export of one level: label, day, band, expected
+    (2 decimals), per_km2 (3 decimals, empty without an area) and the integer risk.
+
+    With ``shares`` (category_shares) the expected count is split by the area's own
+    category mix, 0 without a share, into one row per category (or for ``category``
+    alone), and there is no risk. Figures are worked out on exact decimals, half up.
+    """
+    rows = slot_labels(risk.where(F.col("level") == level)).withColumn("_e", round_half_up(F.col("expected"), 2).cast("decimal(18,2)"))
+    areas = enriched.where(F.col("level") == level).select(F.col("key").alias("_area_key"), F.col("area_km2").cast("decimal(18,6)").alias("_area"))
+    rows = rows.join(areas, F.col("key").eqNullSafe(F.col("_area_key")), "left")
+    names, last = [], [F.coalesce(round_half_up_int("risk").cast("string"), F.lit("")).alias("risk")]
+    if shares is not None:
+        vocabulary = shares.where(F.col("level") == "zone").agg(F.array_sort(F.collect_set("category"))).scalar()
+        own = shares.where(F.col("level") == level).select(
+            F.col("key").cast("string").alias("_share_key"), F.col("category").alias("_category"), F.col("share").cast("decimal(9,4)").alias("_share"))
+        rows = rows.withColumn("category", F.explode(vocabulary))
+        if category is not None:
+            rows = rows.where(F.col("category") == category)
+        rows = rows.join(own, (F.col("key") == F.col("_share_key")) & (F.col("category") == F.col("_category")), "left").withColumn(
+            "_e", F.col("_e") * F.coalesce("_share", F.lit(0).cast("decimal(9,4)")))
+        names, last = ["category"], []
+    per_km2 = F.when(F.col("_area") != 0, F.round(F.col("_e") / F.col("_area"), 3).cast("decimal(18,3)").cast("string"))
+    return rows.select(
+        *names, "label", "day", F.col("band_label").alias("band"), F.round("_e", 2).cast("decimal(18,2)").cast("string").alias("expected"),
+        F.coalesce(per_km2, F.lit("")).alias("per_km2"), *last, F.col("dow").alias("_dow"), F.col("band").alias("_band"),
     )
 
 
@@ -297,7 +299,7 @@ FROM risk
 """
 
 LIST_ZONES_SQL = _PLAN_SQL + """
-SELECT level, key, CAST(row_number() OVER (PARTITION BY level ORDER BY key IS NULL, TRY_CAST(key AS BIGINT), key) AS INTEGER) AS position
+SELECT level, key, CAST(row_number() OVER (PARTITION BY level ORDER BY key IS NULL, CASE WHEN level = 'district' THEN TRY_CAST(key AS BIGINT) END, key) AS INTEGER) AS position
 FROM (SELECT DISTINCT level, key FROM risk) k
 """
 

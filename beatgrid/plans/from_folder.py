@@ -7,6 +7,8 @@ DataFrame of one result; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from beatgrid.operators import (
     aggregates, alerts, approx, boundaries, calls, cleaning, evaluation, features, forecasts, grids, planning, profiles,
 )
 from beatgrid.operators.calls import call_local_slots as _call_local_slots
-from beatgrid.session import stage
-from beatgrid.sources.tables import Inputs
+from beatgrid.session import ensure_checkpoint_dir, stage
+from beatgrid.sources import schemas, sinks
+from beatgrid.sources.tables import Inputs, table_path
 
 
 # Staged intermediate tables (weekly slots, grid, forecasts, risk) are shared
@@ -25,8 +28,21 @@ from beatgrid.sources.tables import Inputs
 _STAGED: dict = {}
 
 
+def _version(spark: SparkSession, folder: str) -> tuple:
+    """The session, the folder, and length and time of change of its input tables:
+    what is kept for one version of the inputs isn't used for another."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in schemas.TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in files.listStatus(path) if files.exists(path) else ():
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return spark.sparkContext.applicationId, folder, tuple(sorted(found))
+
+
 def _shared(kind: str, spark: SparkSession, folder: str, build) -> DataFrame:
-    key = (kind, spark.sparkContext.applicationId, folder)
+    key = (kind, *_version(spark, folder))
     if key not in _STAGED:
         _STAGED[key] = build()
     return _STAGED[key]
@@ -46,7 +62,9 @@ def _grid(spark, folder):
 
 
 def _recent(spark, folder):
-    return profiles.trailing_window(_incidents(spark, folder))
+    """The last twelve months' clean lines, parsed once for all profiles."""
+    return _shared("recent", spark, folder, lambda: stage(profiles.trailing_window(_incidents(spark, folder)).select(
+        "date", "zone", "district", "category", "band", "flag_a", "flag_b", "qty")))
 
 
 def _dense_daily(spark, folder):
@@ -125,7 +143,7 @@ def call_weekly_slots(spark, folder):
 
 def call_report_ratio(spark, folder):
     i = Inputs(spark, folder)
-    return calls.call_report_ratio(calls.call_weekly_slots(i.call_log, i.zone_aliases), _slots(spark, folder))
+    return calls.call_report_ratio(calls.call_weekly_slots(cleaning.nullify_tokens(i.call_log, ["zone"]), i.zone_aliases), _slots(spark, folder))
 
 
 def reissued_reports(spark, folder):
@@ -313,11 +331,38 @@ def list_zones(spark, folder):
     return planning.list_zones(_risk(spark, folder))
 
 
-def baseline_plan_export(spark, folder, level: str = "zone"):
-    """Export rows of one level over the slot-mean forecast."""
-    risk = _risk(spark, folder)
-    enriched = enrich_zones(spark, folder)
-    return planning.plan_export_rows(risk, enriched, level).drop("_dow", "_band")
+def slot_labels(spark, folder):
+    return planning.slot_labels(_risk(spark, folder).select("level", "key", "dow", "band")).select(
+        "level", "key", "dow", "band", "label", "day", "band_label")
+
+
+def _written_export(spark, name: str, rows: dict[str, DataFrame]) -> None:
+    """Writes each part of an export as one text file in a new folder."""
+    out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    for part, frame in rows.items():
+        sinks.write_plan_text(frame, f"{out}/{part}", include_risk="risk" in frame.columns)
+
+
+def baseline_plan_export(spark, folder):
+    """The planning export of both levels over the slot-mean forecast, written
+    as one text file per level and returned as rows."""
+    risk, enriched = _risk(spark, folder), stage(enrich_zones(spark, folder))
+    rows = {level: planning.plan_export_rows(risk, enriched, level) for level in ("zone", "district")}
+    _written_export(spark, "plan", rows)
+    return rows["zone"].unionByName(rows["district"]).drop("_dow", "_band")
+
+
+def category_plan_export(spark, folder):
+    """The planning export by offence category, from each area's own category
+    mix, written as one text file per level and category and returned as rows."""
+    risk, enriched = _risk(spark, folder), enrich_zones(spark, folder)
+    shares = profiles.category_shares(_recent(spark, folder))
+    rows = {level: stage(planning.plan_export_rows(risk, enriched, level, shares)) for level in ("zone", "district")}
+    categories = [r[0] for r in rows["zone"].select("category").distinct().orderBy("category").collect()]
+    _written_export(spark, "category-plan", {
+        f"{level}/{number}": frame.where(F.col("category") == category) for level, frame in rows.items() for number, category in enumerate(categories)})
+    return rows["zone"].withColumn("level", F.lit("zone")).unionByName(rows["district"].withColumn("level", F.lit("district"))).select(
+        "level", "category", "label", "day", "band", "expected", "per_km2")
 
 
 # Models. Results share one fit per folder and settings within a session.
@@ -328,28 +373,28 @@ _FITTED: dict = {}
 
 
 def _slot_split(spark, folder):
-    key = ("slot_split", spark.sparkContext.applicationId, folder)
+    key = ("slot_split", *_version(spark, folder))
     if key not in _FITTED:
         _FITTED[key] = stage(training.slot_split(features.slot_feature_table(_grid(spark, folder))))
     return _FITTED[key]
 
 
 def _slot_model(spark, folder, settings=SLOT_SETTINGS):
-    key = ("slot_model", spark.sparkContext.applicationId, folder, settings)
+    key = ("slot_model", *_version(spark, folder), settings)
     if key not in _FITTED:
         _FITTED[key] = training.fit_slot_model(_slot_split(spark, folder), settings)
     return _FITTED[key]
 
 
 def _daily_split(spark, folder):
-    key = ("daily_split", spark.sparkContext.applicationId, folder)
+    key = ("daily_split", *_version(spark, folder))
     if key not in _FITTED:
         _FITTED[key] = stage(training.daily_split(_daily_features(spark, folder)))
     return _FITTED[key]
 
 
 def _daily_models(spark, folder, settings=DAILY_SETTINGS):
-    key = ("daily_models", spark.sparkContext.applicationId, folder, settings)
+    key = ("daily_models", *_version(spark, folder), settings)
     if key not in _FITTED:
         _FITTED[key] = training.fit_daily_models(_daily_split(spark, folder), settings)
     return _FITTED[key]
@@ -396,7 +441,7 @@ def interval_coverage(spark, folder):
 
 
 def daily_forecast_14d(spark, folder):
-    key = ("daily_forecast", spark.sparkContext.applicationId, folder, DAILY_SETTINGS)
+    key = ("daily_forecast", *_version(spark, folder), DAILY_SETTINGS)
     if key not in _FITTED:
         split = _daily_split(spark, folder)
         models = _daily_models(spark, folder)
@@ -413,10 +458,7 @@ def refresh_reports(spark, folder):
     """Merges the reports table into a fresh state folder one ingestion year
     at a time (as yearly loads would arrive) and returns the final current
     clean table with the ingested_at of each report's version."""
-    import uuid
-
     from beatgrid.operators import refresh as rf
-    from beatgrid.session import ensure_checkpoint_dir
 
     inputs = Inputs(spark, folder)
     state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
@@ -432,20 +474,23 @@ def refresh_reports(spark, folder):
 # Published results of the training job
 
 def _model_forecast(spark, folder):
-    key = ("model_forecast", spark.sparkContext.applicationId, folder)
+    key = ("model_forecast", *_version(spark, folder))
     if key not in _FITTED:
         _FITTED[key] = stage(forecast_next_week(spark, folder))
     return _FITTED[key]
 
 
 def evaluation_report(spark, folder):
-    """One scoreboard, one row per (section, metric): split sizes, errors and
-    gains of both models, interval coverage, alert counts and data quality."""
+    """One scoreboard, one row per (section, metric): split sizes, test start dates
+    (in ``day``), errors and gains of both models, interval coverage, alert counts and
+    data quality."""
     def melt(df, section):
-        cols = [c for c, t in df.dtypes if t in ("bigint", "int", "double")]
+        kinds = {c: t for c, t in df.dtypes if t in ("bigint", "int", "double", "date")}
         return df.select(F.explode(F.array(*[
-            F.struct(F.lit(section).alias("section"), F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
-            for c in cols])).alias("m")).select("m.*")
+            F.struct(F.lit(section).alias("section"), F.lit(c).alias("metric"),
+                     (F.lit(None) if t == "date" else F.col(c)).cast("double").alias("value"),
+                     (F.col(c) if t == "date" else F.lit(None)).cast("date").alias("day"))
+            for c, t in kinds.items()])).alias("m")).select("m.*")
 
     slots = _slots(spark, folder)
     zw = aggregates.zone_weekly_totals(slots)
@@ -477,11 +522,6 @@ def _plan_tables(spark, folder):
 def export_plan_csv(spark, folder):
     """Writes the planning export of both levels over the model forecast (one
     text file per level) and returns its lines with their level."""
-    import uuid
-
-    from beatgrid.session import ensure_checkpoint_dir
-    from beatgrid.sources import sinks
-
     _, risk, enriched, _ = _plan_tables(spark, folder)
     out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/plan-export-{uuid.uuid4().hex[:12]}"
     frames = []
@@ -503,7 +543,12 @@ def publish_prediction_bundle(spark, folder):
     mats = planning.weekly_matrices(risk)
     members = planning.district_rollup(fc, modal).groupBy(F.col("district").cast("string").alias("key")).agg(
         F.first("members").alias("members")).withColumn("level", F.lit("district"))
-    areas = enriched.join(mats, ["level", "key"], "left").join(members, ["level", "key"], "left")
+
+    def same_area(other: DataFrame):
+        return (enriched["level"] == other["level"]) & enriched["key"].eqNullSafe(other["key"])
+
+    areas = enriched.join(mats, same_area(mats), "left").drop(mats["level"], mats["key"]).join(
+        members, same_area(members), "left").drop(members["level"], members["key"])
     keyed = areas.select(
         F.when(F.col("level") == "zone", "zones").otherwise("districts").alias("section"), "key",
         F.to_json(F.struct(*[c for c in areas.columns if c not in ("level", "key")])).alias("payload"),
@@ -537,11 +582,6 @@ def train_forecasts(spark, folder):
     """Runs the whole training job into a fresh output folder: features,
     models, evaluations, forecasts, alerts, planning tables and the bundle.
     Returns one row per table written with its row count."""
-    import uuid
-
-    from beatgrid.session import ensure_checkpoint_dir
-    from beatgrid.sources import sinks
-
     out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/training-{uuid.uuid4().hex[:12]}"
     fc, risk, enriched, _ = _plan_tables(spark, folder)
     tables = {

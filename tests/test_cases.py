@@ -243,3 +243,40 @@ def test_call_report_ratio(spark):
     got = {(r.zone, r.dow, r.band): (r.calls, r.incidents, r.gap, r.calls_per_incident)
            for r in call_report_ratio(calls, reports).collect()}
     assert got == {("A", 0, 1): (5, 4, 1, 1.25), ("B", 2, 3): (0, 1, -1, 0.0), ("C", 4, 5): (1, 0, 1, None)}
+
+
+def test_results_follow_replaced_inputs(spark, tmp_path):
+    """A table replaced in a folder changes the results of the same session."""
+    import shutil
+
+    from beatgrid.plans import from_folder
+    from conftest import data_dir
+
+    totals = []
+    for scale in ("sf0.001", "sf0.01"):
+        for name in ("reports", "zone_aliases"):
+            shutil.copyfile(f"{data_dir(scale)}/{name}.parquet", tmp_path / f"{name}.parquet")
+        totals.append(from_folder.weekly_slots(spark, str(tmp_path)).agg({"n": "sum"}).first()[0])
+        spark.catalog.refreshByPath(str(tmp_path))
+    assert totals[1] > 5 * totals[0]
+
+
+def test_numbers_with_type_suffixes_are_no_numbers(spark):
+    from beatgrid.operators import cleaning
+
+    # Made-up hour texts.
+    df = spark.createDataFrame([("5d",), ("5f",), (" 5 ",), ("3.7",), ("1e1",), ("Infinity",), ("",)], "hour string")
+    assert [r[0] for r in df.select(cleaning.parse_hour(df.hour)).collect()] == [None, None, 5.0, 3.7, 10.0, None, None]
+
+
+def test_export_by_category_uses_the_areas_own_mix(spark):
+    from beatgrid.operators import planning
+
+    # Made-up figures: a zone, its district and the district of zones without one.
+    risk = spark.createDataFrame([("zone", "ALTO", 0, 0, 2.005, 40.0), ("district", "1", 0, 0, 4.0, 50.0), ("district", None, 0, 0, 1.0, 0.0)],
+                                 "level string, key string, dow int, band int, expected double, risk double")
+    areas = spark.createDataFrame([("zone", "ALTO", 2.0), ("district", "1", 8.0), ("district", None, None)], "level string, key string, area_km2 double")
+    shares = spark.createDataFrame([("zone", "ALTO", "ROBO", 0.5), ("district", "1", "ROBO", 0.25)], "level string, key string, category string, share double")
+    rows = {level: planning.plan_export_rows(risk, areas, level, shares, "ROBO").drop("_dow", "_band").collect() for level in ("zone", "district")}
+    assert [tuple(r) for r in rows["zone"]] == [("ROBO", "ALTO", "Lunes", "00-04", "1.01", "0.503")]
+    assert sorted(tuple(r) for r in rows["district"]) == [("ROBO", "Comuna 1", "Lunes", "00-04", "1.00", "0.125"), ("ROBO", "Comuna None", "Lunes", "00-04", "0.00", "")]
