@@ -535,8 +535,8 @@ def export_plan_csv(spark, folder):
 def publish_prediction_bundle(spark, folder):
     """The result document as keyed records, one per section entry: run
     metadata, zones and districts with profile, area and weekly matrices,
-    alerts, history and the 14-day forecast. Each payload is JSON; a sink
-    nests them into one document."""
+    alerts, history and the 14-day forecast. Each payload is JSON; the same
+    records are also written as one nested document."""
     from beatgrid import config
 
     fc, risk, enriched, modal = _plan_tables(spark, folder)
@@ -544,11 +544,10 @@ def publish_prediction_bundle(spark, folder):
     members = planning.district_rollup(fc, modal).groupBy(F.col("district").cast("string").alias("key")).agg(
         F.first("members").alias("members")).withColumn("level", F.lit("district"))
 
-    def same_area(other: DataFrame):
-        return (enriched["level"] == other["level"]) & enriched["key"].eqNullSafe(other["key"])
-
-    areas = enriched.join(mats, same_area(mats), "left").drop(mats["level"], mats["key"]).join(
-        members, same_area(members), "left").drop(members["level"], members["key"])
+    areas = enriched
+    for other in (mats, members):  # the NULL district is an area like any other
+        named = other.withColumnsRenamed({"level": "_level", "key": "_key"})
+        areas = areas.join(named, (F.col("level") == F.col("_level")) & F.col("key").eqNullSafe(F.col("_key")), "left").drop("_level", "_key")
     keyed = areas.select(
         F.when(F.col("level") == "zone", "zones").otherwise("districts").alias("section"), "key",
         F.to_json(F.struct(*[c for c in areas.columns if c not in ("level", "key")])).alias("payload"),
@@ -575,7 +574,9 @@ def publish_prediction_bundle(spark, folder):
         F.lit("history").alias("section"), F.col("date").cast("string").alias("key"), F.to_json(F.struct("date", "observed")).alias("payload"))
     fut = timeline.where(F.col("observed").isNull()).select(
         F.lit("forecast").alias("section"), F.col("date").cast("string").alias("key"), F.to_json(F.struct("date", "pred", "lo", "hi")).alias("payload"))
-    return meta.unionByName(keyed).unionByName(alert_rows).unionByName(windows).unionByName(hist).unionByName(fut)
+    records = stage(meta.unionByName(keyed).unionByName(alert_rows).unionByName(windows).unionByName(hist).unionByName(fut))
+    sinks.write_document(records, f"{ensure_checkpoint_dir(spark).rstrip('/')}/bundle-{uuid.uuid4().hex[:12]}")
+    return records
 
 
 def train_forecasts(spark, folder):

@@ -59,3 +59,16 @@ def test_plan_text_layout(spark):
     assert lines[0] == "zona;dia;franja;esperado_semanal;esperado_por_km2;indice_riesgo"
     assert lines[1] == "A;Lunes;00-04;1.25;0.625;50"
     assert lines[2] == "A;Domingo;20-24;0.00;0.000;0"
+
+
+def test_one_nested_document(spark, tmp_path):
+    import json
+
+    # Made-up entries; one district has no number.
+    records = spark.createDataFrame([("meta", None, '{"bands":["00-04"]}'), ("districts", "1", '{"total":2}'), ("districts", None, '{"total":1}'), ("zones", 'A "B"}', "{}")],
+                                    "section string, key string, payload string")
+    sinks.write_document(records, str(tmp_path / "document"))
+    document = json.loads("".join(r.value for r in spark.read.text(str(tmp_path / "document")).collect()))
+    assert document["meta"] == [{"key": None, "value": {"bands": ["00-04"]}}]
+    assert {(e["key"], e["value"]["total"]) for e in document["districts"]} == {("1", 2), (None, 1)}
+    assert document["zones"][0]["key"] == 'A "B"}'
