@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from beatgrid.llm import exact_dedup, near_dedup, repeated_text
-from made_texts import SCHEMA, made_rows
+from made_texts import SCHEMA, made_rows, sentence
 
 
 @pytest.fixture(scope="module")
@@ -82,8 +83,7 @@ def test_sketches_estimate_the_similarity():
     assert abs(estimate - 4000 / 6000) < 0.12
 
 
-def test_repeated_text(spark):
-    rows = sorted({r for r in made_rows() if r[0] is not None and r[0] != 7}, key=lambda r: r[0])
+def without_repeats(rows: list[tuple]) -> dict:
     seen, expected = set(), {}
     for doc, text, *_ in rows:
         data = (text or "").encode()
@@ -93,11 +93,27 @@ def test_repeated_text(spark):
                 gone[start : start + 100] = True
             seen.add(data[start : start + 100])
         expected[doc] = (len(data), bytes(np.frombuffer(data, np.uint8)[~gone]))
+    return expected
+
+
+def test_repeated_text(spark):
+    rows = sorted({r for r in made_rows() if r[0] is not None and r[0] != 7}, key=lambda r: r[0])
     found = repeated_text.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
-    assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == expected
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == without_repeats(rows)
     assert any(r.removed for r in found)
 
 
+def test_lines_too_frequent_for_one_block(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BLOCK_BYTES", 3000)
+    rng = random.Random(5)
+    lines = [sentence(rng, n) for n in (4, 9, 14, 40)]
+    edges = [sentence(rng, 3) for _ in range(6)]
+    rows = [(n, " ".join([sentence(rng, rng.randint(1, 20)), rng.choice(edges), rng.choice(lines), rng.choice(edges), sentence(rng, 20)]), "", 1, "")
+            for n in range(300)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in found} == without_repeats(rows)
+
+
 def test_odd_rows_and_empty_tables(spark, docs):
     assert repeated_text.remove_repeats(docs).count() == len(made_rows())
     empty = docs.limit(0)
