@@ -48,3 +48,26 @@ def shoelace_area_km2(geometry: Column | str, latitude: float = config.AREA_LATI
     return F.aggregate(
         polygons(geometry), F.lit(0.0), lambda total, poly: total + _ring_area(poly[0], kx, ky)
     )
+
+
+def ring_edges(polygon: Column) -> Column:
+    """The edges of each ring of a polygon that aren't horizontal, ready for ``contains``."""
+    def edge(a: Column, b: Column) -> Column:
+        slope = F.try_divide(b[0] - a[0], b[1] - a[1])
+        return F.struct(a[0].alias("x"), a[1].alias("y"), b[1].alias("to_y"), slope.alias("slope"))
+
+    def edges(ring: Column) -> Column:
+        after = F.slice(ring, 2, F.size(ring))
+        return F.filter(F.zip_with(F.slice(ring, 1, F.size(after)), after, edge), lambda e: e["slope"].isNotNull())
+
+    return F.transform(polygon, edges)
+
+
+def contains(rings: Column, x: Column, y: Column) -> Column:
+    """Whether a point lies inside the outer ring and outside the holes of a
+    polygon given by its ``ring_edges``: an odd number of edges lies to the right."""
+    def inside(edges: Column) -> Column:
+        crossed = F.filter(edges, lambda e: ((e["y"] > y) != (e["to_y"] > y)) & (x < e["x"] + e["slope"] * (y - e["y"])))
+        return F.size(crossed) % 2 == 1
+
+    return inside(F.get(rings, F.lit(0))) & ~F.exists(F.slice(rings, 2, F.size(rings)), inside)

@@ -180,7 +180,7 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in config.NULL_TOKENS)
 
 
-def _nulled_sql(c: str) -> str:
+def null_token_sql(c: str) -> str:
     return f"CASE WHEN {c} IN ({_TOKENS_SQL}) THEN NULL ELSE {c} END"
 
 
@@ -206,17 +206,17 @@ SELECT report_id, source_year, ingested_at,
        district_raw, category, subcategory, weapon_used, motorbike_used, lat_raw, lon_raw, qty_raw
 FROM (
   SELECT report_id, source_year, ingested_at,
-         {_nulled_sql('date')} AS d_raw,
-         {_double_sql(_nulled_sql('hour'))} AS h,
-         {_nulled_sql('zone')} AS z_raw,
-         {_nulled_sql('district')} AS district_raw,
-         {_nulled_sql('category')} AS category,
-         {_nulled_sql('subcategory')} AS subcategory,
-         {_nulled_sql('weapon_used')} AS weapon_used,
-         {_nulled_sql('motorbike_used')} AS motorbike_used,
-         {_nulled_sql('lat')} AS lat_raw,
-         {_nulled_sql('lon')} AS lon_raw,
-         {_nulled_sql('qty')} AS qty_raw
+         {null_token_sql('date')} AS d_raw,
+         {_double_sql(null_token_sql('hour'))} AS h,
+         {null_token_sql('zone')} AS z_raw,
+         {null_token_sql('district')} AS district_raw,
+         {null_token_sql('category')} AS category,
+         {null_token_sql('subcategory')} AS subcategory,
+         {null_token_sql('weapon_used')} AS weapon_used,
+         {null_token_sql('motorbike_used')} AS motorbike_used,
+         {null_token_sql('lat')} AS lat_raw,
+         {null_token_sql('lon')} AS lon_raw,
+         {null_token_sql('qty')} AS qty_raw
   FROM reports) t
 """
 
@@ -260,9 +260,9 @@ SELECT report_id, source_year, ingested_at, date, hour, zone,
        list_filter([CASE WHEN no_date THEN 'no_date' END, CASE WHEN no_zone THEN 'no_zone' END,
                     CASE WHEN bad_hour THEN 'bad_hour' END], lambda x: x IS NOT NULL) AS reasons
 FROM (
-  SELECT *, TRY_STRPTIME({_nulled_sql('date')}, '%Y-%m-%d') IS NULL AS no_date,
-         {_nulled_sql('zone')} IS NULL AS no_zone,
-         coalesce(NOT ({_double_sql(_nulled_sql('hour'))} BETWEEN 0 AND 23), true) AS bad_hour
+  SELECT *, TRY_STRPTIME({null_token_sql('date')}, '%Y-%m-%d') IS NULL AS no_date,
+         {null_token_sql('zone')} IS NULL AS no_zone,
+         coalesce(NOT ({_double_sql(null_token_sql('hour'))} BETWEEN 0 AND 23), true) AS bad_hour
   FROM reports) r
 WHERE no_date OR no_zone OR bad_hour
 """

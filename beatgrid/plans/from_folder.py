@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from beatgrid.models import training
 from beatgrid.operators import (
-    aggregates, alerts, approx, boundaries, calls, cleaning, evaluation, features, forecasts, grids, planning, profiles,
+    aggregates, alerts, approx, boundaries, calls, cleaning, evaluation, features, forecasts, grids, locations, nowcast,
+    planning, profiles,
 )
 from beatgrid.operators.calls import call_local_slots as _call_local_slots
 from beatgrid.session import ensure_checkpoint_dir, stage
@@ -160,6 +161,34 @@ def reconcile_zone_names(spark, folder):
     return boundaries.reconcile_zone_names(_incidents(spark, folder), _catalog(spark, folder))
 
 
+# Locations
+
+def _located(spark, folder):
+    i = Inputs(spark, folder)
+    return locations.locate_reports(i.reports, i.zone_aliases, _catalog(spark, folder))
+
+
+def locate_reports(spark, folder):
+    return _located(spark, folder).drop("name")
+
+
+def suggest_zone_aliases(spark, folder):
+    return locations.suggest_zone_aliases(_located(spark, folder), Inputs(spark, folder).zone_aliases, _catalog(spark, folder))
+
+
+def zone_district_audit(spark, folder):
+    return locations.zone_district_audit(Inputs(spark, folder).boundaries, _catalog(spark, folder), _modal(spark, folder))
+
+
+def location_hotspots(spark, folder):
+    return locations.location_hotspots(refresh_reports(spark, folder))
+
+
+def link_calls_to_reports(spark, folder):
+    i = Inputs(spark, folder)
+    return calls.link_calls_to_reports(i.call_log, refresh_reports(spark, folder), i.zone_aliases)
+
+
 # Profiles
 
 def category_shares(spark, folder):
@@ -240,6 +269,15 @@ def scaled_series(spark, folder):
     return alerts.scaled_series(top_alerts(spark, folder))
 
 
+def alert_backtest(spark, folder):
+    return alerts.alert_backtest(_zone_weeks(spark, folder))
+
+
+def nowcast_weekly_counts(spark, folder):
+    i = Inputs(spark, folder)
+    return nowcast.nowcast_weekly_counts(cleaning.clean_incidents(i.reports, i.zone_aliases, keep_ingested_at=True))
+
+
 # Baselines and stand-in forecasts
 
 def slot_baseline_evaluation(spark, folder):
@@ -480,6 +518,18 @@ def _model_forecast(spark, folder):
     return _FITTED[key]
 
 
+def publish_guarded_forecast(spark, folder):
+    """Next week's forecast from the slot model if its hold-out error is smaller than the
+    historical mean's, else from that mean; both errors stand on every row."""
+    errors = slot_model_evaluation(spark, folder).select("model_mae", "baseline_mae").first()
+    better = errors.model_mae is not None and errors.baseline_mae is not None and errors.model_mae < errors.baseline_mae
+    rows = _forecast(spark, folder)
+    if better:
+        rows = rows.drop("expected").join(_model_forecast(spark, folder).drop("week_start"), ["zone", "dow", "band"], "left")
+    return rows.select("week_start", "zone", "dow", "band", "expected", F.lit("model" if better else "baseline").alias("source"),
+                       F.lit(errors.model_mae).cast("double").alias("model_mae"), F.lit(errors.baseline_mae).cast("double").alias("baseline_mae"))
+
+
 def evaluation_report(spark, folder):
     """One scoreboard, one row per (section, metric): split sizes, test start dates
     (in ``day``), errors and gains of both models, interval coverage, alert counts and

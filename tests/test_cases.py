@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from beatgrid.operators import aggregates, alerts, cleaning, evaluation, features, forecasts, grids, planning, profiles
+from beatgrid.operators import aggregates, alerts, cleaning, evaluation, features, forecasts, grids, locations, planning, profiles
 from beatgrid.operators.boundaries import boundary_catalog
 from beatgrid.operators.calls import call_local_slots, call_report_ratio
 from beatgrid.operators.ranking import global_row_number
@@ -280,3 +280,40 @@ def test_export_by_category_uses_the_areas_own_mix(spark):
     rows = {level: planning.plan_export_rows(risk, areas, level, shares, "ROBO").drop("_dow", "_band").collect() for level in ("zone", "district")}
     assert [tuple(r) for r in rows["zone"]] == [("ROBO", "ALTO", "Lunes", "00-04", "1.01", "0.503")]
     assert sorted(tuple(r) for r in rows["district"]) == [("ROBO", "Comuna 1", "Lunes", "00-04", "1.00", "0.125"), ("ROBO", "Comuna None", "Lunes", "00-04", "0.00", "")]
+
+
+def test_points_in_holes_parts_and_overlaps(spark):
+    square = lambda x0, y0, x1, y1: [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
+    shapes = [
+        (3, "RING", {"type": "Polygon", "coordinates": [square(1, 1, 5, 5), square(2, 2, 4, 4)]}),
+        (2, "PARTS", {"type": "MultiPolygon", "coordinates": [[square(7, 1, 8, 2)], [square(7, 3, 8, 4)]]}),
+        (1, "OVER", {"type": "Polygon", "coordinates": [square(4.5, 1, 6, 5)]}),
+    ]
+    catalog = spark.createDataFrame([(n, "zones", name, json.dumps(g)) for n, name, g in shapes], "feature_id long, layer string, name string, geometry string")
+    points = [(1.5, 1.5, "RING"), (3.1, 3.1, None), (7.5, 1.5, "PARTS"), (7.5, 2.5, None), (7.5, 3.5, "PARTS"), (4.7, 3.3, "OVER"), (9.5, 9.5, None)]
+    raw = _raw(spark, [("2024-01-01", "1", "S/D", "", "", "", "", "", str(y), str(x), "1") for x, y, _ in points])
+    aliases = spark.createDataFrame([], "alias string, zone string")
+    found = {r.report_id: (r.located_zone, r.status) for r in locations.locate_reports(raw, aliases, catalog, cell=1.0).collect()}
+    assert found == {n + 1: (zone, "recovered" if zone else "lost") for n, (_, _, zone) in enumerate(points)}
+
+
+def test_zone_districts_from_three_sources(spark):
+    boundaries = spark.createDataFrame([
+        (1, "zones", '{"BARRIO": "Álamos", "COMUNA": 1}', "{}"), (2, "zones", '{"BARRIO": "Sur"}', "{}"),
+        (3, "districts", '{"comuna": 1, "barrios": "Álamos -  - Norte"}', "{}"), (4, "districts", '{"comuna": 2, "barrios": "Norte - Álamos"}', "{}"),
+    ], "feature_id long, layer string, properties string, geometry string")
+    modal = spark.createDataFrame([("NORTE", 2), ("OESTE", 5), ("SUR", None)], "zone string, district int")
+    catalog = boundary_catalog(boundaries)
+    found = {r.zone: tuple(r)[1:] for r in locations.zone_district_audit(boundaries, catalog, modal).collect()}
+    assert found == {"ALAMOS": (1, [1, 2], None, False), "SUR": (None, [], None, None), "NORTE": (None, [1, 2], 2, False), "OESTE": (None, [], 5, True)}
+
+
+def test_hotspots_join_cells_that_touch(spark):
+    def at(y, x, n, zone="A"):
+        return [(zone, y / 1000 + 0.0005, x / 1000 + 0.0005)] * n
+
+    rows = at(10, 10, 40) + at(11, 11, 30) + at(20, 20, 50) + at(10, 12, 1, "B")
+    rows += [r for n in range(40) for r in at(100 + 2 * n, 50, 1)] + [("A", None, 1.0), ("", 1.0, 1.0)]
+    found = locations.location_hotspots(spark.createDataFrame(rows, "zone string, lat double, lon double"), factor=3)
+    spots = sorted((r.zone, r.hotspot, r.cells, r.n, r.share_pct) for r in found.collect())
+    assert spots == [("A", 1, 2, 70, 43.8), ("A", 2, 1, 50, 31.3)]
