@@ -232,7 +232,8 @@ def _judged(runs: DataFrame) -> DataFrame:
     same_anchor = Window.partitionBy("anchor")
     same_context = Window.partitionBy("anchor", "context").orderBy("doc", "place")
     at = F.struct("doc", "place")
-    known = runs.withColumn("repeated", F.col("context").isNull() | (at != F.first(at).over(same_context)))
+    # Dealt by anchor once, which serves both windows.
+    known = runs.repartition("anchor").withColumn("repeated", F.col("context").isNull() | (at != F.first(at).over(same_context)))
     return known.select(
         "*", (F.min("context").over(same_anchor) != F.max("context").over(same_anchor)).alias("mixed"),
         (F.sum(F.when(F.col("repeated"), 0).otherwise(F.col("length"))).over(same_anchor) > BLOCK_BYTES).alias("large"),
