@@ -1,21 +1,22 @@
 """Main text of web pages by templates deduced per host.
 
-Pages of one host come from one template. Its elements are found by their occurrence
-vectors, that is how often each occurs on each page of the host: elements with the
-same vector form an equivalence class. A class is valid for the template if its
-elements occur once on nearly every page; ordered by nesting, these elements are the
-skeleton, and what they enclose are the slots. The main slot is the article element
-of the skeleton, or else the innermost skeleton element that still holds nearly all
-text outside menus, headers, footers, adverts, forms and reader comments. The text
-blocks of that slot are the page's main text.
-
-Vectors are never gathered: a class is known by a hash that is summed over pages, so a
-host with a third of all pages is aggregated like any other. Hosts with few pages use
-the template of all pages together.
-
-Defined cases: null or empty html gives an empty text; a page without the main slot of
-its host gives all its text outside those parts; a null or odd url counts as one host;
-repeated pages are extracted row by row.
+Pages of one host come from one template. Text that stands at the same place on at
+least half of the different pages of a host belongs to the template; all other text
+fills its slots and is the page's own. Of this, the main text is what lies outside
+menus, footers, adverts, forms and reader comments. All slots are kept, so a heading or
+a lead paragraph need not be in the same element as the article.
+
+Elements are known as such by their tag or by their class, id and role. A name alone
+never removes the element that holds most of a page: it is taken for a container,
+unless the page's one article stands beside it.
+
+Texts are counted by hash, so a host with a third of all pages is aggregated like any
+other. Pages with the same texts count once. Hosts with few pages show no template;
+there, page headers are left out but for their headings.
+
+Defined cases: null or empty html gives an empty text; a page with no text of its own
+gives all its text outside those parts; a null or odd url counts as one host; repeated
+pages are extracted row by row.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +37,10 @@ from beatgrid.session import stage
 
 #: Fewer pages than this don't show a template of their own.
 LEAST_PAGES = 4
-#: Share of a host's pages on which a skeleton element occurs.
-ON_PAGES = 0.9
-#: Share of the text that the main slot must hold if no element says that it is the article.
-OF_TEXT = 0.9
+#: Share of a host's different pages on which a text of its template occurs.
+ON_PAGES = 0.5
+#: Share of a page's text from which an element counts as a container, whatever its name.
+OF_TEXT = 0.5
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|svg|iframe|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -48,10 +51,12 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 _SIBLINGS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements, and words in class, id and role, that mark what is not main text.
-_ASIDE_TAGS = frozenset("nav footer aside form head menu dialog".split())
+_ASIDE_TAGS = frozenset("nav footer aside head menu dialog".split())
 _ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu modal nav navigation navbar "
-    "newsletter notice popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu modal nav navigation navbar "
+    "newsletter popup promo promotion related sidebar sponsor sponsored subscribe".split())
+#: Names that start so tell what an element has or lacks, not what it is.
+_TRAITS = re.compile(r"\.(?:has|with|without|no|is)[_:-][^.]*")
 _HEADER_WORDS = frozenset(("header", "masthead"))
 _ARTICLE = frozenset(("article", "main"))
 
@@ -62,23 +67,33 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *re.sub(r"\d+", "0", names).split()])
 
 
-def _words(label: str) -> set[str]:
-    return set(re.split(r"[._:-]", label))
+@lru_cache(100_000)
+def _words(label: str) -> frozenset[str]:
+    return frozenset(re.split(r"[._:-]", _TRAITS.sub("", label)))
 
 
-def is_aside(path: tuple[str, ...]) -> bool:
-    """Whether an element on the path is a menu, header, footer, advert, form, notice or the readers' comments."""
+def _tag(label: str) -> str:
+    return label.partition(".")[0]
+
+
+def in_aside_tag(path: tuple[str, ...], headers: bool) -> bool:
+    """Whether a tag on the path is made for menus, footers and the like; with ``headers``, also whether it is in a page header but no heading."""
     in_article = False
-    for label in path:
-        tag, words = label.partition(".")[0], _words(label)
-        if tag in ("html", "body"):
-            continue
-        in_article = in_article or bool(words & _ARTICLE)
-        if tag in _ASIDE_TAGS or words & _ASIDE_WORDS or not in_article and words & _HEADER_WORDS:
+    for depth, label in enumerate(path):
+        if _tag(label) in _ASIDE_TAGS:
             return True
+        in_article = in_article or bool(_words(label) & _ARTICLE)
+        if headers and not in_article and _tag(label) not in ("html", "body") and _words(label) & _HEADER_WORDS:
+            return not any(_tag(below) == "h1" for below in path[depth:])
     return False
 
 
+def named_asides(path: tuple[str, ...]) -> list[tuple[str, ...]]:
+    """The elements on the path that are forms or named like adverts, comments and so on."""
+    return [path[: depth + 1] for depth, label in enumerate(path)
+            if _tag(label) not in ("html", "body") and (_tag(label) == "form" or _words(label) & _ASIDE_WORDS)]
+
+
 def page_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
     """Walks through a page: each element as it opens (path, None), and each text block (path, text)."""
     path: list[str] = []
@@ -121,59 +136,59 @@ def page_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
     yield from block()
 
 
-def element_counts(html: str) -> dict[str, tuple[int, int]]:
-    """For each path of a page: how often it occurs, and the characters of main text in it and below."""
-    opened, chars = Counter(), Counter()
+def _beside(a: tuple[str, ...], b: tuple[str, ...]) -> bool:
+    return a[: len(b)] != b and b[: len(a)] != a
+
+
+def main_blocks(html: str, headers: bool) -> list[tuple[tuple[str, ...], str]]:
+    """The text blocks of a page outside menus, footers, adverts, forms and comments; ``headers`` leaves out page headers, too."""
+    opened, chars, blocks = Counter(), Counter(), []
     for path, text in page_blocks(html):
         if text is None:
-            opened[path] += 1
-        elif not is_aside(path):
-            for depth in range(1, len(path) + 1):
-                chars[path[:depth]] += len(text)
-    return {">".join(p): (n, chars[p]) for p, n in opened.items()}
-
-
-def choose_slot(elements: list[dict], pages: int) -> str:
-    """The path of the main slot. ``elements`` have a ``path``, the ``vector`` of their class, ``pages``, ``count`` and ``chars``."""
-    classes: dict[int, list[dict]] = {}
-    for e in elements:
-        classes.setdefault(e["vector"], []).append(e)
-    skeleton = [e for members in classes.values() for e in members
-                if e["pages"] == e["count"] and e["pages"] >= ON_PAGES * pages and not is_aside(tuple(e["path"].split(">")))]
-    total = max((e["chars"] for e in skeleton), default=0)
-    articles = [e for e in skeleton if _words(e["path"].rpartition(">")[2]) & _ARTICLE and e["chars"]]
-    holding = articles or [e for e in skeleton if e["chars"] >= OF_TEXT * total]
-    depth = (lambda e: -e["path"].count(">")) if articles else (lambda e: e["path"].count(">"))
-    return max(holding, key=lambda e: (depth(e), e["chars"], e["path"]), default={"path": ""})["path"]
-
-
-def main_text(html: str, slot: str) -> str:
-    """The text blocks inside ``slot``, one a line; without such an element, all text that is no aside."""
-    blocks = [(path, text) for path, text in page_blocks(html) if text is not None and not is_aside(path)]
-    start = tuple(slot.split(">"))
-    inside = [text for path, text in blocks if path[: len(start)] == start]
-    return "\n".join(inside or [text for _, text in blocks])
-
-
-def host_templates(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per host, and one with an empty host for all pages: ``host``, ``pages`` and the path of the main ``slot``."""
-
-    @F.arrow_udf("array<struct<path:string,count:int,chars:int>>")
-    def elements(column: pa.Array) -> pa.Array:
-        rows = [[{"path": p, "count": n, "chars": c} for p, (n, c) in element_counts(html).items()] for html in pc.fill_null(column, "").to_pylist()]
-        return pa.array(rows, pa.list_(pa.struct([("path", pa.string()), ("count", pa.int32()), ("chars", pa.int32())])))
+            opened[path] += bool(_words(path[-1]) & _ARTICLE)
+        elif not in_aside_tag(path, headers):
+            blocks.append((path, text, named_asides(path)))
+            chars.update(dict.fromkeys(blocks[-1][2], len(text)))
+    least = OF_TEXT * sum(len(text) for _, text, _ in blocks)
+    filled = {path[:depth] for path, _, _ in blocks for depth in range(1, len(path) + 1) if opened[path[:depth]]}
 
-    @F.arrow_udf("string")
-    def slot(found: pa.Array, totals: pa.Array) -> pa.Array:
-        return pa.array([choose_slot(e, n) for e, n in zip(found.to_pylist(), totals.to_pylist())], pa.string())
+    def is_container(element: tuple[str, ...]) -> bool:
+        articles = [a for a in filled if _beside(a, element) and not named_asides(a)]
+        outermost = [a for a in articles if not any(a != b and a[: len(b)] == b for b in articles)]
+        return sum(opened[a] for a in outermost) != 1
+
+    containers = {element for element, n in chars.items() if n >= least and is_container(element)}
+    return [(path, text) for path, text, named in blocks if containers.issuperset(named)]
+
+
+def text_token(path: tuple[str, ...], text: str) -> int:
+    """A signed 64-bit hash of a text and its place."""
+    return xxhash.xxh3_64_intdigest("\0".join((*path, text)).encode("utf-8", "replace")) - 2**63
+
+
+def main_text(html: str, template: list[int] | None) -> str:
+    """The main text blocks of a page that aren't in its host's ``template``, one a line."""
+    blocks = main_blocks(html, headers=template is None)
+    known = frozenset(template or ())
+    own = [text for path, text in blocks if text_token(path, text) not in known] if known else []
+    return "\n".join(own or [text for _, text in blocks])
+
+
+def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """One row per host with enough different pages: ``host``, the number of ``pages`` and the tokens of its ``template``."""
+
+    @F.arrow_udf("array<long>")
+    def tokens(column: pa.Array) -> pa.Array:
+        return pa.array([sorted({text_token(*b) for b in main_blocks(html, headers=False)}) for html in pc.fill_null(column, "").to_pylist()], pa.list_(pa.int64()))
 
-    seen = pages.select(F.col(id_col).alias("page"), host_of(F.col(url_col)).alias("host"), elements(F.col(html_col)).alias("elements"))
-    each = seen.select("page", "host", F.explode("elements").alias("e")).select(
-        "page", F.explode(F.array_distinct(F.array("host", F.lit("")))).alias("host"), "e.*")
-    vectors = each.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page", "count")).alias("vector"), F.count("*").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"))
-    hosts = vectors.groupBy("host").agg(F.collect_list(F.struct("path", "vector", "pages", "count", "chars")).alias("found"), F.max("pages").alias("pages"))
-    return hosts.select("host", "pages", slot("found", "pages").alias("slot"))
+    seen = pages.select(host_of(F.col(url_col)).alias("host"), tokens(F.col(html_col)).alias("tokens")).where("host != '' and size(tokens) > 0")
+    different = seen.withColumn("texts", F.xxhash64("tokens")).dropDuplicates(["host", "texts"])
+    # The null token counts the pages.
+    each = different.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "tokens")).alias("token"))
+    counts = stage(each.groupBy("host", "token").agg(F.count("*").alias("found")).where(F.col("found") >= ON_PAGES * LEAST_PAGES))
+    hosts = counts.where(F.col("token").isNull() & (F.col("found") >= LEAST_PAGES)).select("host", F.col("found").alias("pages"))
+    common = hosts.join(counts, "host").where(F.col("found") >= ON_PAGES * F.col("pages"))
+    return common.groupBy("host", "pages").agg(F.collect_list("token").alias("template"))
 
 
 def host_of(url: Column) -> Column:
@@ -184,12 +199,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """One row per page: id, url and ``text``."""
 
     @F.arrow_udf("string")
-    def text(column: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array([main_text(h, s) for h, s in zip(pc.fill_null(column, "").to_pylist(), slots.to_pylist())], pa.string())
+    def text(column: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([main_text(h, t) for h, t in zip(pc.fill_null(column, "").to_pylist(), templates.to_pylist())], pa.string())
 
-    templates = stage(host_templates(pages, id_col, url_col, html_col))
-    common = templates.where("host = ''").first()
-    own = templates.where((F.col("pages") >= LEAST_PAGES) & (F.col("host") != "")).select("host", "slot")
+    templates = stage(host_templates(pages, url_col, html_col)).select("host", "template")
     rows = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("page_html"), host_of(F.col(url_col)).alias("page_host"))
-    found = rows.join(own, F.col("page_host") == F.col("host"), "left")
-    return found.select(id_col, url_col, text("page_html", F.coalesce("slot", F.lit(common["slot"] if common else ""))).alias("text"))
+    found = rows.join(templates, F.col("page_host") == F.col("host"), "left")
+    return found.select(id_col, url_col, text("page_html", "template").alias("text"))

@@ -87,6 +87,20 @@ def test_main_text_of_pages(spark):
     assert html_extraction.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def extracted(spark, pages: list[str], host: str = "a") -> list[str]:
+    rows = spark.createDataFrame([(n, f"https://{host}.example/{n}", html) for n, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_extraction.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_containers_named_like_asides_keep_their_text(spark):
+    for box in ("content has-sidebar", "elementor-widget-container", "post comments-open"):
+        pages = [f'<body><div class="{box}"><h1>Title {n}</h1><p>Text of page {n}</p><div class="ad">Buy {n}</div></div></body>' for n in range(6)]
+        for some in (pages, pages[:1]):
+            assert extracted(spark, some) == [f"Title {n}\nText of page {n}" for n in range(len(some))]
+    notice = '<article><h1>News</h1><p class="notice">The bridge is closed</p></article><div class="comments">A comment that is longer than the article itself</div>'
+    assert extracted(spark, [notice]) == ["News\nThe bridge is closed"]
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
