@@ -101,6 +101,13 @@ def test_containers_named_like_asides_keep_their_text(spark):
     assert extracted(spark, [notice]) == ["News\nThe bridge is closed"]
 
 
+def test_headings_and_leads_outside_the_body_element(spark):
+    page = "<body><div class=page><header><h1>Title {n}</h1></header><p>Lead {n}</p><div class=text><p>{words}</p></div></div></body>"
+    pages = [page.format(n=n, words=f"word{n} " * 100) for n in range(6)]
+    assert extracted(spark, pages) == [f"Title {n}\nLead {n}\n" + " ".join([f"word{n}"] * 100) for n in range(6)]
+    assert extracted(spark, ["<body><h1>Title</h1><article><p>Text</p></article></body>"]) == ["Title\nText"]
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
