@@ -108,6 +108,13 @@ def test_headings_and_leads_outside_the_body_element(spark):
     assert extracted(spark, ["<body><h1>Title</h1><article><p>Text</p></article></body>"]) == ["Title\nText"]
 
 
+def test_text_of_the_template_is_left_out(spark):
+    page = "<body><div class=top>Our town</div><div class=text><p>Text {n}</p></div><div class=legal>Printed in {year}</div></body>"
+    pages = [page.format(n=n, year=2020 + n % 2) for n in range(8)]
+    assert extracted(spark, pages) == [f"Text {n}" for n in range(8)]
+    assert extracted(spark, pages[:1] * 8) == ["Our town\nText 0\nPrinted in 2020"] * 8
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)
