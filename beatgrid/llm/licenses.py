@@ -1,7 +1,9 @@
 """License scans: phrases, and an exact set-similarity join with license templates.
 
-A text block (a line) carries a license if it contains at least a given share of a
-template's distinct words. The join compares few blocks in full: template words are
+A text block carries a license if it contains at least a given share of a template's
+distinct words. Blocks are the windows of as many words as the template has, across
+line breaks, as license notices are usually wrapped; for short statements, whole lines
+count as well, so that words may stand between theirs. The join compares few blocks in full: template words are
 ordered by how many documents of the corpus hold them, rarest first, and a block
 that reaches the threshold must hold one of the template's first words (prefix
 filter), have enough words (length filter), and still be able to reach the threshold
@@ -37,6 +39,12 @@ TEMPLATES = {
     "licensed under the gnu general public license": "gpl",
     "all rights reserved": "all-rights-reserved",
 }
+#: Parts of license notices, and their labels. A whole line is too loose for them: it
+#: would take the Lesser General Public License for the General one.
+NOTICES = {
+    "under the terms of the gnu general public license": "gpl",
+    "creative commons attribution noncommercial": "cc-by-nc",
+}
 #: Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
 
@@ -56,7 +64,7 @@ def word_blocks(text: Column) -> Column:
 def word_ranks(blocks: DataFrame) -> dict[str, int]:
     """The words of phrases and templates in the order of how many rows of the column
     ``blocks`` hold them, rarest first. One count per word reaches the driver."""
-    vocabulary = sorted({w for t in (*PHRASES, *TEMPLATES) for w in t.split()})
+    vocabulary = sorted({w for t in (*PHRASES, *TEMPLATES, *NOTICES) for w in t.split()})
     found = blocks.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), F.flatten("blocks"))).alias("word"))
     counts = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
     return {w: rank for rank, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
@@ -71,6 +79,13 @@ def phrase_places(words: Column, phrase: str, ranks: dict[str, int]) -> Column:
     return F.when(F.array_contains(words, rarest) & (F.size(words) >= len(parts)), found).otherwise(F.array().cast("array<int>"))
 
 
+def word_windows(words: Column, template: str) -> Column:
+    """The runs of as many words as ``template`` has that start with one of its words. No other run holds more of them."""
+    size, own = len(template.split()), F.array(*map(F.lit, sorted(set(template.split()))))
+    starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.array_contains(own, F.get(words, at - 1)))
+    return F.transform(starts, lambda at: F.slice(words, at, size))
+
+
 def template_containment(blocks: Column, template: str, ranks: dict[str, int], threshold: float = CONTAINMENT) -> Column:
     """The largest share of the template's distinct words in one block, or 0 if no block reaches ``threshold``."""
     ordered = sorted(set(template.split()), key=ranks.__getitem__)
@@ -95,15 +110,22 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ranks = word_ranks(docs.select(word_blocks(F.col(text_col)).alias("blocks")))
     rows = docs.select(F.col(id_col).alias("id"), word_blocks(F.col(text_col)).alias("blocks"))
     rows = rows.select("id", "blocks", F.flatten("blocks").alias("words"))
+    rows = rows.select("*", F.array_intersect(F.array(*map(F.lit, ranks)), "words").alias("known"))
 
     def labelled(starts: Column, label: str) -> Column:
         return F.transform(starts, lambda at: F.struct(F.lit(label).alias("label"), at.cast("long").alias("at")))
 
     places = F.flatten(F.array(*(labelled(phrase_places(F.col("words"), phrase, ranks), label) for phrase, label in PHRASES.items())))
-    shares = F.array(*(
-        F.struct(F.lit(label).alias("label"), template_containment(F.col("blocks"), template, ranks).alias("share"))
-        for template, label in TEMPLATES.items()
-    ))
+
+    def share(template: str) -> Column:
+        """The containment of a template. Only rows that hold enough of its words anywhere are cut into windows."""
+        own = set(template.split())
+        windows = word_windows(F.col("words"), template)
+        blocks = F.concat("blocks", windows) if template in TEMPLATES else windows
+        enough = F.size(F.array_intersect(F.array(*map(F.lit, sorted(own))), "known")) >= math.ceil(CONTAINMENT * len(own))
+        return F.when(enough, template_containment(blocks, template, ranks)).otherwise(0.0)
+
+    shares = F.array(*(F.struct(F.lit(label).alias("label"), share(template).alias("share")) for template, label in (*TEMPLATES.items(), *NOTICES.items())))
     rows = rows.select("id", F.size("words").cast("long").alias("n_words"), places.alias("places"), shares.alias("shares"))
     return rows.select(
         F.col("id").alias(id_col), "n_words", "places",
