@@ -2,9 +2,9 @@
 
 A document is the set of its distinct five-word shingles. Its sketch has a register for
 each of 256 buckets of shingle hashes: the number of leading zeros of the smallest
-hash in the bucket and the ten bits that follow. Runs of seven registers are bands;
-two sets with a Jaccard similarity of 0.85 share one of the 36 bands but for about one
-pair in a million.
+hash in the bucket and the ten bits that follow. Runs of six registers are bands;
+two sets with a Jaccard similarity of 0.8 share one of the 42 bands but for about three
+pairs in a million.
 
 Equal sets become one node first. The nodes of a band's bucket form a group under its
 smallest node, and groups of different bands under the same node are one. In a group,
@@ -36,7 +36,7 @@ from beatgrid.session import stage
 
 SHINGLE = 5
 REGISTERS = 256
-BAND_ROWS = 7
+BAND_ROWS = 6
 _BANDS = REGISTERS // BAND_ROWS
 _MANTISSA_BITS = 10
 _EMPTY = 0xFFFF
@@ -48,7 +48,7 @@ COLLISION = 0.1699 / 2**_MANTISSA_BITS
 class Similarity:
     """Links need ``percent`` of the union in common; estimates may err by ``slack``."""
 
-    percent: int = 85
+    percent: int = 80
     slack: float = 0.12
     #: Nodes, and shingles, of a group that are compared in one block.
     block_nodes: int = 2000

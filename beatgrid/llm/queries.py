@@ -86,8 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that are nearly the same; the smallest id of each stays."""
-    found = near_dedup.near_duplicates(_table(spark, folder, "documents")).drop("text_hash", "component")
+    """Groups of documents that share 85 % of their shingles; the smallest id of each stays."""
+    found = near_dedup.near_duplicates(_table(spark, folder, "documents"), near_dedup.Similarity(percent=85)).drop("text_hash", "component")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

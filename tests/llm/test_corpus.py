@@ -115,6 +115,13 @@ def test_text_of_the_template_is_left_out(spark):
     assert extracted(spark, pages[:1] * 8) == ["Our town\nText 0\nPrinted in 2020"] * 8
 
 
+def test_pipeline_drops_copies_with_scattered_changes(spark):
+    words = [f"word{n}" for n in range(500)]
+    changed = [f"other{n}" if n % 50 == 25 else word for n, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words), "", 1, ""), (2, " ".join(changed), "", 1, "")], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)

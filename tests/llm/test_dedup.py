@@ -54,22 +54,23 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, min(len(words), 1))))
 
 
-def test_near_copies(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies(spark, percent):
     rows = [r for r in made_rows() if r[0] is not None]
     sets = {n: shingles(r[1]) for n, r in enumerate(rows)}
     component = {n: n for n in sets}
     for a in sets:
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = component[a], component[b]
                 component = {n: new if c == old else c for n, c in component.items()}
     names = defaultdict(lambda: 10**9)
     for n, c in component.items():
         names[c] = min(names[c], rows[n][0])
     expected = Counter((rows[n][0], len(sets[n]), names[component[n]]) for n in sets)
-    found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), near_dedup.Similarity(percent))
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == expected
-    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA), near_dedup.Similarity(percent))
     filled = {component[n] for n in sets if sets[n]}
     assert kept.columns == SCHEMA.replace(" long", "").replace(" string", "").replace(" int", "").split(", ")
     assert sum(bool(shingles(r.text)) for r in kept.collect()) == len(filled)
