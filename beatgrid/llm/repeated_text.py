@@ -1,4 +1,4 @@
-"""Removal of repeated text by merged Burrows-Wheeler transforms.
+"""Removal of repeated text by sorting the contexts that may repeat.
 
 Every byte covered by a string of ``LENGTH`` bytes that also starts earlier in the
 corpus is removed; the first occurrence stays.
@@ -11,7 +11,7 @@ strings in a row that share an anchor are one context.
 * Contexts whose anchor occurs once can't repeat.
 * A context that occurs again as a whole is repeated as a whole.
 * Different contexts with the same anchor may share some strings. They are gathered in
-  blocks of bounded size, and their transforms are merged: the interleave of all suffixes
+  blocks of bounded size, and all suffixes of a block are sorted together: their order
   is refined by the symbols that precede them, four at a time, until it is in the order
   of the first 100 bytes. Each refinement also splits the intervals of suffixes with a
   common prefix; the intervals that are left hold the repeated strings.
