@@ -1,6 +1,6 @@
 """Corpus results of a data folder: each function takes a session and a folder
-with the tables ``documents``, ``pages``, ``benchmark`` and ``labels`` and returns
-one result table. Texts and spans are given as digests and counts here; the
+with the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``conversations`` and returns one result table. Texts and spans are given as digests and counts here; the
 operators themselves return them."""
 
 from __future__ import annotations
@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.llm import decontamination, exact_dedup, html_extraction, licenses, near_dedup, packing, quality, repeated_text, secret_scan, sharding
+from beatgrid.llm import (
+    conversation_trie, decontamination, exact_dedup, filter_audit, html_extraction, licenses, near_dedup, packing, quality, repeated_text,
+    secret_scan, sharding, simhash,
+)
 from beatgrid.sources.tables import table_path
 
 
@@ -97,3 +100,22 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["stop"] - r["start"])
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each step of every order of five document filters removes, per language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), F.col("lang"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and the group of documents that it belongs to."""
+    found = simhash.similar_fingerprints(_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of the conversations, where each takes up to eight turns from the
+    first of its block of five ids; how many follows from its own id."""
+    conv_id = F.col("conv_id")
+    base, head = conv_id - F.pmod(conv_id, F.lit(5)), F.pmod(F.crc32(conv_id.cast("string").cast("binary")), F.lit(9))
+    return conversation_trie.prefix_trie(_table(spark, folder, "conversations"), base, head).withColumnRenamed("saved_bytes", "saved_tokens")
