@@ -1,11 +1,16 @@
 """Gradient-boosted regression trees with Poisson and pinball losses.
 
-Spark's built-in boosted trees offer only squared and absolute loss, and a job or more
-per round makes hundreds of rounds slow. Here Spark prepares the table (features, bin
-edges, a sample of bounded size) and one task grows all trees on histograms. The panels
-the models learn from have a row per zone, slot and week or per day, however many reports
-there are; a larger one is sampled by a hash of its rows down to ``max_rows``. Prediction
-runs on all rows, in parallel.
+Spark's built-in boosted trees offer only squared and absolute loss. Here the rows are dealt
+at random into blocks that stay in Spark with their scores, so a task holds one block. Each
+round takes two steps, as in stochastic gradient boosting:
+
+1. An eighth of the blocks, in turn, finds the splits of the next tree. Gradients are summed
+   per leaf, feature and bin; if the eighth is more than one block, Spark adds up their sums
+   level by level.
+2. All blocks together give the values of its leaves.
+
+``fit_series`` fits one model per short series, such as one with a row per day, each in a
+group of its own and with all its rows in both steps.
 
 * Poisson (log link): start at F = log(mean y). With mu = exp(F), a leaf holds the Newton
   step sum(y - mu) / sum(mu).
@@ -18,17 +23,24 @@ Categorical features are split by category, others at quantiles.
 from __future__ import annotations
 
 import math
+import operator
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.session import stage
 
+#: Rounds after which the scores are written, so that lost ones are not computed from the start.
+ROUNDS_PER_CHECKPOINT = 50
+#: Each block takes part in the search for splits once in so many rounds.
+TURNS = 8
+
 
 @dataclass
 class Tree:
@@ -105,6 +117,151 @@ class BoostedTreesModel:
         return df.withColumn(output, predict(*(F.col(c).cast("double") for c in self.features)))
 
 
+class Block:
+    """Rows of a training table: the bins of their features, their label and their score so far."""
+
+    def __init__(self, model: BoostedTreesModel, columns: Sequence[np.ndarray], y: np.ndarray):
+        self.loss, self.quantile, self.counts, self.y = model.loss, model.quantile, model.bin_counts(), y
+        self.bins = [b.astype(np.min_scalar_type(n)) for b, n in zip(model.binned(columns), self.counts)]
+        self.score = np.full(len(y), model.init)
+
+    def leaf_of_rows(self, tree: Tree) -> np.ndarray:
+        return tree.advance(np.zeros(len(self.y), np.int32), self.bins)
+
+    def after(self, tree: Tree) -> Block:
+        """The rows with their scores after one more round."""
+        new = object.__new__(Block)
+        new.__dict__.update(self.__dict__, score=self.score + tree.value[self.leaf_of_rows(tree)])
+        return new
+
+    def sums(self, tree: Tree, leaves: list[int]) -> np.ndarray:
+        """Sums of gradient and weight and the number of rows, per given leaf and bin of each feature."""
+        place = np.full(len(tree.feature), -1)
+        place[leaves] = np.arange(len(leaves))
+        at = place[self.leaf_of_rows(tree)]
+        rows = np.flatnonzero(at >= 0)
+        at, (slope, weight) = at[rows], (v[rows] for v in self.gradients())
+        parts = []
+        for bins, count in zip(self.bins, self.counts):
+            keys, size = at * count + bins[rows], len(leaves) * count
+            parts.append(np.stack([np.bincount(keys, slope, size), np.bincount(keys, weight, size), np.bincount(keys, minlength=size)]).reshape(3, -1, count))
+        return np.concatenate(parts, axis=2)
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
+        """The slope of the loss at each row, and its weight."""
+        if self.loss == "poisson":
+            mean = np.exp(self.score)
+            return self.y - mean, mean
+        return np.where(self.y < self.score, self.quantile - 1, self.quantile), np.ones(len(self.y))
+
+    def next_tree(self, grower: Grower) -> Tree:
+        return grower.tree(self.sums)
+
+    def leaf_sums(self, tree: Tree) -> np.ndarray:
+        leaf = self.leaf_of_rows(tree)
+        return np.stack([np.bincount(leaf, v, len(tree.feature)) for v in self.gradients()])
+
+    def residuals(self, tree: Tree, step: float) -> np.ndarray:
+        """How many rows of each leaf have which residual, in units of ``step``: columns of leaf, residual and number."""
+        return _added(np.stack([self.leaf_of_rows(tree), np.floor((self.y - self.score) / step), np.ones(len(self.y))]))
+
+
+def _added(*counts: np.ndarray) -> np.ndarray:
+    leaf, residual, number = np.concatenate(counts, axis=1)
+    keys, place = np.unique(np.stack([leaf, residual]), axis=1, return_inverse=True)
+    return np.concatenate([keys, np.bincount(place.ravel(), number, keys.shape[1])[None]])
+
+
+class SparkBlocks:
+    """The blocks of a table as one: what they answer is added up by Spark jobs."""
+
+    def __init__(self, blocks: RDD, rounds: int = 0, earlier: RDD | None = None):
+        self.blocks, self.rounds, self.earlier = blocks.persist(StorageLevel.MEMORY_AND_DISK), rounds, earlier
+        if rounds % ROUNDS_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+
+    def _added_up(self, answer: Callable[[Block], np.ndarray], add: Callable, turn: int | None = None) -> np.ndarray:
+        """The answers of all blocks, or of those whose turn it is."""
+        def answers(number: int, blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+            return map(answer, blocks) if turn is None or number % TURNS == turn else iter(())
+
+        # Many blocks are added up in two steps, so that the driver doesn't receive them all.
+        return self.blocks.mapPartitionsWithIndex(answers).treeReduce(add, 1 if self.blocks.getNumPartitions() <= 32 else 2)
+
+    def after(self, tree: Tree) -> SparkBlocks:
+        if self.earlier:
+            self.earlier.unpersist()
+        return SparkBlocks(self.blocks.map(lambda b: b.after(tree)), self.rounds + 1, self.blocks)
+
+    def next_tree(self, grower: Grower) -> Tree:
+        turn = self.rounds % TURNS
+        if self.blocks.getNumPartitions() <= TURNS:
+            return self.blocks.context.runJob(self.blocks, lambda blocks: [b.next_tree(grower) for b in blocks], [turn])[0]
+        return grower.tree(lambda tree, leaves: self._added_up(lambda b: b.sums(tree, leaves), operator.add, turn))
+
+    def leaf_sums(self, tree: Tree) -> np.ndarray:
+        return self._added_up(lambda b: b.leaf_sums(tree), operator.add)
+
+    def residuals(self, tree: Tree, step: float) -> np.ndarray:
+        return self._added_up(lambda b: b.residuals(tree, step), _added)
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Finds the splits of a tree from sums of gradients. ``counts`` has the bins of each feature."""
+
+    counts: list[int]
+    categorical: list[bool]
+    max_leaves: int
+    min_rows_per_leaf: int
+
+    def tree(self, sums: Callable[[Tree, list[int]], np.ndarray]) -> Tree:
+        tree, leaves = Tree(), 1
+        nodes, fresh = [0], sums(tree, [0])
+        while True:
+            splits = sorted(self.best_splits(fresh), key=lambda s: -s.gain)[: self.max_leaves - leaves]
+            for s in splits:
+                tree.split(nodes[s.place], s.feature, s.left_bins)
+            leaves += len(splits)
+            if not splits or leaves == self.max_leaves:
+                return tree
+            # The larger side's sums are what the smaller one leaves of their parent's.
+            left = [tree.left[nodes[s.place]] for s in splits]
+            small = [n + s.right_is_smaller for n, s in zip(left, splits)]
+            own = sums(tree, small)
+            nodes = small + [2 * n + 1 - m for n, m in zip(left, small)]
+            fresh = np.concatenate([own, fresh[:, [s.place for s in splits]] - own], axis=1)
+
+    def best_splits(self, sums: np.ndarray) -> Iterator[Split]:
+        """The best split of each node that has one, from its sums of gradient, weight and rows per bin."""
+        feature = np.repeat(np.arange(len(self.counts)), self.counts)
+        first = np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
+        # Categories are tried in the order of their mean gradient, other bins in their own.
+        rank = np.where(np.array(self.categorical)[feature], sums[0] / np.maximum(sums[1], 1e-12), np.arange(len(feature)))
+        order = np.lexsort((rank, np.broadcast_to(feature, rank.shape)), axis=-1)
+        before = np.cumsum(np.take_along_axis(sums, order[None], axis=2), axis=2)
+        left = before - np.concatenate([np.zeros((*sums.shape[:2], 1)), before], axis=2)[:, :, first]
+        total = left[:, :, self.counts[0] - 1 : self.counts[0]]
+        right = total - left
+        gain = sum(side[0] ** 2 / np.maximum(side[1], 1e-12) for side in (left, right)) - total[0] ** 2 / np.maximum(total[1], 1e-12)
+        enough = (np.minimum(left[2], right[2]) >= self.min_rows_per_leaf) & (gain > 1e-9)
+        for place, at in enumerate(np.where(enough, gain, -np.inf).argmax(axis=1)):
+            if enough[place, at]:
+                left_bins = np.zeros(self.counts[feature[at]], bool)
+                left_bins[order[place, first[at] : at + 1] - first[at]] = True
+                yield Split(place, float(gain[place, at]), int(feature[at]), left_bins, bool(right[2, place, at] < left[2, place, at]))
+
+
+@dataclass(frozen=True)
+class Split:
+    #: Which of the nodes in question it splits.
+    place: int
+    gain: float
+    feature: int
+    left_bins: np.ndarray
+    right_is_smaller: bool
+
+
 @dataclass
 class BoostedTrees:
     """Estimator. ``loss`` is "poisson" or "quantile" (with ``quantile``)."""
@@ -119,115 +276,70 @@ class BoostedTrees:
     min_rows_per_leaf: int = 20
     categories: dict[str, int] = field(default_factory=dict)
     max_bins: int = 64
-    #: Rows that the trees are grown on at most.
-    max_rows: int = 2_000_000
+    #: Rows that one task holds at a time.
+    block_rows: int = 65_536
+
+    def _start(self, mean: float | None, quantile: float | None, edges: list[np.ndarray]) -> BoostedTreesModel:
+        init = math.log(max(mean or 0.0, 1e-9)) if self.loss == "poisson" else float(quantile or 0.0)
+        return BoostedTreesModel(self.loss, init, self.rate, list(self.features), dict(self.categories), edges, quantile=self.quantile)
+
+    def _cuts(self) -> list[float]:
+        return [k / self.max_bins for k in range(1, self.max_bins)]
 
     def fit(self, df: DataFrame) -> BoostedTreesModel:
+        """A model of all rows, which stay distributed."""
         names = list(self.features)
         table = stage(df.select(*(F.col(c).cast("double").alias(c) for c in names), F.col(self.label).cast("double").alias("_y")))
         numeric = [c for c in names if c not in self.categories]
-        cuts = [k / self.max_bins for k in range(1, self.max_bins)]
         found = table.agg(F.count("*").alias("_n"), F.avg("_y").alias("_mean"), F.percentile_approx("_y", self.quantile, 100_000).alias("_q"),
-                          *(F.percentile_approx(c, cuts, 10_000).alias(c) for c in numeric)).first()
-        init = math.log(max(found["_mean"] or 0.0, 1e-9)) if self.loss == "poisson" else float(found["_q"] or 0.0)
-        edges = [np.unique(found[c] or []) if c in numeric else np.empty(0) for c in names]
-        model = BoostedTreesModel(self.loss, init, self.rate, names, dict(self.categories), edges, quantile=self.quantile)
-        if found["_n"] > self.max_rows:
-            table = table.where(F.pmod(F.xxhash64(*table.columns, F.monotonically_increasing_id()), F.lit(1_000_000)) < int(1e6 * self.max_rows / found["_n"]))
-
-        def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                          (F.max("_y") - F.min("_y")).alias("_range"), *(F.percentile_approx(c, self._cuts(), 10_000).alias(c) for c in numeric)).first()
+        model = self._start(found["_mean"], found["_q"], [np.unique(found[c] or []) if c in numeric else np.empty(0) for c in names])
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = [b for b in batches if b.num_rows]
             columns = [np.concatenate([b.column(n).to_numpy(zero_copy_only=False) for b in rows] or [np.empty(0)]) for n in range(len(names) + 1)]
-            yield pa.record_batch({"trees": pa.array([pickle.dumps(_Grower(self, model, columns[:-1], columns[-1]).trees())], pa.binary())})
+            yield pa.record_batch({"block": pa.array([pickle.dumps(Block(model, columns[:-1], columns[-1]))], pa.binary())})
 
-        result = table.repartition(1).mapInArrow(grow, "trees binary").collect()
-        model.trees = pickle.loads(result[0]["trees"])
+        packed = table.repartition(TURNS * max(math.ceil(found["_n"] / TURNS / self.block_rows), 1)).mapInArrow(pack, "block binary")
+        self._grow(model, SparkBlocks(packed.rdd.map(lambda r: pickle.loads(r["block"]))), found["_range"] or 0.0)
         return model
 
+    def fit_rows(self, columns: Sequence[np.ndarray], y: np.ndarray) -> BoostedTreesModel:
+        """A model of one short series."""
+        edges = [np.empty(0) if c in self.categories else np.unique(np.quantile(v, self._cuts(), method="lower")) for c, v in zip(self.features, columns)]
+        model = self._start(y.mean(), np.quantile(y, self.quantile, method="lower"), edges)
+        self._grow(model, Block(model, columns, y), np.ptp(y))
+        return model
 
-class _Grower:
-    """Grows the trees on binned rows. For the Poisson loss rows with the same bins count
-    as one row with their number and total, which gives the same trees."""
-
-    def __init__(self, settings: BoostedTrees, model: BoostedTreesModel, columns: list[np.ndarray], y: np.ndarray):
-        self.settings, self.model, self.counts = settings, model, model.bin_counts()
-        self.bins, self.y, self.rows = model.binned(columns), y, np.ones(len(y))
-        if settings.loss == "poisson" and len(y):
-            order = np.lexsort(self.bins)
-            new = np.any([np.diff(b[order], prepend=-1) != 0 for b in self.bins], axis=0)
-            heads = np.flatnonzero(new)
-            self.bins = [b[order][heads] for b in self.bins]
-            self.y, self.rows = np.add.reduceat(y[order], heads), np.add.reduceat(self.rows, heads)
-        self.starts = np.concatenate([[0], np.cumsum(self.counts)])
-        self.ordered = [f not in model.categories for f in model.features]
-
-    def trees(self) -> list[Tree]:
-        score, grown = np.full(len(self.y), self.model.init), []
-        for _ in range(self.settings.rounds):
-            if self.settings.loss == "poisson":
-                weight = self.rows * np.exp(score)
-                slope = self.y - weight
-            else:
-                weight, slope = self.rows, np.where(self.y < score, self.settings.quantile - 1, self.settings.quantile)
-            tree, nodes = self.tree(slope, weight)
-            size = len(tree.feature)
-            if self.settings.loss == "poisson":
-                values = np.bincount(nodes, slope, size) / np.maximum(np.bincount(nodes, weight, size), 1e-12)
+    def _grow(self, model: BoostedTreesModel, rows: Block | SparkBlocks, span: float) -> None:
+        """Adds the trees. ``span`` is the range of the labels."""
+        step = max(span, 1e-6) / 2**16
+        grower = Grower(model.bin_counts(), [f in self.categories for f in self.features], self.max_leaves, self.min_rows_per_leaf)
+        for _ in range(self.rounds):
+            tree = rows.next_tree(grower)
+            if self.loss == "poisson":
+                slope, weight = rows.leaf_sums(tree)
+                tree.value = self.rate * slope / np.maximum(weight, 1e-12)
             else:
-                values = np.zeros(size)
-                for leaf in np.unique(nodes):
-                    values[leaf] = np.quantile((self.y - score)[nodes == leaf], self.settings.quantile)
-            tree.value = self.settings.rate * values
-            score += tree.value[nodes]
-            grown.append(tree)
-        return grown
-
-    def tree(self, slope: np.ndarray, weight: np.ndarray) -> tuple[Tree, np.ndarray]:
-        tree, nodes, leaves = Tree(), np.zeros(len(slope), np.int32), 1
-        fresh = {0: (np.arange(len(slope)), self.histogram(slice(None), slope, weight))}
-        while fresh and leaves < self.settings.max_leaves:
-            splits = sorted((s for node, (_, sums) in fresh.items() if (s := self.best_split(node, sums))), key=lambda s: -s[0])
-            grown = {}
-            for _, node, feature, left_bins in splits[: self.settings.max_leaves - leaves]:
-                rows, sums = fresh[node]
-                tree.split(node, feature, left_bins)
-                goes_left = left_bins[self.bins[feature][rows]]
-                sides = rows[goes_left], rows[~goes_left]
-                small = int(len(sides[1]) < len(sides[0]))
-                # The larger side's histogram is what the smaller one leaves of their parent's.
-                own = self.histogram(sides[small], slope, weight)
-                for side in (0, 1):
-                    nodes[sides[side]] = tree.left[node] + side
-                    grown[tree.left[node] + side] = (sides[side], own if side == small else sums - own)
-                leaves += 1
-            fresh = grown
-        return tree, nodes
-
-    def histogram(self, rows: np.ndarray | slice, slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Sums of slope, weight and number of the rows in each bin of each feature."""
-        sums, values = np.empty((3, self.starts[-1])), (slope[rows], weight[rows], self.rows[rows])
-        for n, count in enumerate(self.counts):
-            bins = self.bins[n][rows]
-            for k in range(3):
-                sums[k, self.starts[n] : self.starts[n + 1]] = np.bincount(bins, values[k], count)
-        return sums
-
-    def best_split(self, node: int, sums: np.ndarray) -> tuple[float, int, int, np.ndarray] | None:
-        """The gain, feature and left bins of the best split of a node, or None."""
-        best = None
-        for n, ordered in enumerate(self.ordered):
-            own = sums[:, self.starts[n] : self.starts[n + 1]]
-            slope, weight, rows = own
-            order = np.arange(len(rows)) if ordered else np.argsort(slope / np.maximum(weight, 1e-12), kind="stable")
-            left = np.cumsum(own[:, order], axis=1)
-            right = left[:, -1:] - left
-            enough = (left[2] >= self.settings.min_rows_per_leaf) & (right[2] >= self.settings.min_rows_per_leaf)
-            if not enough.any():
-                continue
-            gain = left[0] ** 2 / np.maximum(left[1], 1e-12) + right[0] ** 2 / np.maximum(right[1], 1e-12) - slope.sum() ** 2 / max(weight.sum(), 1e-12)
-            at = int(np.argmax(np.where(enough, gain, -np.inf)))
-            if gain[at] > 1e-9 and (best is None or gain[at] > best[0]):
-                left_bins = np.zeros(len(rows), bool)
-                left_bins[order[: at + 1]] = True
-                best = (float(gain[at]), node, n, left_bins)
-        return best
+                leaf, residual, number = rows.residuals(tree, step)
+                tree.value = np.zeros(len(tree.feature))
+                for n in np.unique(leaf):
+                    reached = np.cumsum(number[leaf == n])
+                    place = np.searchsorted(reached, self.quantile * reached[-1])
+                    tree.value[int(n)] = self.rate * (residual[leaf == n][place] + 0.5) * step
+            model.trees.append(tree)
+            rows = rows.after(tree)
+
+
+def fit_series(df: DataFrame, estimators: dict[str, BoostedTrees], keys: Sequence[str] = (), kind: str = "kind") -> DataFrame:
+    """One model per series and kind: ``kind`` names the estimator in each row, ``keys`` the
+    series. A group is as long as its calendar. Returns the keys, ``kind`` and the pickled ``model``."""
+    group = [kind, *keys]
+
+    def fit(rows: pa.Table) -> pa.Table:
+        estimator = estimators[rows[kind][0].as_py()]
+        model = estimator.fit_rows([rows[c].to_numpy().astype(float) for c in estimator.features], rows[estimator.label].to_numpy().astype(float))
+        return rows.select(group).slice(0, 1).append_column("model", pa.array([pickle.dumps(model)], pa.binary()))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*group).schema)
+    return df.groupBy(*group).applyInArrow(fit, f"{schema}, model binary")

@@ -10,7 +10,7 @@ hold-out.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import pickle
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from beatgrid import config
 from beatgrid.functions.rounding import round_half_up
-from beatgrid.models.boosting import BoostedTrees, BoostedTreesModel
+from beatgrid.models.boosting import BoostedTrees, BoostedTreesModel, fit_series
 from beatgrid.operators import evaluation, forecasts
 from beatgrid.operators.features import DAILY_FEATURES
 from beatgrid.session import stage
@@ -102,18 +102,14 @@ def fit_daily_models(split: DataFrame, settings: ModelSettings = PUBLISHED_DAILY
     """The point model trains on every date before the test days; the 0.1 and
     0.9 quantile models train without the calibration days."""
     cats = {"dow": config.DAYS}
-    before_test = split.where(F.col("split") != "test")
-    before_cal = split.where(F.col("split") == "train")
-    jobs = {
-        "point": lambda: _trees(settings, DAILY_FEATURES, cats).fit(before_test),
-        "lower": lambda: _trees(settings, DAILY_FEATURES, cats, "quantile", config.LOWER_QUANTILE).fit(before_cal),
-        "upper": lambda: _trees(settings, DAILY_FEATURES, cats, "quantile", config.UPPER_QUANTILE).fit(before_cal),
+    estimators = {
+        "point": _trees(settings, DAILY_FEATURES, cats),
+        "lower": _trees(settings, DAILY_FEATURES, cats, "quantile", config.LOWER_QUANTILE),
+        "upper": _trees(settings, DAILY_FEATURES, cats, "quantile", config.UPPER_QUANTILE),
     }
-    # The three models are independent; their Spark jobs are submitted from
-    # three threads so small jobs of one model overlap with the others'.
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = {name: pool.submit(fit) for name, fit in jobs.items()}
-        return DailyModels(**{name: f.result() for name, f in futures.items()})
+    kinds = F.when(F.col("split") == "train", F.array(*map(F.lit, estimators))).when(F.col("split") == "calibration", F.array(F.lit("point")))
+    rows = split.select(F.explode(kinds).alias("kind"), "n", *DAILY_FEATURES)
+    return DailyModels(**{r.kind: pickle.loads(r.model) for r in fit_series(rows, estimators).collect()})
 
 
 def score_bounds(models: DailyModels, df: DataFrame) -> DataFrame:
@@ -165,6 +161,25 @@ def daily_forecast(dense_daily: DataFrame, holidays: DataFrame, models: DailyMod
     )
 
 
+def daily_forecast_backtest(dense_daily: DataFrame, holidays: DataFrame, split: DataFrame, models: DailyModels,
+                            adjustment: DataFrame, horizon: int = config.HORIZON_DAYS) -> DataFrame:
+    """Errors and interval coverage of the recursive forecast for each day
+    ahead, over every origin in the test period, beside those of the naive
+    forecast. A forecast sees only the counts up to its origin, and the models
+    are the published ones, which never saw the test days."""
+    origins = stage(forecasts.backtest_origins(split.where(F.col("split") == "test"), horizon))
+
+    def forecast(predictor: forecasts.Predictor) -> DataFrame:
+        return forecasts.recursive_forecast(dense_daily, holidays, predictor, horizon, origins=origins)
+
+    steps = stage(forecast(lambda df: models.point.transform(df, "prediction")))
+    lo, hi = evaluation.calibrated_bounds(F.col("lo"), F.col("hi"), F.lit(adjustment.select("adjustment").first()[0]).cast("double"))
+    naive = forecast(forecasts.naive_predictor()).select("origin", "step", F.col("pred").alias("naive"))
+    rows = score_bounds(models, steps).select("origin", "step", "date", "pred", lo.alias("lo"), hi.alias("hi")).join(
+        naive, ["origin", "step"]).join(dense_daily.select("date", "n"), "date")
+    return evaluation.errors_by_step(rows)
+
+
 def model_summary(name: str, model: BoostedTreesModel, train: DataFrame, time_col: str) -> DataFrame:
     """One row describing a fitted model and its training data and loss."""
     scored = model.transform(train, "_p")

@@ -144,6 +144,17 @@ def interval_coverage(scored: DataFrame, adjustment: Column) -> DataFrame:
     )
 
 
+def errors_by_step(forecasts: DataFrame) -> DataFrame:
+    """Errors (2 decimals) of ``pred`` and of ``naive`` against ``n`` and the
+    percent of rows inside [lo, hi] (1 decimal), for each day ahead."""
+    model, naive = (error_columns(F.col("n"), F.col(c), 2) for c in ("pred", "naive"))
+    inside = (F.col("n") >= F.col("lo")) & (F.col("n") <= F.col("hi"))
+    return forecasts.groupBy("step").agg(
+        F.count("*").alias("origins"), model[0].alias("model_mae"), model[1].alias("model_rmse"),
+        naive[0].alias("naive_mae"), naive[1].alias("naive_rmse"),
+        round_half_up(F.lit(100.0) * F.avg(inside.cast("double")), 1).alias("coverage_pct"))
+
+
 # Equivalent SQL (DuckDB dialect), used to test the evaluations.
 SLOT_BASELINE_EVALUATION_SQL = f"""
 WITH feats AS ({SLOT_FEATURE_TABLE_SQL}),

@@ -54,33 +54,40 @@ def naive_predictor(lag: int = 7) -> Predictor:
     return lambda df: df.withColumn("prediction", F.col(f"lag_{lag}"))
 
 
+def _histories(daily: DataFrame, keys: Sequence[str], width: int, origins: DataFrame | None) -> DataFrame:
+    """The last ``width`` counts of every series up to each of its origins (``_last``), in order, and the series' first date."""
+    keys = list(keys)
+    spans = daily.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    if origins is None:
+        origins = spans
+    else:
+        named = origins.select(*keys, F.col("origin").alias("_last")).distinct()
+        origins = named.join(spans.drop("_last"), keys) if keys else named.withColumn("_first", spans.select("_first").scalar())
+    # A count belongs to the histories of the ``width`` days from its own on.
+    days = F.explode(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda k: F.date_add("date", k)))
+    rows = daily.select(*keys, "date", F.col("n").cast("double").alias("v"), days.alias("_last")).join(origins, [*keys, "_last"])
+    return rows.groupBy(*keys, "_last", "_first").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("date", "v"))), lambda e: e["v"]).alias("_vals"))
+
+
 def recursive_forecast(daily: DataFrame, holidays: DataFrame, predictor: Predictor,
                        horizon: int = config.HORIZON_DAYS, keys: Sequence[str] = (),
-                       checkpoint_every: int = 2) -> DataFrame:
-    """Predicts one day at a time for ``horizon`` days after each series'
-    last date, appending every unrounded prediction to the history as if
-    observed. Returns one row per series and step with the point prediction
-    (floored at 0) and the features it was made from, so bound models can
-    score the same rows afterwards.
-
-    Each series is carried as one row holding its last 28 values, so a step
-    costs one row per series however long the history is. The state is
-    checkpointed every few steps to keep the plan short.
+                       checkpoint_every: int = 2, origins: DataFrame | None = None) -> DataFrame:
+    """Predicts one day at a time for ``horizon`` days after each origin,
+    appending every unrounded prediction to the history as if observed.
+    ``origins`` (the keys and ``origin``, a date) lists the days that a series
+    is forecast from, each with the counts up to that day only; by default
+    that is its last date. Returns one row per series, origin and step with
+    the point prediction (floored at 0) and the features it was made from, so
+    bound models can score the same rows afterwards.
+
+    Each pair of series and origin is carried as one row holding its last 28
+    values, so a step costs one row per pair however long the history is. The
+    state is checkpointed every few steps to keep the plan short.
     """
     keys = list(keys)
     width = max(max(config.DAILY_LAGS), max(config.DAILY_ROLLS))
-    if keys:
-        last_date = F.max("date").over(Window.partitionBy(*keys))
-        first_date = F.min("date").over(Window.partitionBy(*keys))
-        framed = daily.select(*keys, "date", "n", last_date.alias("_last"), first_date.alias("_first"))
-    else:
-        framed = daily.select("date", "n", daily.select(F.max("date")).scalar().alias("_last"),
-                              daily.select(F.min("date")).scalar().alias("_first"))
-    tail = framed.where(F.col("date") > F.date_sub("_last", width))
-    state = tail.groupBy(*keys, "_last", "_first").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("date", F.col("n").cast("double").alias("v")))),
-                    lambda e: e["v"]).alias("_vals")
-    ).withColumn("_out", F.array().cast(_OUT_TYPE))
+    state = _histories(daily, keys, width, origins).withColumn("_out", F.array().cast(_OUT_TYPE))
     hol = holiday_dates(holidays)
     for step in range(1, horizon + 1):
         date = F.date_add("_last", step)
@@ -109,7 +116,7 @@ def recursive_forecast(daily: DataFrame, holidays: DataFrame, predictor: Predict
         )
         if step % checkpoint_every == 0 and step < horizon:
             state = state.checkpoint(eager=True)
-    return state.select(*keys, F.explode("_out").alias("o")).select(*keys, "o.*")
+    return state.select(*keys, F.col("_last").alias("origin"), F.explode("_out").alias("o")).select(*keys, "origin", "o.*")
 
 
 def recursive_naive_forecast(daily: DataFrame, holidays: DataFrame, horizon: int = config.HORIZON_DAYS) -> DataFrame:
@@ -132,6 +139,13 @@ def forecast_timeline(history: DataFrame, forecast: DataFrame) -> DataFrame:
     return hist.unionByName(fut)
 
 
+def backtest_origins(test_days: DataFrame, horizon: int = config.HORIZON_DAYS) -> DataFrame:
+    """The days (``origin``) from which all ``horizon`` next days are test days."""
+    first, last = (test_days.select(f("date")).scalar() for f in (F.min, F.max))
+    return test_days.select(F.date_sub("date", 1).alias("origin")).distinct().where(
+        (F.col("origin") >= F.date_sub(first, 1)) & (F.col("origin") <= F.date_sub(last, horizon)))
+
+
 # Equivalent SQL (DuckDB dialect), used to test the stand-in forecasts.
 SLOT_MEAN_FORECAST_SQL = f"""
 WITH grid AS ({DENSE_SLOT_GRID_SQL})
@@ -152,3 +166,17 @@ SELECT CAST((SELECT d FROM last) + INTERVAL (k) DAY AS DATE) AS date, CAST(k AS
 FROM range(1, 15) t(k)
 JOIN dense ON dense.date = (SELECT d FROM last) - INTERVAL (CASE WHEN k <= 7 THEN 7 - k ELSE 14 - k END) DAY
 """
+
+# The naive side of the backtest: the same weekday's last count before the origin.
+NAIVE_BACKTEST_SQL = f"""
+WITH dense AS ({DENSE_DAILY_SQL}), last AS (SELECT max(date) AS d FROM dense),
+origins AS (SELECT date AS origin FROM dense, last WHERE date BETWEEN d - INTERVAL 90 DAY AND d - INTERVAL 14 DAY),
+errors AS (
+    SELECT k, CAST(a.n AS DOUBLE) - b.n AS e
+    FROM origins, range(1, 15) t(k)
+    JOIN dense a ON a.date = origin + INTERVAL (k) DAY
+    JOIN dense b ON b.date = origin + INTERVAL (CASE WHEN k <= 7 THEN k - 7 ELSE k - 14 END) DAY)
+SELECT CAST(k AS INTEGER) AS step, count(*) AS origins, floor(avg(abs(e)) * 100 + 0.5) / 100 AS naive_mae,
+       floor(sqrt(avg(e * e)) * 100 + 0.5) / 100 AS naive_rmse
+FROM errors GROUP BY k
+"""

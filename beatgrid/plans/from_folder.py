@@ -488,6 +488,12 @@ def daily_forecast_14d(spark, folder):
     return _FITTED[key]
 
 
+def daily_forecast_backtest(spark, folder):
+    split, models = _daily_split(spark, folder), _daily_models(spark, folder)
+    return training.daily_forecast_backtest(_dense_daily(spark, folder), Inputs(spark, folder).holidays, split, models,
+                                            training.conformal_adjustment(split, models))
+
+
 def forecast_timeline(spark, folder):
     return forecasts.forecast_timeline(recent_history(spark, folder), daily_forecast_14d(spark, folder))
 
