@@ -2,7 +2,8 @@
 
 Each aggregate groups the clean incident rows once; Spark's partial (map-side)
 aggregation collapses a hot zone before the shuffle, so a zone holding a third
-of all lines costs no more than any other after the first stage.
+of all lines costs no more than any other after the first stage. All of them
+also take a rollup of the incidents.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.functions import calendar
 from beatgrid.operators.cleaning import CLEAN_INCIDENTS_SQL
+from beatgrid.operators.rollup import with_rows
 from beatgrid.session import stage
 
 SLOT_KEYS = ("week_start", "zone", "dow", "band")
@@ -62,8 +64,8 @@ def dataset_summary(incidents: DataFrame) -> DataFrame:
     Incidents are first reduced to one row per (zone, week_start), so the
     distinct counts and the cut run over a table of zones x weeks.
     """
-    per_zone_week = incidents.groupBy("zone", "week_start").agg(
-        F.min("date").alias("d0"), F.max("date").alias("d1"), F.count(F.lit(1)).alias("rows")
+    per_zone_week = with_rows(incidents).groupBy("zone", "week_start").agg(
+        F.min("date").alias("d0"), F.max("date").alias("d1"), F.sum("rows").alias("rows")
     )
     cutoff = calendar.last_complete_week(per_zone_week.select(F.max("d1")).scalar())
     return per_zone_week.agg(

@@ -1,4 +1,4 @@
-"""Approximate distributions and distinct counts, mergeable across partitions."""
+"""Approximate distributions, mergeable across partitions."""
 
 from __future__ import annotations
 
@@ -13,11 +13,3 @@ def approx_slot_quantiles(grid: DataFrame, accuracy: int = 10000) -> DataFrame:
     return grid.groupBy("zone").agg(q.alias("_q")).select(
         "zone", *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(("q50", "q90", "q99"))]
     )
-
-
-def approx_distinct_reports(incidents: DataFrame, log_buckets: int = 14) -> DataFrame:
-    """Per (zone, month): estimated distinct report ids, from a HyperLogLog sketch
-    that is exact for small groups; repeated lines count once."""
-    return incidents.groupBy("zone", F.trunc("date", "month").alias("month")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("report_id", F.lit(log_buckets))).cast("long").alias("reports")
-    )

@@ -8,7 +8,7 @@ become NULL), lines without a date, without a zone or with an hour outside
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,16 +104,18 @@ def apply_aliases(df: DataFrame, aliases: DataFrame, column: str = "zone") -> Da
     return joined.withColumn(column, F.coalesce(F.col("_alias_zone"), F.col(column))).drop("_alias", "_alias_zone")
 
 
-def typed_reports(raw: DataFrame) -> DataFrame:
-    """Raw lines with tokens nulled and every field parsed, before validation."""
-    t = rule_flags(raw)
-    t = nullify_tokens(t)
-    date = parse_date(F.col("date"))
-    hour = parse_hour(F.col("hour"))
+def typed_reports(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Raw lines with tokens nulled and every field parsed, before validation.
+    Date and hour are parsed once and everything else follows from them."""
+    t = nullify_tokens(raw)
+    t = t.withColumns({"date": parse_date(F.col("date")), "hour": parse_hour(F.col("hour"))})
+    date, hour = F.col("date"), F.col("hour")
     return t.select(
-        "report_id", "source_year", "ingested_at", "no_date", "no_zone", "bad_hour",
-        date.alias("date"),
-        hour.alias("hour"),
+        "report_id", "source_year", "ingested_at", *extra,
+        date.isNull().alias("no_date"),
+        F.col("zone").isNull().alias("no_zone"),
+        (hour.isNull() | (hour < 0) | (hour > 23)).alias("bad_hour"),
+        "date", "hour",
         calendar.band(hour).alias("band"),
         calendar.dow(date).alias("dow"),
         calendar.week_start(date).alias("week_start"),
@@ -129,18 +131,19 @@ def typed_reports(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_incidents(raw: DataFrame, aliases: DataFrame, keep_ingested_at: bool = False) -> DataFrame:
-    """One row per kept report line (repeats included) with the 16 clean columns.
+def clean_incidents(raw: DataFrame, aliases: DataFrame, keep_ingested_at: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per kept report line (repeats included) with the 16 clean columns
+    and the ``extra`` columns of the line.
 
     A line is kept iff it has a date, a zone and an hour in 0..23. The filter
     sits right after parsing, so Spark evaluates it before the alias join.
     """
-    t = typed_reports(raw).where(~(F.col("no_date") | F.col("no_zone") | F.col("bad_hour")))
+    t = typed_reports(raw, extra).where(~(F.col("no_date") | F.col("no_zone") | F.col("bad_hour")))
     t = apply_aliases(t, aliases)
     cols = list(CLEAN_COLUMNS)
     if keep_ingested_at:
         cols.insert(1, "ingested_at")
-    return t.select(*cols)
+    return t.select(*cols, *extra)
 
 
 def quality_report(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Recent rows (the last 366 dates) are counted per level (zone, and the row's
 own district), key and category in one shuffle that carries every weighted
 sum a profile needs; a second, small aggregation per key builds totals, top
-categories, shares, flag rates and band counts.
+categories, shares, flag rates and band counts. The rows can be incidents or
+a rollup of them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from beatgrid import config
 from beatgrid.functions.rounding import round_half_up
 from beatgrid.operators.cleaning import CLEAN_INCIDENTS_SQL
+from beatgrid.operators.rollup import with_rows
 
 _BAND_SUMS = [f"_b{i}" for i in range(config.BANDS)]
 
@@ -113,9 +115,11 @@ def band_distribution(recent: DataFrame) -> DataFrame:
 
 def modal_district(recent: DataFrame) -> DataFrame:
     """Each zone's most frequent non-NULL district by row count, smallest on
-    ties, NULL when none. ``mode`` keeps a small value->count map per zone and
-    merges it map-side, so a hot zone is no heavier to shuffle."""
-    return recent.groupBy("zone").agg(F.mode("district", True).alias("district"))
+    ties, NULL when none. Rows are first counted per pair, so a hot zone is
+    no heavier to shuffle."""
+    pairs = with_rows(recent).groupBy("zone", "district").agg(F.sum("rows").alias("rows"))
+    order = F.when(F.col("district").isNotNull(), F.struct("rows", -F.col("district")))
+    return pairs.groupBy("zone").agg(F.max_by("district", order).alias("district"))
 
 
 def zone_profiles(recent: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from beatgrid.models import training
 from beatgrid.operators import (
     aggregates, alerts, approx, boundaries, calls, cleaning, evaluation, features, forecasts, grids, locations, nowcast,
-    planning, profiles,
+    planning, profiles, rollup,
 )
+from beatgrid.operators import refresh
 from beatgrid.operators.calls import call_local_slots as _call_local_slots
+from beatgrid.plans import yearly_job
 from beatgrid.session import ensure_checkpoint_dir, stage
 from beatgrid.sources import schemas, sinks
 from beatgrid.sources.tables import Inputs, table_path
@@ -54,8 +56,13 @@ def _incidents(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_incidents(i.reports, i.zone_aliases)
 
 
+def _rollup(spark, folder):
+    """The counts below all totals and profiles, from one scan of the reports."""
+    return _shared("rollup", spark, folder, lambda: stage(rollup.activity_rollup(_incidents(spark, folder))))
+
+
 def _slots(spark, folder):
-    return _shared("slots", spark, folder, lambda: aggregates.weekly_slots(_incidents(spark, folder)))
+    return _shared("slots", spark, folder, lambda: aggregates.weekly_slots(_rollup(spark, folder)))
 
 
 def _grid(spark, folder):
@@ -63,14 +70,13 @@ def _grid(spark, folder):
 
 
 def _recent(spark, folder):
-    """The last twelve months' clean lines, parsed once for all profiles."""
-    return _shared("recent", spark, folder, lambda: stage(profiles.trailing_window(_incidents(spark, folder)).select(
-        "date", "zone", "district", "category", "band", "flag_a", "flag_b", "qty")))
+    """The last twelve months of the rollup, for all profiles."""
+    return profiles.trailing_window(_rollup(spark, folder))
 
 
 def _dense_daily(spark, folder):
     return _shared("dense_daily", spark, folder,
-                   lambda: stage(grids.dense_daily(aggregates.daily_totals(_incidents(spark, folder)))))
+                   lambda: stage(grids.dense_daily(aggregates.daily_totals(_rollup(spark, folder)))))
 
 
 def _holiday_flags(spark, folder):
@@ -107,6 +113,14 @@ def prepare_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return _incidents(spark, folder)
 
 
+def load_yearly_files(spark, folder):
+    """Loads the published yearly files into a fresh folder and returns the incident table."""
+    inputs = Inputs(spark, folder)
+    out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/yearly-{uuid.uuid4().hex[:12]}"
+    paths = yearly_job.load_releases(spark, inputs.yearly_files, inputs.zone_aliases, out)
+    return yearly_job.current_incidents(spark.read.parquet(paths["incidents"]))
+
+
 def quality_report(spark, folder):
     return cleaning.quality_report(Inputs(spark, folder).reports)
 
@@ -122,7 +136,7 @@ def weekly_slots(spark, folder):
 
 
 def daily_totals(spark, folder):
-    return aggregates.daily_totals(_incidents(spark, folder))
+    return aggregates.daily_totals(_rollup(spark, folder))
 
 
 def zone_weekly_totals(spark, folder):
@@ -130,7 +144,7 @@ def zone_weekly_totals(spark, folder):
 
 
 def dataset_summary(spark, folder):
-    return aggregates.dataset_summary(_incidents(spark, folder))
+    return aggregates.dataset_summary(_rollup(spark, folder))
 
 
 def call_local_slots(spark, folder):
@@ -158,7 +172,7 @@ def boundary_catalog(spark, folder):
 
 
 def reconcile_zone_names(spark, folder):
-    return boundaries.reconcile_zone_names(_incidents(spark, folder), _catalog(spark, folder))
+    return boundaries.reconcile_zone_names(_rollup(spark, folder), _catalog(spark, folder))
 
 
 # Locations
@@ -180,13 +194,20 @@ def zone_district_audit(spark, folder):
     return locations.zone_district_audit(Inputs(spark, folder).boundaries, _catalog(spark, folder), _modal(spark, folder))
 
 
+def _current_reports(spark, folder):
+    """The clean latest version of each report."""
+    i = Inputs(spark, folder)
+    return _shared("current", spark, folder, lambda: stage(cleaning.clean_incidents(
+        refresh.latest_versions(i.reports), i.zone_aliases, keep_ingested_at=True)))
+
+
 def location_hotspots(spark, folder):
-    return locations.location_hotspots(refresh_reports(spark, folder))
+    return locations.location_hotspots(_current_reports(spark, folder))
 
 
 def link_calls_to_reports(spark, folder):
     i = Inputs(spark, folder)
-    return calls.link_calls_to_reports(i.call_log, refresh_reports(spark, folder), i.zone_aliases)
+    return calls.link_calls_to_reports(i.call_log, _current_reports(spark, folder), i.zone_aliases)
 
 
 # Profiles
@@ -305,7 +326,7 @@ def approx_slot_quantiles(spark, folder):
 
 
 def approx_distinct_reports(spark, folder):
-    return approx.approx_distinct_reports(_incidents(spark, folder))
+    return rollup.distinct_reports(_rollup(spark, folder))
 
 
 # Planning views over the slot-mean forecast
@@ -502,15 +523,13 @@ def refresh_reports(spark, folder):
     """Merges the reports table into a fresh state folder one ingestion year
     at a time (as yearly loads would arrive) and returns the final current
     clean table with the ingested_at of each report's version."""
-    from beatgrid.operators import refresh as rf
-
     inputs = Inputs(spark, folder)
     state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
     reports = inputs.reports.withColumn("_load_year", F.year("ingested_at"))
     years = [r[0] for r in reports.select("_load_year").distinct().orderBy("_load_year").collect()]
     for y in years:
-        rf.refresh(spark, state, reports.where(F.col("_load_year") == y).drop("_load_year"), f"load-{y}", inputs.zone_aliases)
-    return rf.read_table(spark, state, "clean").select(
+        refresh.refresh(spark, state, reports.where(F.col("_load_year") == y).drop("_load_year"), f"load-{y}", inputs.zone_aliases)
+    return refresh.read_table(spark, state, "clean").select(
         "report_id", "ingested_at", "source_year", "date", "hour", "band", "dow", "week_start", "zone", "district",
         "category", "subcategory", "flag_a", "flag_b", "lat", "lon", "qty")
 

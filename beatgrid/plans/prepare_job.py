@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.operators import aggregates, boundaries, cleaning, profiles
+from beatgrid.operators import aggregates, boundaries, cleaning, profiles, rollup
 from beatgrid.sources import sinks
 from beatgrid.sources.tables import Inputs
 
@@ -21,21 +21,23 @@ def prepare(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     i = Inputs(spark, folder)
     raw = i.reports
     paths = {name: f"{out.rstrip('/')}/{name}" for name in (
-        "quality_report", "rejected_reports", "incidents", "weekly_slots", "daily_totals", "zone_profiles",
+        "quality_report", "rejected_reports", "incidents", "activity_rollup", "weekly_slots", "daily_totals", "zone_profiles",
         "district_profiles", "boundaries", "reconcile_zone_names", "dataset_summary")}
     sinks.write_json_records(cleaning.quality_report(raw), paths["quality_report"])
     sinks.stage_table(cleaning.rejected_reports(raw), paths["rejected_reports"])
     sinks.stage_table(cleaning.clean_incidents(raw, i.zone_aliases), paths["incidents"], ("source_year",))
     incidents = spark.read.parquet(paths["incidents"])
-    sinks.stage_table(aggregates.weekly_slots(incidents), paths["weekly_slots"])
-    sinks.stage_table(aggregates.daily_totals(incidents), paths["daily_totals"])
-    recent = profiles.trailing_window(incidents)
+    sinks.stage_table(rollup.activity_rollup(incidents), paths["activity_rollup"])
+    counts = spark.read.parquet(paths["activity_rollup"])
+    sinks.stage_table(aggregates.weekly_slots(counts), paths["weekly_slots"])
+    sinks.stage_table(aggregates.daily_totals(counts), paths["daily_totals"])
+    recent = profiles.trailing_window(counts)
     sinks.write_json_records(profiles.zone_profiles(recent), paths["zone_profiles"])
     sinks.write_json_records(profiles.district_profiles(recent), paths["district_profiles"])
     catalog = boundaries.boundary_catalog(i.boundaries)
     sinks.write_geojson_lines(catalog, paths["boundaries"])
-    sinks.write_json_records(boundaries.reconcile_zone_names(incidents, catalog), paths["reconcile_zone_names"])
-    sinks.write_json_records(aggregates.dataset_summary(incidents), paths["dataset_summary"])
+    sinks.write_json_records(boundaries.reconcile_zone_names(counts, catalog), paths["reconcile_zone_names"])
+    sinks.write_json_records(aggregates.dataset_summary(counts), paths["dataset_summary"])
     return paths
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatgrid.operators import releases
 from beatgrid.sources.schemas import RAW_REPORT_FIELDS
 
 # Raw CSV header names of the report fields, in field order.
@@ -15,31 +20,45 @@ RAW_CSV_COLUMNS = ("fecha", "franja", "barrio", "comuna", "tipo", "subtipo", "us
                    "latitud", "longitud", "cantidad")
 
 
+def csv_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines of report files, every field as text, with the ``keep`` columns of their file.
+
+    ``files`` has the whole text of a file in ``content``, since quoted fields
+    may hold line breaks and each file has its own header: columns are found
+    by name, others are ignored, and those that a file lacks are NULL.
+    """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for n, content in enumerate(batch["content"].to_pylist()):
+                lines = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))
+                header = next(lines, [])
+                places = [header.index(c) if c in header else len(header) for c in RAW_CSV_COLUMNS]
+                for records in batched(filter(None, lines), 8192):
+                    fields = [pa.array([r[p] if p < min(len(r), len(header)) else None for r in records], pa.string()) for p in places]
+                    yield pa.record_batch([*(pa.repeat(batch[c][n], len(records)) for c in keep), *fields], [*keep, *RAW_REPORT_FIELDS])
+
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in files.select(*keep).schema]
+    return files.select(*keep, "content").mapInArrow(parse, ", ".join([*kept, *(f"{c} string" for c in RAW_REPORT_FIELDS)]))
+
+
 def read_incident_csv(spark: SparkSession, paths: Sequence[str], year_pattern: str = r"(\d{4})") -> DataFrame:
     """Reads yearly report CSV files with a header, every field as text.
 
-    Spark's CSV reader takes column positions from one header, so each file
-    (one per year, a handful in all) is read with its own header and the
-    files are aligned by column name; a column a file lacks becomes NULL.
-    Each line is tagged with the year found in its file's name, while the
-    file name is still visible on the scan. ``report_id`` numbers lines within
-    the read and ``ingested_at`` is the file's modification time.
+    Each line is tagged with the year found in its file's name. ``report_id``
+    is a hash of the line and of its number among equal lines of that year, so
+    a line has the same id whenever and with whatever other files it is read
+    (two of a hundred million lines share one in about three of 10,000 cases).
+    ``ingested_at`` is the time of change of the latest file with the line.
     """
-    frames = []
-    for path in paths:
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        meta = F.col("_metadata")
-        cols = [(F.col(f"`{raw}`") if raw in df.columns else F.lit(None)).cast("string").alias(name)
-                for raw, name in zip(RAW_CSV_COLUMNS, RAW_REPORT_FIELDS)]
-        frames.append(df.select(
-            F.regexp_extract(meta["file_name"], year_pattern, 1).try_cast("int").alias("source_year"),
-            *cols,
-            meta["file_modification_time"].alias("ingested_at"),
-        ))
-    lines = frames[0]
-    for f in frames[1:]:
-        lines = lines.unionByName(f, allowMissingColumns=True)
-    return lines.select(F.monotonically_increasing_id().alias("report_id"), "*")
+    meta = F.col("_metadata")
+    files = spark.read.text(list(paths), wholetext=True).select(
+        F.regexp_extract(meta["file_name"], year_pattern, 1).try_cast("int").alias("source_year"),
+        meta["file_modification_time"].alias("ingested_at"), F.col("value").alias("content"))
+    counts = csv_records(files, ["source_year", "ingested_at"]).groupBy(*releases.LINE_KEYS).agg(
+        F.count("*").alias("n"), F.max("ingested_at").alias("ingested_at"))
+    lines = releases.each_copy(counts, F.col("n"))
+    return lines.select(F.xxhash64(releases.line_text(F.col("copy"))).alias("report_id"), *releases.LINE_KEYS, "ingested_at")
 
 
 _FEATURES = T.StructType([T.StructField("features", T.ArrayType(T.StructType([

@@ -27,6 +27,13 @@ CALL_LOG = T.StructType([
     T.StructField("logged_at", T.TimestampType(), False),
 ])
 
+YEARLY_FILES = T.StructType([
+    T.StructField("file_id", T.LongType(), False),
+    T.StructField("source_year", T.IntegerType(), False),
+    T.StructField("release", T.IntegerType(), False),
+    T.StructField("content", T.StringType(), False),
+])
+
 BOUNDARIES = T.StructType([
     T.StructField("feature_id", T.LongType(), False),
     T.StructField("layer", T.StringType(), False),
@@ -47,6 +54,7 @@ ZONE_ALIASES = T.StructType([
 TABLES = {
     "reports": REPORTS,
     "call_log": CALL_LOG,
+    "yearly_files": YEARLY_FILES,
     "boundaries": BOUNDARIES,
     "holidays": HOLIDAYS,
     "zone_aliases": ZONE_ALIASES,

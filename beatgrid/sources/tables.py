@@ -35,6 +35,10 @@ class Inputs:
     def call_log(self) -> DataFrame:
         return read_table(self.spark, self.folder, "call_log")
 
+    @property
+    def yearly_files(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "yearly_files")
+
     @property
     def boundaries(self) -> DataFrame:
         return read_table(self.spark, self.folder, "boundaries")

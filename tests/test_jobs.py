@@ -13,7 +13,7 @@ def test_prepare_job_writes_query_results(spark):
     folder = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="beatgrid-prepare-")
     paths = prepare(spark, folder, out)
-    assert set(paths) == {"quality_report", "rejected_reports", "incidents", "weekly_slots", "daily_totals",
+    assert set(paths) == {"quality_report", "rejected_reports", "incidents", "activity_rollup", "weekly_slots", "daily_totals",
                           "zone_profiles", "district_profiles", "boundaries", "reconcile_zone_names", "dataset_summary"}
     incidents = spark.read.parquet(paths["incidents"])
     assert incidents.count() == q.prepare_incidents(spark, folder).count()

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from beatgrid.operators import aggregates, calls, cleaning, features, grids
+from pyspark.sql import functions as F
+
+from beatgrid.operators import aggregates, calls, cleaning, features, grids, rollup
+from beatgrid.plans import from_folder as q
 from beatgrid.session import stage
 from beatgrid.sources.tables import Inputs
 from conftest import data_dir
@@ -48,3 +51,20 @@ def test_call_ratio_prunes_calls_and_joins_slot_totals(spark):
     assert set(re.findall(r"(\w+):", call_schema.group(1))) == {"call_id", "received_at", "time_zone", "zone"}
     # Both sides are summed per slot before the full outer join, with map-side partial sums.
     assert "FullOuter" in text and text.count("partial_sum") >= 2
+
+
+def test_totals_and_profiles_read_one_rollup(spark):
+    """The reports are scanned once, for the rollup; all coarser results start from it."""
+    folder = data_dir("sf0.001")
+    assert _plan(rollup.activity_rollup(q.prepare_incidents(spark, folder))).count("reports.parquet") == 1
+    for result in (q.weekly_slots, q.daily_totals, q.zone_weekly_totals, q.dataset_summary, q.category_shares, q.flag_rates, q.band_distribution,
+                   q.modal_district, q.zone_profiles, q.district_profiles, q.category_ranking, q.approx_distinct_reports):
+        assert "reports.parquet" not in _plan(result(spark, folder)), result.__name__
+
+
+def test_sketches_count_reports_once(spark):
+    folder = data_dir("sf0.01")
+    month = F.trunc("date", "month").alias("month")
+    exact = q.prepare_incidents(spark, folder).groupBy("zone", month).agg(F.count_distinct("report_id").alias("exact"))
+    found = q.approx_distinct_reports(spark, folder).join(exact, ["zone", "month"], "full")
+    assert found.where("reports is null or exact is null or abs(reports - exact) > 0.05 * exact").isEmpty()
