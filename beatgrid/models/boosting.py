@@ -343,3 +343,17 @@ def fit_series(df: DataFrame, estimators: dict[str, BoostedTrees], keys: Sequenc
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*group).schema)
     return df.groupBy(*group).applyInArrow(fit, f"{schema}, model binary")
+
+
+def score_series(df: DataFrame, models: DataFrame, keys: Sequence[str], output: str = "prediction") -> DataFrame:
+    """Adds each row's prediction by the model of its series, NULL if it has none."""
+    def score(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        if len(rows) and len(fitted):
+            model = pickle.loads(fitted["model"][0].as_py())
+            found = pa.array(model.scores([rows[c].to_numpy().astype(float) for c in model.features]))
+        else:
+            found = pa.nulls(len(rows), pa.float64())
+        return rows.append_column(output, found)
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+    return df.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(score, f"{schema}, {output} double")

@@ -52,6 +52,17 @@ def daily_totals(incidents: DataFrame) -> DataFrame:
     return incidents.groupBy("date").agg(F.sum("qty").cast("long").alias("n"))
 
 
+def daily_totals_by_level(counts: DataFrame) -> DataFrame:
+    """``level``, ``key``, ``date`` and ``n``: the daily totals of the city (key
+    ``all``), of every district (by the rows' own number) and of every zone,
+    from one shuffle."""
+    sets = counts.groupingSets([["date"], ["date", "district"], ["date", "zone"]], "date", "district", "zone").agg(
+        F.sum("qty").cast("long").alias("n"), F.grouping("district").alias("_all_districts"), F.grouping("zone").alias("_all_zones"))
+    level = F.when(F.col("_all_zones") == 0, "zone").when(F.col("_all_districts") == 0, "district").otherwise("city")
+    key = F.when(F.col("_all_zones") == 0, F.col("zone")).when(F.col("_all_districts") == 0, F.col("district").cast("string")).otherwise("all")
+    return sets.select(level.alias("level"), key.alias("key"), "date", "n").where("key is not null")
+
+
 def zone_weekly_totals(slots: DataFrame) -> DataFrame:
     """Each zone's total per week, summed over its slots."""
     return slots.groupBy("zone", "week_start").agg(F.sum("n").cast("long").alias("n"))

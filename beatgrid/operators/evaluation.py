@@ -6,7 +6,9 @@ them can be set aside for calibration. Metrics are single-row aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatgrid import config
@@ -23,9 +25,24 @@ def period_start_from_end(df: DataFrame, time_col: str, periods: int, skip: int
     return last.orderBy(F.col(time_col).asc()).limit(periods).select(F.min(time_col)).scalar()
 
 
-def temporal_split(df: DataFrame, time_col: str, test: int, calibration: int = 0) -> DataFrame:
+def series_cuts(df: DataFrame, time_col: str, test: int, calibration: int, keys: Sequence[str]) -> DataFrame:
+    """Per series: the first of its own last ``test`` periods and of the ``calibration`` periods before them."""
+    last = Window.partitionBy(*keys).orderBy(F.col(time_col).desc())
+    periods = df.select(*keys, time_col).distinct().withColumn("_place", F.row_number().over(last))
+    return periods.groupBy(*keys).agg(
+        F.min(F.when(F.col("_place") <= test, F.col(time_col))).alias("test_start"),
+        F.min(F.when(F.col("_place") <= test + calibration, F.col(time_col))).alias("calibration_start"))
+
+
+def temporal_split(df: DataFrame, time_col: str, test: int, calibration: int = 0, keys: Sequence[str] = ()) -> DataFrame:
     """Adds ``split``: test for the last ``test`` periods, calibration for the
-    ``calibration`` periods before them, train for the rest."""
+    ``calibration`` periods before them, train for the rest. With ``keys``
+    each series is cut at its own dates."""
+    if keys:
+        time = F.col(time_col)
+        split = F.when(time >= F.col("test_start"), "test").when(time >= F.col("calibration_start"), "calibration").otherwise("train")
+        cut = df.join(series_cuts(df, time_col, test, calibration, keys), list(keys))
+        return cut.withColumn("split", split).drop("test_start", "calibration_start")
     test_start = period_start_from_end(df, time_col, test)
     label = F.when(F.col(time_col) >= test_start, "test")
     if calibration:
@@ -103,26 +120,33 @@ def improvement_pct(model: Column, baseline: Column) -> Column:
     return round_half_up(F.lit(100.0) * (F.lit(1.0) - F.try_divide(model, F.when(baseline != 0, baseline))), 2)
 
 
-def conformal_adjustment(scored: DataFrame, coverage: float = config.TARGET_COVERAGE) -> DataFrame:
+def conformal_adjustment(scored: DataFrame, coverage: float = config.TARGET_COVERAGE, keys: Sequence[str] = ()) -> DataFrame:
     """q-hat of conformalized quantile regression over calibration rows with
     columns n, lo and hi: the score max(lo - n, n - hi) at level
     min(1, ceil((n_cal + 1) * coverage) / n_cal), interpolated linearly
-    between order statistics. One row: n_cal, level, adjustment.
+    between order statistics. One row per series: n_cal, level, adjustment.
+    """
+    score = F.greatest(F.col("lo") - F.col("n"), F.col("n") - F.col("hi")).cast("double")
+    return conformal_quantile(scored.select(*keys, score.alias("score")), coverage, keys)
+
+
+def conformal_quantile(scores: DataFrame, coverage: float = config.TARGET_COVERAGE, keys: Sequence[str] = (),
+                       level_name: str = "level") -> DataFrame:
+    """The adjustment from the scores themselves; the level depends on how many a series has.
 
     The scores of one calibration set are sorted in one group; its size is
     the number of calibration periods.
     """
-    scores = scored.select(F.greatest(F.col("lo") - F.col("n"), F.col("n") - F.col("hi")).cast("double").alias("s"))
-    agg = scores.agg(F.count(F.lit(1)).alias("n_cal"), F.array_sort(F.collect_list("s")).alias("_sorted"))
+    agg = scores.groupBy(*keys).agg(F.count("score").alias("n_cal"), F.array_sort(F.collect_list("score")).alias("_sorted"))
     n = F.col("n_cal")
     level = F.least(F.lit(1.0), F.ceil((n + 1) * F.lit(coverage)) / n)
-    h = (n - 1) * F.col("level")
+    h = (n - 1) * F.col(level_name)
     lower = F.floor(h).cast("int")
     upper = F.least(lower + 1, n - 1).cast("int")
     lo_v = F.element_at("_sorted", lower + 1)
     hi_v = F.element_at("_sorted", upper + 1)
-    return agg.withColumn("level", level).select(
-        "n_cal", "level", (lo_v + (h - lower) * (hi_v - lo_v)).alias("adjustment")
+    return agg.withColumn(level_name, level).select(
+        *keys, "n_cal", level_name, (lo_v + (h - lower) * (hi_v - lo_v)).alias("adjustment")
     )
 
 

@@ -87,8 +87,8 @@ def next_week_features(grid: DataFrame) -> DataFrame:
     return feats.where(F.col("week_start") == target).select("week_start", "zone", "dow", "band", *SLOT_FEATURES)
 
 
-def daily_feature_table(flags: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Daily features after the 28-day warm-up.
+def daily_feature_table(flags: DataFrame, keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Daily features after the 28-day warm-up, with the columns to ``keep``.
 
     The window runs per series key; a series is one group whose length is its
     number of days, not its number of reports.
@@ -98,7 +98,7 @@ def daily_feature_table(flags: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     first = F.min("date").over(Window.partitionBy(*keys)) if keys else flags.select(F.min("date")).scalar()
     n = F.col("n").cast("double")
     feats = flags.select(
-        *keys, "date", "n",
+        *keys, "date", "n", *keep,
         F.weekday("date").alias("dow"),
         calendar.month_sin("date").alias("month_sin"),
         calendar.month_cos("date").alias("month_cos"),

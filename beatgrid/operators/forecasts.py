@@ -72,14 +72,14 @@ def _histories(daily: DataFrame, keys: Sequence[str], width: int, origins: DataF
 
 def recursive_forecast(daily: DataFrame, holidays: DataFrame, predictor: Predictor,
                        horizon: int = config.HORIZON_DAYS, keys: Sequence[str] = (),
-                       checkpoint_every: int = 2, origins: DataFrame | None = None) -> DataFrame:
+                       checkpoint_every: int = 2, origins: DataFrame | None = None, floor: float | None = 0.0) -> DataFrame:
     """Predicts one day at a time for ``horizon`` days after each origin,
     appending every unrounded prediction to the history as if observed.
     ``origins`` (the keys and ``origin``, a date) lists the days that a series
     is forecast from, each with the counts up to that day only; by default
     that is its last date. Returns one row per series, origin and step with
-    the point prediction (floored at 0) and the features it was made from, so
-    bound models can score the same rows afterwards.
+    the point prediction (not below ``floor``) and the features it was made
+    from, so bound models can score the same rows afterwards.
 
     Each pair of series and origin is carried as one row holding its last 28
     values, so a step costs one row per pair however long the history is. The
@@ -106,7 +106,7 @@ def recursive_forecast(daily: DataFrame, holidays: DataFrame, predictor: Predict
             *[(F.aggregate(F.slice(vals, -k, k), F.lit(0.0), lambda a, x: a + x) / F.lit(float(k))).alias(f"roll_{k}")
               for k in config.DAILY_ROLLS],
         )
-        scored = predictor(feats).withColumn("_pred", F.greatest(F.lit(0.0), F.col("prediction").cast("double")))
+        scored = predictor(feats).withColumn("_pred", F.greatest(F.lit(floor).cast("double"), F.col("prediction").cast("double")))
         state = scored.select(
             *keys, "_last", "_first",
             F.slice(F.concat(vals, F.array("_pred")), 2, width).alias("_vals"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid import config
@@ -51,10 +51,12 @@ def dense_slot_grid(slots: DataFrame) -> DataFrame:
     )
 
 
-def dense_daily(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every date from each series' first to last date, n = 0 where absent."""
+def dense_daily(daily: DataFrame, keys: Sequence[str] = (), until: Column | None = None) -> DataFrame:
+    """Every date from each series' first to its last date (or to ``until``), n = 0 where absent."""
     keys = list(keys)
     bounds = daily.groupBy(*keys).agg(F.min("date").alias("_d0"), F.max("date").alias("_d1"))
+    if until is not None:
+        bounds = bounds.withColumn("_d1", until)
     spine = bounds.select(*keys, F.explode(F.sequence("_d0", "_d1")).alias("date"))
     return (
         spine.join(daily.select(*keys, "date", "n"), [*keys, "date"], "left")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.models import training
+from beatgrid.models import series, training
 from beatgrid.operators import (
     aggregates, alerts, approx, boundaries, calls, cleaning, evaluation, features, forecasts, grids, locations, nowcast,
     planning, profiles, rollup,
@@ -515,6 +515,12 @@ def daily_forecast_backtest(spark, folder):
                                             training.conformal_adjustment(split, models))
 
 
+def forecast_every_series(spark, folder):
+    """Forecasts the city, every district and every zone, each by its own best method."""
+    totals = aggregates.daily_totals_by_level(_rollup(spark, folder))
+    return series.forecast_every_series(totals, Inputs(spark, folder).holidays)
+
+
 def forecast_timeline(spark, folder):
     return forecasts.forecast_timeline(recent_history(spark, folder), daily_forecast_14d(spark, folder))
 
