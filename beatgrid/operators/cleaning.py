@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid import config
@@ -138,27 +138,52 @@ def clean_incidents(raw: DataFrame, aliases: DataFrame, keep_ingested_at: bool =
     A line is kept iff it has a date, a zone and an hour in 0..23. The filter
     sits right after parsing, so Spark evaluates it before the alias join.
     """
-    t = typed_reports(raw, extra).where(~(F.col("no_date") | F.col("no_zone") | F.col("bad_hour")))
-    t = apply_aliases(t, aliases)
+    return _kept(typed_reports(raw, extra), aliases, keep_ingested_at, extra)
+
+
+def _kept(typed: DataFrame, aliases: DataFrame, keep_ingested_at: bool = False, extra: Sequence[str] = ()) -> DataFrame:
+    t = apply_aliases(typed.where(~(F.col("no_date") | F.col("no_zone") | F.col("bad_hour"))), aliases)
     cols = list(CLEAN_COLUMNS)
     if keep_ingested_at:
         cols.insert(1, "ingested_at")
     return t.select(*cols, *extra)
 
 
-def quality_report(raw: DataFrame) -> DataFrame:
-    """One row: lines in total, failing each rule (counted on its own), kept,
-    and the percent dropped rounded half up to 2 decimals."""
-    t = rule_flags(raw)
-    agg = t.agg(
+_QUALITY = "rows_total long, no_date long, no_zone long, bad_hour long, rows_kept long"
+
+
+def _quality_counts() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("rows_total"),
         F.count_if("no_date").alias("no_date"),
         F.count_if("no_zone").alias("no_zone"),
         F.count_if("bad_hour").alias("bad_hour"),
         F.count_if(~(F.col("no_date") | F.col("no_zone") | F.col("bad_hour"))).alias("rows_kept"),
-    )
+    ]
+
+
+def _with_percent(counts: DataFrame) -> DataFrame:
     kept_share = F.try_divide(F.col("rows_kept").cast("double"), F.col("rows_total").cast("double"))
-    return agg.withColumn("pct_dropped", round_half_up(F.lit(100.0) * (F.lit(1.0) - kept_share), 2))
+    return counts.withColumn("pct_dropped", round_half_up(F.lit(100.0) * (F.lit(1.0) - kept_share), 2))
+
+
+def quality_report(raw: DataFrame) -> DataFrame:
+    """One row: lines in total, failing each rule (counted on its own), kept,
+    and the percent dropped rounded half up to 2 decimals."""
+    return _with_percent(rule_flags(raw).agg(*_quality_counts()))
+
+
+def audited_incidents(raw: DataFrame, aliases: DataFrame) -> tuple[DataFrame, Observation]:
+    """The clean incidents, and the counts of the quality report, which are
+    taken on the way while the incidents are written."""
+    counts = Observation()
+    return _kept(typed_reports(raw).observe(counts, *_quality_counts()), aliases), counts
+
+
+def observed_quality(spark: SparkSession, counts: Observation) -> DataFrame:
+    """The quality report of incidents that have been written."""
+    found = counts.get
+    return _with_percent(spark.createDataFrame([tuple(found[f.split()[0]] for f in _QUALITY.split(", "))], _QUALITY))
 
 
 def rejected_reports(raw: DataFrame) -> DataFrame:

@@ -87,6 +87,20 @@ def next_week_features(grid: DataFrame) -> DataFrame:
     return feats.where(F.col("week_start") == target).select("week_start", "zone", "dow", "band", *SLOT_FEATURES)
 
 
+def zone_history_codes(grid: DataFrame) -> DataFrame:
+    """A number for each zone and week, up to the week after the last: the
+    mean count of the zone's slots in all earlier weeks, NULL in the first.
+
+    It tells any number of zones apart in one column and never sees the week
+    it stands for or later ones.
+    """
+    weeks = grid.groupBy("zone", "week_start").agg(F.sum("n").alias("n"), F.count("*").alias("slots"))
+    following = weeks.groupBy("zone").agg(F.date_add(F.max("week_start"), 7).alias("week_start"))
+    earlier = Window.partitionBy("zone").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    mean = F.sum("n").over(earlier).cast("double") / F.sum("slots").over(earlier)
+    return weeks.unionByName(following, allowMissingColumns=True).select("week_start", "zone", mean.alias("code"))
+
+
 def daily_feature_table(flags: DataFrame, keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Daily features after the 28-day warm-up, with the columns to ``keep``.
 
@@ -131,6 +145,15 @@ f AS (SELECT week_start, zone, dow, band, n, {_SLOT_WINDOWS_SQL}
 SELECT * FROM f WHERE lag_1 IS NOT NULL AND roll_4 IS NOT NULL AND roll_8 IS NOT NULL AND zone_ctx IS NOT NULL
 """
 
+ZONE_HISTORY_CODES_SQL = f"""
+WITH grid AS ({DENSE_SLOT_GRID_SQL}),
+weeks AS (SELECT DISTINCT week_start, zone FROM grid
+          UNION ALL SELECT DISTINCT CAST((SELECT max(week_start) FROM grid) + INTERVAL 7 DAY AS DATE), zone FROM grid)
+SELECT w.week_start, w.zone, avg(CAST(g.n AS DOUBLE)) AS code
+FROM weeks w LEFT JOIN grid g ON g.zone = w.zone AND g.week_start < w.week_start
+GROUP BY w.week_start, w.zone
+"""
+
 NEXT_WEEK_FEATURES_SQL = f"""
 WITH grid AS ({DENSE_SLOT_GRID_SQL}),
 ext AS (SELECT week_start, zone, dow, band, n FROM grid

@@ -8,6 +8,7 @@ DataFrame of one result; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from beatgrid.operators import (
 )
 from beatgrid.operators import refresh
 from beatgrid.operators.calls import call_local_slots as _call_local_slots
-from beatgrid.plans import yearly_job
+from beatgrid.plans import prepare_job, yearly_job
 from beatgrid.session import ensure_checkpoint_dir, stage
 from beatgrid.sources import schemas, sinks
 from beatgrid.sources.tables import Inputs, table_path
@@ -110,7 +111,17 @@ def _zone_weeks(spark, folder):
 # Cleaning and audit
 
 def prepare_incidents(spark: SparkSession, folder: str) -> DataFrame:
-    return _incidents(spark, folder)
+    """Runs the whole preparation job into a fresh folder and returns the
+    staged incidents."""
+    paths = prepare_job.prepare(spark, folder, f"{ensure_checkpoint_dir(spark).rstrip('/')}/prepared-{uuid.uuid4().hex[:12]}")
+    return spark.read.parquet(paths["incidents"]).select(*cleaning.CLEAN_COLUMNS)
+
+
+def _published(name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Writes a table into a new folder and returns its rows."""
+    rows = stage(rows)
+    write(rows, f"{ensure_checkpoint_dir(rows.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}")
+    return rows
 
 
 def load_yearly_files(spark, folder):
@@ -126,7 +137,7 @@ def quality_report(spark, folder):
 
 
 def rejected_reports(spark, folder):
-    return cleaning.rejected_reports(Inputs(spark, folder).reports)
+    return _published("quarantine", cleaning.rejected_reports(Inputs(spark, folder).reports), sinks.stage_table)
 
 
 # Aggregates
@@ -168,7 +179,7 @@ def reissued_reports(spark, folder):
 # Boundaries
 
 def boundary_catalog(spark, folder):
-    return _catalog(spark, folder)
+    return _published("boundaries", _catalog(spark, folder), sinks.write_geojson_lines)
 
 
 def reconcile_zone_names(spark, folder):
@@ -229,11 +240,11 @@ def modal_district(spark, folder):
 
 
 def zone_profiles(spark, folder):
-    return profiles.zone_profiles(_recent(spark, folder))
+    return _published("zone-profiles", profiles.zone_profiles(_recent(spark, folder)), sinks.write_json_records)
 
 
 def district_profiles(spark, folder):
-    return profiles.district_profiles(_recent(spark, folder))
+    return _published("district-profiles", profiles.district_profiles(_recent(spark, folder)), sinks.write_json_records)
 
 
 def category_ranking(spark, folder):
@@ -262,6 +273,10 @@ def next_week_features(spark, folder):
     return features.next_week_features(_grid(spark, folder))
 
 
+def zone_history_codes(spark, folder):
+    return features.zone_history_codes(_grid(spark, folder))
+
+
 def daily_feature_table(spark, folder):
     return _daily_features(spark, folder)
 

@@ -23,9 +23,10 @@ def prepare(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     paths = {name: f"{out.rstrip('/')}/{name}" for name in (
         "quality_report", "rejected_reports", "incidents", "activity_rollup", "weekly_slots", "daily_totals", "zone_profiles",
         "district_profiles", "boundaries", "reconcile_zone_names", "dataset_summary")}
-    sinks.write_json_records(cleaning.quality_report(raw), paths["quality_report"])
+    clean, counts = cleaning.audited_incidents(raw, i.zone_aliases)
+    sinks.stage_table(clean, paths["incidents"], ("source_year",))
+    sinks.write_json_records(cleaning.observed_quality(spark, counts), paths["quality_report"])
     sinks.stage_table(cleaning.rejected_reports(raw), paths["rejected_reports"])
-    sinks.stage_table(cleaning.clean_incidents(raw, i.zone_aliases), paths["incidents"], ("source_year",))
     incidents = spark.read.parquet(paths["incidents"])
     sinks.stage_table(rollup.activity_rollup(incidents), paths["activity_rollup"])
     counts = spark.read.parquet(paths["activity_rollup"])

@@ -56,7 +56,7 @@ def test_call_ratio_prunes_calls_and_joins_slot_totals(spark):
 def test_totals_and_profiles_read_one_rollup(spark):
     """The reports are scanned once, for the rollup; all coarser results start from it."""
     folder = data_dir("sf0.001")
-    assert _plan(rollup.activity_rollup(q.prepare_incidents(spark, folder))).count("reports.parquet") == 1
+    assert _plan(rollup.activity_rollup(q._incidents(spark, folder))).count("reports.parquet") == 1
     for result in (q.weekly_slots, q.daily_totals, q.zone_weekly_totals, q.dataset_summary, q.category_shares, q.flag_rates, q.band_distribution,
                    q.modal_district, q.zone_profiles, q.district_profiles, q.category_ranking, q.approx_distinct_reports):
         assert "reports.parquet" not in _plan(result(spark, folder)), result.__name__
