@@ -47,6 +47,8 @@ NOTICES = {
 }
 #: Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
+#: Lines with more words than this many times the template's are judged by windows only.
+LINE_LENGTHS = 3
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -121,7 +123,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         """The containment of a template. Only rows that hold enough of its words anywhere are cut into windows."""
         own = set(template.split())
         windows = word_windows(F.col("words"), template)
-        blocks = F.concat("blocks", windows) if template in TEMPLATES else windows
+        lines = F.filter("blocks", lambda line: F.size(line) <= LINE_LENGTHS * len(template.split()))
+        blocks = F.concat(lines, windows) if template in TEMPLATES else windows
         enough = F.size(F.array_intersect(F.array(*map(F.lit, sorted(own))), "known")) >= math.ceil(CONTAINMENT * len(own))
         return F.when(enough, template_containment(blocks, template, ranks)).otherwise(0.0)
 
