@@ -2,7 +2,7 @@
 
 Pages of one host come from one template. Text that stands at the same place on at
 least half of the different pages of a host belongs to the template; all other text
-fills its slots and is the page's own. Of this, the main text is what lies outside
+fills its slots and is the page's own, and so is all text of an article. Of this, the main text is what lies outside
 menus, footers, adverts, forms and reader comments. All slots are kept, so a heading or
 a lead paragraph need not be in the same element as the article.
 
@@ -170,7 +170,7 @@ def main_text(html: str, template: list[int] | None) -> str:
     """The main text blocks of a page that aren't in its host's ``template``, one a line."""
     blocks = main_blocks(html, headers=template is None)
     known = frozenset(template or ())
-    own = [text for path, text in blocks if text_token(path, text) not in known] if known else []
+    own = [text for path, text in blocks if text_token(path, text) not in known or any("article" in _words(label) for label in path)] if known else []
     return "\n".join(own or [text for _, text in blocks])
 
 

@@ -127,3 +127,9 @@ def test_pipeline(spark):
     packed = corpus_pipeline.run(spark, folder)
     kept = packed.select("doc_id").distinct().count()
     assert 0 < kept < spark.read.parquet(table_path(folder, "documents")).count()
+
+
+def test_articles_keep_what_they_share(spark):
+    page = "<body><div class=top>Our town</div><article><h1>Title {n}</h1><p>{text}</p></article></body>"
+    texts = ["Shared", "Shared", "Own 2", "Own 3"]
+    assert extracted(spark, [page.format(n=n, text=t) for n, t in enumerate(texts)]) == [f"Title {n}\n{t}" for n, t in enumerate(texts)]
