@@ -317,3 +317,25 @@ def test_hotspots_join_cells_that_touch(spark):
     found = locations.location_hotspots(spark.createDataFrame(rows, "zone string, lat double, lon double"), factor=3)
     spots = sorted((r.zone, r.hotspot, r.cells, r.n, r.share_pct) for r in found.collect())
     assert spots == [("A", 1, 2, 70, 43.8), ("A", 2, 1, 50, 31.3)]
+
+
+def test_enriched_zones_have_defaults(spark):
+    profile = "total_12m long, top_categories array<struct<category:string,pct:double>>, category_share map<string,double>, flag_a_pct double, flag_b_pct double, band_counts array<long>"
+    known = (9, [("THEFT", 100.0)], {"THEFT": 1.0}, 11.1, 0.0, [9, 0, 0, 0, 0, 0])
+    risk = spark.createDataFrame([("zone", "A"), ("zone", "A"), ("zone", "B"), ("district", "3")], "level string, key string")
+    found = planning.enrich_zones(
+        risk, spark.createDataFrame([("A", *known)], f"zone string, {profile}"), spark.createDataFrame([(3, *known)], f"district int, {profile}"),
+        spark.createDataFrame([("A", 3)], "zone string, district int"),
+        spark.createDataFrame([("zones", "A", 2.0, 7), ("zones", "A", 1.5, 4), ("districts", "3", 8.0, 9)], "layer string, name string, area_km2 double, feature_id long"))
+    rows = {r.key: r for r in found.collect()}
+    assert {k: (r.district, r.area_km2, r.total_12m, r.flag_a_pct, r.band_counts) for k, r in rows.items()} == {
+        "A": (3, 1.5, 9, 11.1, known[-1]), "B": (None, None, 0, None, [0] * 6), "3": (3, 8.0, 9, 11.1, known[-1])}
+    assert rows["B"].top_categories == [] and rows["B"].category_share == {}
+
+
+def test_timeline_joins_history_and_forecast(spark):
+    days = [dt.date(2024, 5, n) for n in (1, 2, 3)]
+    history = spark.createDataFrame([(days[0], 4), (days[1], 6)], "date date, n long")
+    forecast = spark.createDataFrame([(days[2], 5.5, 1.0, 9.0)], "date date, pred double, lo double, hi double")
+    found = forecasts.forecast_timeline(history, forecast).orderBy("date").collect()
+    assert [tuple(r) for r in found] == [(days[0], 4, None, None, None), (days[1], 6, 6.0, None, None), (days[2], None, 5.5, 1.0, 9.0)]
