@@ -6,8 +6,9 @@ splitters, and every range between two splitters is measured exactly; overfull
 ranges are sampled again and subdivided. The ranges, far more than there are
 shards, are then dealt to the shards so that their sizes come out nearly equal.
 
-Equal texts share the first part of the key and stay in one shard, except where
-their group fills many ranges: such a group is subdivided.
+Equal texts share the first part of the key. A group of them that fills several
+ranges has these ranges to itself, and they are dealt to one shard together. Only a
+group that is larger than a shard, or would make its shard too full, is spread.
 
 The text is read once. The driver sees only the sample and one row per range, both
 bounded by the parameters of ``Plan``.
@@ -19,6 +20,7 @@ any other row; an empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -45,8 +47,8 @@ class Plan:
     #: A range over this many times the mean size is subdivided.
     overfull: float = 2.0
     max_rounds: int = 4
-    #: A group of equal texts stays whole up to this many times the mean size of a range.
-    whole_group: int = 8
+    #: Groups of equal texts are spread where a shard would exceed the mean by more than this part.
+    tolerance: float = 0.01
 
 
 def sharding_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -77,45 +79,62 @@ def _sampled(keys: DataFrame, step: float, seed: int) -> np.ndarray:
     return np.sort(np.repeat(rows["key"].to_numpy(np.int64), rows["times"].to_numpy(np.int64)))
 
 
-def _outside_groups(splitters: np.ndarray, whole_group: int) -> np.ndarray:
-    """Moves splitters inside a group of equal texts to the group's start, except
-    the further ones of a group that holds at least ``whole_group`` of them."""
-    splitters = np.unique(splitters)
-    groups, first, counts = np.unique(splitters >> _ROW_BITS, return_index=True, return_counts=True)
-    inside = np.repeat(counts >= whole_group, counts)
-    inside[first] = False
-    return np.union1d(groups << _ROW_BITS, splitters[inside])
+def _around_groups(splitters: np.ndarray) -> np.ndarray:
+    """Moves a single splitter inside a group of equal texts to the group's start.
+    Where a group holds several, it also gets one at either end."""
+    groups, inverse, counts = np.unique(splitters >> _ROW_BITS, return_inverse=True, return_counts=True)
+    large = groups[counts > 1]
+    return np.unique(np.concatenate([groups << _ROW_BITS, splitters[counts[inverse] > 1], (large + 1) << _ROW_BITS]))
 
 
 def choose_ranges(keys: DataFrame, plan: Plan) -> tuple[np.ndarray, list]:
-    """The splitters and one row (range, size, rows) per range."""
+    """The splitters and one row (range, size, rows, low, high) per range."""
     total = keys.agg(F.sum("size")).first()[0] or 0
     mean = max(1.0, total / (plan.shards * plan.ranges_per_shard))
     splitters = np.empty(0, np.int64)
     wanted, step = keys, mean / plan.samples_per_range
     for seed in range(plan.max_rounds):
         drawn = _sampled(wanted, step, seed)
-        splitters = _outside_groups(
-            np.concatenate([splitters, drawn[plan.samples_per_range // 2 :: plan.samples_per_range]]), plan.whole_group)
+        splitters = _around_groups(np.concatenate([splitters, drawn[plan.samples_per_range // 2 :: plan.samples_per_range]]))
         ranges = keys.groupBy(range_of(splitters, F.col("key")).alias("range")).agg(
             F.sum("size").alias("size"), F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high"),
         ).collect()
-        overfull = [r for r in ranges if r["low"] < r["high"] and r["size"] > mean * (
-            plan.overfull if r["low"] >> _ROW_BITS < r["high"] >> _ROW_BITS else 2 * plan.whole_group)]
+        overfull = [r["range"] for r in ranges if r["low"] < r["high"] and r["size"] > mean * plan.overfull]
         if not overfull:
             break
-        wanted, step = keys.where(range_of(splitters, F.col("key")).isin([r["range"] for r in overfull])), step / 2
+        wanted, step = keys.where(range_of(splitters, F.col("key")).isin(overfull)), step / 2
     return splitters, ranges
 
 
-def deal(ranges: Iterable, shards: int) -> dict[int, tuple[int, int]]:
-    """Gives each range a shard and its first slot there: largest range first, to the emptiest shard."""
-    heap = [(0, shard, 0) for shard in range(shards)]
+def deal(ranges: Iterable, shards: int, tolerance: float = 0.01) -> dict[int, tuple[int, int]]:
+    """Gives each range a shard and its first slot there: largest first, to the emptiest shard.
+
+    The ranges of one group of equal texts go together. If that makes a shard too full,
+    its largest group is dealt range by range instead, and all are dealt again."""
+    together = defaultdict(list)
+    for r in sorted(ranges, key=lambda r: r["range"]):
+        group = r["low"] >> _ROW_BITS
+        together[("group", group) if group == r["high"] >> _ROW_BITS else ("range", r["range"])].append(r)
+    bundles = list(together.values())
+    most = sum(r["size"] for r in ranges) / shards * (1 + tolerance)
+    while True:
+        heap, dealt = [(0, shard) for shard in range(shards)], [[] for _ in range(shards)]
+        for bundle in sorted(bundles, key=lambda b: (-sum(r["size"] for r in b), b[0]["range"])):
+            size, shard = heapq.heappop(heap)
+            dealt[shard].append(bundle)
+            heapq.heappush(heap, (size + sum(r["size"] for r in bundle), shard))
+        # The first bundle of several ranges in a shard is its largest.
+        spread = [next((b for b in dealt[shard] if len(b) > 1), None) for size, shard in heap if size > most]
+        spread = {b[0]["range"] for b in spread if b}
+        if not spread:
+            break
+        bundles = [part for b in bundles for part in ([[r] for r in b] if b[0]["range"] in spread else [b])]
     placed = {}
-    for r in sorted(ranges, key=lambda r: (-r["size"], r["range"])):
-        size, shard, rows = heapq.heappop(heap)
-        placed[r["range"]] = (shard, rows)
-        heapq.heappush(heap, (size + r["size"], shard, rows + r["rows"]))
+    for shard, own in enumerate(dealt):
+        slot = 0
+        for r in (r for bundle in own for r in bundle):
+            placed[r["range"]] = (shard, slot)
+            slot += r["rows"]
     return placed
 
 
@@ -123,7 +142,7 @@ def assign_shards(docs: DataFrame, plan: Plan = Plan(), id_col: str = "doc_id",
     """One row per document: id, ``size``, ``text_crc32``, ``shard`` and ``slot``, its gapless position in the shard."""
     keys = sharding_keys(docs, id_col, text_col)
     splitters, ranges = choose_ranges(keys, plan)
-    placed = deal(ranges, plan.shards)
+    placed = deal(ranges, plan.shards, plan.tolerance)
     table = keys.sparkSession.createDataFrame(
         [(r, shard, first) for r, (shard, first) in placed.items()], "range int, shard int, first_slot long",
     )
