@@ -7,8 +7,9 @@ with the room left. Documents longer than a sequence are cut; where ``cut`` allo
 it, the last gap of a sequence is filled with the start of a waiting piece, so
 little padding is left. Each task packs its own documents, without any shuffle.
 
-Defined cases: a null or empty text is its end token alone; repeated documents are
-packed row by row; an empty table gives an empty result.
+Defined cases: a null or empty text is its end token alone; a special token spelled out
+in a text is one id, as the tokenizer file has it; repeated documents are packed row by
+row; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ class Limits:
     """Limits of one sequence, and how pieces are chosen."""
 
     tokens: int = 1024
-    segments: int = 64
+    #: With fewer segments than tokens, sequences of very short documents hold padding.
+    segments: int = 1024
     loss_tokens: int = 1024
     #: Whether whole examples may be cut to fill a gap of at least ``least_cut`` tokens.
     cut: bool = True
@@ -48,17 +50,17 @@ class Limits:
 
 @cache
 def byte_pair_encoder(path: str) -> Callable[[str], list[int]]:
-    """The encoder of a byte-level BPE ``tokenizer.json`` without special tokens."""
+    """The encoder of a byte-level BPE ``tokenizer.json``. It adds no special tokens but knows those in a text."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        settings = json.load(file)
+    vocabulary, special = settings["model"]["vocab"], {t["content"]: t["id"] for t in settings["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     moved = [b for b in range(256) if b not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(moved)}
-    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("byte_pairs", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items() if token not in special and all(c in byte_of for c in token)}
+    return partial(tiktoken.Encoding("byte_pairs", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens=special).encode, allowed_special="all")
 
 
 @dataclass
