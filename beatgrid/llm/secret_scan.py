@@ -17,6 +17,7 @@ by row; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -130,28 +131,49 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text")
     return texts.select("text_hash", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(values: Column) -> Column:
+    """The sums of the first one, two, ... of an array of integers.
+
+    Every addition copies the sums so far, so they are made in blocks of about the square
+    root of the array's length."""
+
+    def added(block: Column, before: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(before.alias("last"), F.array().cast("array<int>").alias("sums")),
+            lambda s, v: F.struct((s["last"] + v).alias("last"), F.concat(s["sums"], F.array(s["last"] + v)).alias("sums")),
+            lambda s: s["sums"],
+        )
+
+    def blocks(v: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(v) + F.lit(1))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.size(v), width), lambda at: F.slice(v, at + 1, width))
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, v: total + v))
+        return _with(added(totals, F.lit(0)), lambda ends: F.flatten(F.transform(
+            parts, lambda part, n: added(part, F.when(n > 0, F.get(ends, n - 1)).otherwise(0)))))
+
+    return _with(_with(values, blocks), joined)
+
+
 def rule_spans(text: Column, rule: Rule, number: int) -> Column:
     """The matches of a rule as structs (start, number, kind, end), in code points, end exclusive."""
     between, matches = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else matches
     steps = F.zip_with(
         F.slice(between, 1, F.size(matches)), F.arrays_zip(matches.alias("match"), measured.alias("value")),
-        lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["match"]).alias("length"), F.length(m["value"]).alias("measured")),
-    )
-    none = F.array().cast("array<struct<start:int,end:int,measured:int>>")
-    placed = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + m["length"]).alias("at"),
-            F.concat(s["found"], F.array(F.struct(
-                (s["at"] + m["gap"]).alias("start"), (s["at"] + m["gap"] + m["length"]).alias("end"), m["measured"].alias("measured"),
-            ))).alias("found"),
-        ),
-        lambda s: s["found"],
+        lambda gap, m: F.struct((F.length(gap) + F.length(m["match"])).alias("step"), F.length(m["match"]).alias("length"), F.length(m["value"]).alias("measured")),
     )
+    placed = _with(steps, lambda found: F.zip_with(running_sums(found["step"]), found, lambda end, m: F.struct(
+        (end - m["length"]).alias("start"), F.lit(number).alias("number"), F.lit(rule.kind).alias("kind"), end.alias("end"), m["measured"].alias("measured"))))
     return F.transform(
         F.filter(placed, lambda s: s["measured"] >= rule.least),
-        lambda s: F.struct(s["start"].alias("start"), F.lit(number).alias("number"), F.lit(rule.kind).alias("kind"), s["end"].alias("end")),
+        lambda s: F.struct(s["start"], s["number"], s["kind"], s["end"]),
     )
 
 

@@ -26,11 +26,24 @@ def test_shards_are_even_and_gapless(spark):
     assert len(sizes) == 8 and max(sizes.values()) < 1.02 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(sizes.values()) == sum(len((r[1] or "").encode()) + 16 for r in rows)
+    assert len({r.shard for r in placed if r.doc_id is not None and r.doc_id >= 3000}) == 1
     assert sharding.assign_shards(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_equal_texts_are_spread_only_where_shards_need_it(spark):
+    # Six groups of equal texts that fill most of a shard each, one that fills two shards, and other texts.
+    texts = [f"group {n} " * 10 for n in range(6) for _ in range(200)] + ["the largest " * 8] * 540 + [f"own text {n:03d}" * 7 for n in range(370)]
+    docs = spark.createDataFrame([(n, t, "", 1, "") for n, t in enumerate(texts)], SCHEMA)
+    sizes, shards = Counter(), defaultdict(set)
+    for r in sharding.assign_shards(docs, sharding.Plan(shards=8)).collect():
+        sizes[r.shard] += r["size"]
+        shards[texts[r.doc_id]].add(r.shard)
+    assert len(sizes) == 8 and max(sizes.values()) < 1.03 * min(sizes.values())
+    assert [len(shards[f"group {n} " * 10]) for n in range(6)] == [1] * 6
+
+
 def test_packed_pieces_give_the_documents_back(spark):
-    rows = [r for r in made_rows() if r[0] is not None and r[0] not in (3, 7)] + [(900, "long text, " * 3000, "", 1, "")]
+    rows = [r for r in made_rows() if r[0] is not None and r[0] not in (3, 7)] + [(900, "long text, " * 3000, "", 1, ""), (901, "one <|endoftext|>  two<|endoftext|>", "", 1, "")]
     limits = packing.Limits(segments=5, loss_tokens=1000)
     found = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), limits=limits).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -46,6 +59,12 @@ def test_packed_pieces_give_the_documents_back(spark):
         assert [at for at, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
 
 
+def test_very_short_documents_fill_sequences(spark):
+    docs = spark.createDataFrame([(n, "a" if n % 2 else None, "", 1, "") for n in range(6000)], SCHEMA).coalesce(1)
+    lengths = packing.pack_documents(docs).groupBy("sequence_id").agg(F.sum("length")).collect()
+    assert sorted(n for _, n in lengths)[1:] == [1024] * (9000 // 1024)
+
+
 def test_whole_examples_are_never_cut():
     packer = packing.SequencePacker(packing.Limits(tokens=100, segments=3, loss_tokens=60, cut=False))
     examples = [packing.Piece(n, 0, np.zeros(10 + n % 50, int), 10 + n % 50, end_tokens=5) for n in range(200)]
