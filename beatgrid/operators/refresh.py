@@ -1,153 +1,80 @@
 """Incremental refresh of the staged incident tables.
 
-Each run merges newly loaded report lines into the table of current versions
-(one row per report id: the line with the greatest ingested_at), re-cleans
-the reports it touched and updates the weekly slot and daily totals by exact
-deltas. The merge is a max by ingested_at, which is idempotent, commutative
-and associative, so the final state does not depend on how lines are split
-into runs or in which order runs see them.
-
-Report ids are grouped into ranges (buckets). A run rewrites only the buckets
-its lines fall in, so appending new reports touches the newest ranges and a
-re-issue touches its own range, however large the table is. Weekly and daily
-tables keep a row count next to each sum: new versions add, the versions they
-replace subtract, and a key whose row count reaches 0 disappears.
-
-Every run writes new folders and then a commit record whose manifest names
-the folder of every bucket and table; a run that stops before its commit
-record leaves nothing readers use, and re-running a committed batch id
-changes nothing. Nothing is deleted.
+Each load of raw report lines is cleaned once and added to a log of versions, as a
+partition of its own. The current version of a report is the one with the greatest
+``ingested_at`` in the log. This maximum doesn't depend on how lines are split into
+loads or on their order, and lines that are added twice, by a load that stopped and
+ran again, change nothing. A version that fails validation is kept by its id and time
+alone, so it hides older ones.
+
+Nothing is replaced or removed. Before the first load, and after empty ones, there are
+no reports.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from beatgrid.operators import aggregates, cleaning
-from beatgrid.sources.schemas import REPORTS
+from beatgrid.operators import aggregates, cleaning, rollup
+from beatgrid.session import stage
+from beatgrid.sources import sinks
 
-_COMMITS = "_commits"
-BUCKET_WIDTH = 1_000_000
+VERSION_COLUMNS = (
+    "report_id long, ingested_at timestamp, source_year int, date date, hour double, band int, dow int, week_start date, zone string, "
+    "district int, category string, subcategory string, flag_a boolean, flag_b boolean, lat double, lon double, qty int"
+)
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
-    """One raw line per report id: the one with the greatest ingested_at."""
-    cols = [f.name for f in REPORTS.fields]
-    best = lines.groupBy("report_id").agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("_v"))
+    """One line per report id: the one with the greatest ingested_at."""
+    best = lines.groupBy("report_id").agg(F.max_by(F.struct(*lines.columns), "ingested_at").alias("_v"))
     return best.select("_v.*")
 
 
-def _commits(spark: SparkSession, state: str) -> DataFrame | None:
+def _is_finished(spark: SparkSession, state: str, load: str) -> bool:
     try:
-        return spark.read.schema("run long, batch string, manifest string").json(f"{state}/{_COMMITS}")
-    except AnalysisException:
-        return None
-
-
-def last_commit(spark: SparkSession, state: str):
-    commits = _commits(spark, state)
-    if commits is None:
-        return None
-    return commits.orderBy(F.col("run").desc()).first()
-
-
-def committed_batches(spark: SparkSession, state: str) -> set[str]:
-    commits = _commits(spark, state)
-    return set() if commits is None else {r.batch for r in commits.select("batch").collect()}
-
-
-def _manifest(spark: SparkSession, state: str) -> dict:
-    commit = last_commit(spark, state)
-    return {"run": -1, "versions": {}, "clean": {}} if commit is None else {"run": commit.run, **json.loads(commit.manifest)}
-
-
-def read_table(spark: SparkSession, state: str, table: str) -> DataFrame | None:
-    """The committed version of one state table: versions, clean,
-    weekly_slots or daily_totals."""
-    m = _manifest(spark, state)
-    if m["run"] < 0:
-        return None
-    if table in ("versions", "clean"):
-        return spark.read.parquet(*m[table].values())
-    cols = list(aggregates.SLOT_KEYS) if table == "weekly_slots" else ["date"]
-    return spark.read.parquet(m[table]).select(*cols, "n")
-
-
-def _delta(rows: DataFrame, keys: list[str], sign: int) -> DataFrame:
-    return rows.groupBy(*keys).agg((F.lit(sign) * F.sum("qty")).cast("long").alias("n"),
-                                   (F.lit(sign) * F.count(F.lit(1))).cast("long").alias("rows"))
-
-
-def _apply(prev: DataFrame | None, deltas: DataFrame, keys: list[str]) -> DataFrame:
-    both = deltas if prev is None else prev.select(*keys, "n", "rows").unionByName(deltas)
-    summed = both.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"), F.sum("rows").cast("long").alias("rows"))
-    return summed.where(F.col("rows") > 0)
+        finished = spark.read.schema("load string").json(f"{state}/loads")
+    except AnalysisException:  # nothing has been loaded yet
+        return False
+    return not finished.where(F.col("load") == load).isEmpty()
 
 
-def refresh(spark: SparkSession, state: str, batch: DataFrame, batch_id: str, aliases: DataFrame,
-            bucket_width: int = BUCKET_WIDTH) -> bool:
-    """Merges one batch of raw report lines into the state folder.
+def add_load(spark: SparkSession, state: str, lines: DataFrame, load: str, aliases: DataFrame) -> bool:
+    """Adds one load of raw report lines to the state folder.
 
-    Returns False when ``batch_id`` was already committed (nothing to do).
+    Returns False if ``load`` was finished before; one that stopped halfway is added again.
     """
-    if batch_id in committed_batches(spark, state):
+    if _is_finished(spark, state, load):
         return False
-    m = _manifest(spark, state)
-    run = m["run"] + 1
-    target = f"{state}/run-{run:06d}-{uuid.uuid4().hex[:8]}"
-    cols = [f.name for f in REPORTS.fields]
-    bucket = F.floor(F.col("report_id") / F.lit(bucket_width)).cast("long")
-    incoming = latest_versions(batch.select(*cols)).withColumn("_b", bucket)
-    # The touched id ranges: at most one entry per range of the table.
-    touched = sorted(r._b for r in incoming.select("_b").distinct().collect())
-    prev_paths = [m["versions"][str(b)] for b in touched if str(b) in m["versions"]]
-    old_clean_paths = [m["clean"][str(b)] for b in touched if str(b) in m["clean"]]
-
-    merged = incoming if not prev_paths else latest_versions(
-        spark.read.parquet(*prev_paths).select(*cols).unionByName(incoming.select(*cols))).withColumn("_b", bucket)
-    merged.write.partitionBy("_b").parquet(f"{target}/versions")
-    versions = spark.read.parquet(f"{target}/versions")
-    clean = cleaning.clean_incidents(versions, aliases, keep_ingested_at=True).withColumn("_b", bucket)
-    clean.write.partitionBy("_b").parquet(f"{target}/clean")
-    clean = spark.read.parquet(f"{target}/clean")
-
-    ids = incoming.select("report_id").distinct()
-    new_rows = clean.join(ids, "report_id", "left_semi")
-    slot_keys = list(aggregates.SLOT_KEYS)
-    slot_delta = _delta(new_rows, slot_keys, 1)
-    day_delta = _delta(new_rows, ["date"], 1)
-    if old_clean_paths:
-        old_rows = spark.read.parquet(*old_clean_paths).join(ids, "report_id", "left_semi")
-        slot_delta = slot_delta.unionByName(_delta(old_rows, slot_keys, -1))
-        day_delta = day_delta.unionByName(_delta(old_rows, ["date"], -1))
-    prev_slots = spark.read.parquet(m["weekly_slots"]) if "weekly_slots" in m else None
-    prev_daily = spark.read.parquet(m["daily_totals"]) if "daily_totals" in m else None
-    _apply(prev_slots, slot_delta, slot_keys).write.parquet(f"{target}/weekly_slots")
-    _apply(prev_daily, day_delta, ["date"]).write.parquet(f"{target}/daily_totals")
-
-    manifest = {
-        "versions": {**m["versions"], **{str(b): f"{target}/versions/_b={b}" for b in touched}},
-        "clean": {**m["clean"], **{str(b): f"{target}/clean/_b={b}" for b in touched}},
-        "weekly_slots": f"{target}/weekly_slots",
-        "daily_totals": f"{target}/daily_totals",
-    }
-    # A bucket whose versions all fail validation has no clean folder.
-    manifest["clean"] = {b: p for b, p in manifest["clean"].items() if _exists(spark, p)}
-    record = spark.createDataFrame([(run, batch_id, json.dumps(manifest))], "run long, batch string, manifest string")
-    record.coalesce(1).write.mode("append").json(f"{state}/{_COMMITS}")
+    latest = latest_versions(lines)
+    clean = cleaning.clean_incidents(latest, aliases, keep_ingested_at=True)
+    rejected = cleaning.rejected_reports(latest).select("report_id", "ingested_at")
+    versions = clean.unionByName(rejected, allowMissingColumns=True).withColumn("load", F.lit(load))
+    versions.write.mode("append").partitionBy("load").parquet(f"{state}/versions")
+    spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").json(f"{state}/loads")
     return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def current_reports(spark: SparkSession, state: str) -> DataFrame:
+    """The current version of every report, without those whose current version is invalid."""
+    try:
+        versions = spark.read.schema(VERSION_COLUMNS).parquet(f"{state}/versions").drop("load")
+    except AnalysisException:  # nothing has been loaded yet
+        versions = spark.createDataFrame([], VERSION_COLUMNS)
+    return latest_versions(versions).where("date is not null")
+
+
+def write_totals(reports: DataFrame, state: str) -> dict[str, str]:
+    """Writes the weekly slot and daily totals of the current reports to new folders and returns their paths."""
+    paths = {name: f"{state}/{name}/{uuid.uuid4().hex}" for name in ("weekly_slots", "daily_totals")}
+    counts = stage(rollup.activity_rollup(reports))
+    sinks.stage_table(aggregates.weekly_slots(counts), paths["weekly_slots"])
+    sinks.stage_table(aggregates.daily_totals(counts), paths["daily_totals"])
+    return paths
 
 
 # Equivalent SQL (DuckDB dialect): the final state after every line is merged.

@@ -541,18 +541,16 @@ def forecast_timeline(spark, folder):
 
 
 def refresh_reports(spark, folder):
-    """Merges the reports table into a fresh state folder one ingestion year
-    at a time (as yearly loads would arrive) and returns the final current
-    clean table with the ingested_at of each report's version."""
+    """Loads the reports table one ingestion year at a time, as yearly loads would
+    arrive, counts the weekly and daily totals of the result and returns it."""
     inputs = Inputs(spark, folder)
     state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
-    reports = inputs.reports.withColumn("_load_year", F.year("ingested_at"))
-    years = [r[0] for r in reports.select("_load_year").distinct().orderBy("_load_year").collect()]
-    for y in years:
-        refresh.refresh(spark, state, reports.where(F.col("_load_year") == y).drop("_load_year"), f"load-{y}", inputs.zone_aliases)
-    return refresh.read_table(spark, state, "clean").select(
-        "report_id", "ingested_at", "source_year", "date", "hour", "band", "dow", "week_start", "zone", "district",
-        "category", "subcategory", "flag_a", "flag_b", "lat", "lon", "qty")
+    year = F.year("ingested_at")
+    for row in inputs.reports.select(year.alias("year")).distinct().orderBy("year").collect():
+        refresh.add_load(spark, state, inputs.reports.where(year == row.year), f"load-{row.year}", inputs.zone_aliases)
+    current = stage(refresh.current_reports(spark, state))
+    refresh.write_totals(current, state)
+    return current
 
 
 # Published results of the training job

@@ -1,59 +1,69 @@
-"""The incremental refresh gives the same state for any split and order of
-loads, and re-running a committed load changes nothing."""
+"""The incremental refresh gives the same reports for any split and order of loads,
+and loads that are repeated change nothing."""
 
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 from beatgrid.operators import refresh
 from beatgrid.sources.schemas import REPORTS
 
 
-def _line(rid, ts, zone="Palermo", hour="5", qty="1"):
-    return (rid, 2024, "2024-01-02", hour, zone, "14", "Robo", None, "NO", "NO", "0", "0", qty,
-            dt.datetime(2024, 1, 1) + dt.timedelta(days=ts))
+def _line(rid, ts, zone="Palermo", hour="5", qty="1", date="2024-01-02"):
+    loaded = dt.datetime(2024, 1, 1) + dt.timedelta(days=ts)
+    return (rid, 2024, date, hour, zone, "14", "Robo", None, "NO", "NO", "0", "0", qty, loaded)
 
 
-# Made-up report lines: report 1 is re-issued with a new weight, report 2 is
-# re-issued invalid (hour 30) after a valid version, report 3 is repeated.
-LINES = [_line(1, 1), _line(1, 5, qty="3"), _line(2, 2), _line(2, 6, hour="30"), _line(3, 3), _line(3, 3)]
+# Made-up report lines: report 1 is re-issued with a new weight, report 2 is re-issued invalid
+# (hour 30) after a valid version, report 3 is repeated and report 5 moves to another week.
+LINES = [
+    _line(1, 1), _line(1, 5, qty="3"), _line(2, 2), _line(2, 6, hour="30"), _line(3, 3), _line(3, 3), _line(4, 1, qty="2"),
+    _line(5, 1), _line(5, 9, date="2024-01-14"),
+]
+CURRENT = [(1, 3), (3, 1), (4, 2), (5, 1)]
 
 
-def _run(spark, batches):
-    state = tempfile.mkdtemp(prefix="beatgrid-refresh-")
+def _load(spark, state, lines, load):
     aliases = spark.createDataFrame([], "alias string, zone string")
-    for i, batch in enumerate(batches):
-        refresh.refresh(spark, state, spark.createDataFrame(batch, REPORTS), f"b{i}", aliases)
-    clean = refresh.read_table(spark, state, "clean")
-    slots = refresh.read_table(spark, state, "weekly_slots")
-    return (sorted((r.report_id, r.qty) for r in clean.collect()),
-            sorted((r.week_start, r.zone, r.dow, r.band, r.n) for r in slots.collect()), state)
+    return refresh.add_load(spark, state, spark.createDataFrame(lines, REPORTS), load, aliases)
 
 
-def test_split_and_order_do_not_matter(spark):
-    once, slots_once, _ = _run(spark, [LINES])
-    reversed_runs, slots_rev, _ = _run(spark, [LINES[3:], LINES[:3]])
-    assert once == reversed_runs == [(1, 3), (3, 1)]
-    assert slots_once == slots_rev
+def _current(spark, state):
+    return sorted((r.report_id, r.qty) for r in refresh.current_reports(spark, state).collect())
 
 
-def test_rerun_of_committed_load_is_a_no_op(spark):
-    _, _, state = _run(spark, [LINES[:2]])
-    aliases = spark.createDataFrame([], "alias string, zone string")
-    assert refresh.refresh(spark, state, spark.createDataFrame(LINES[:2], REPORTS), "b0", aliases) is False
+def test_split_and_order_do_not_matter(spark, tmp_path):
+    splits = ([LINES], [LINES[3:], LINES[:3]], [LINES[5:], [], LINES[1:5], LINES[:1]])
+    for n, loads in enumerate(splits):
+        state = str(tmp_path / str(n))
+        for m, lines in enumerate(loads):
+            assert _load(spark, state, lines, f"{m}")
+        assert _current(spark, state) == CURRENT
 
 
-def test_run_rewrites_only_touched_ranges(spark):
-    import json
+def test_a_finished_load_is_not_repeated(spark, tmp_path):
+    state = str(tmp_path)
+    assert _load(spark, state, LINES, "first") and not _load(spark, state, LINES, "first")
 
-    state = tempfile.mkdtemp(prefix="beatgrid-refresh-")
-    aliases = spark.createDataFrame([], "alias string, zone string")
-    refresh.refresh(spark, state, spark.createDataFrame([_line(1, 1), _line(25, 1)], REPORTS), "b0", aliases, bucket_width=10)
-    first = json.loads(refresh.last_commit(spark, state).manifest)
-    refresh.refresh(spark, state, spark.createDataFrame([_line(26, 2, qty="4")], REPORTS), "b1", aliases, bucket_width=10)
-    second = json.loads(refresh.last_commit(spark, state).manifest)
-    assert second["versions"]["0"] == first["versions"]["0"]
-    assert second["versions"]["2"] != first["versions"]["2"]
-    slots = refresh.read_table(spark, state, "weekly_slots").collect()
-    assert sum(r.n for r in slots) == 1 + 1 + 4
+
+def test_a_load_that_stopped_is_added_again(spark, tmp_path):
+    state = str(tmp_path)
+    _load(spark, state, LINES[:4], "half")  # the same lines under another name stand for files of the stopped load
+    _load(spark, state, LINES, "whole")
+    assert _current(spark, state) == CURRENT
+
+
+def test_totals_follow_the_current_versions(spark, tmp_path):
+    state = str(tmp_path)
+    for n, lines in enumerate((LINES[:8], LINES[8:])):
+        _load(spark, state, lines, f"{n}")
+        paths = refresh.write_totals(refresh.current_reports(spark, state), state)
+    slots, days = (spark.read.parquet(paths[name]).collect() for name in ("weekly_slots", "daily_totals"))
+    assert [(str(r.week_start), r.zone, r.n) for r in slots if r.week_start.day == 1] == [("2024-01-01", "PALERMO", 6)]
+    assert sorted((str(r.date), r.n) for r in days) == [("2024-01-02", 6), ("2024-01-14", 1)]
+
+
+def test_nothing_loaded(spark, tmp_path):
+    state = str(tmp_path / "none")
+    assert _current(spark, state) == []
+    assert _load(spark, state, [], "empty") and _current(spark, state) == []
