@@ -188,10 +188,11 @@ def distinct_sets(sketches: DataFrame) -> DataFrame:
 def candidate_blocks(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``block`` and ``node``: nodes that share a band, in blocks of bounded size that hold every such pair."""
     bands = nodes.select("node", F.explode(band_keys(F.col("registers"))).alias("band"))
-    heads = bands.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("members")).where("members > 1")
+    # Heads and parts are staged, so that the joins deal their rows anew and a very large group can be split.
+    heads = stage(bands.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("members")).where("members > 1"))
     members = stage(bands.join(heads, "band").select("head", "node").distinct())
-    parts = members.join(nodes.select("node", "n_shingles"), "node").groupBy("head").agg(
-        F.ceil(F.greatest(F.count("*") / similarity.block_nodes, F.sum("n_shingles") / similarity.block_shingles)).alias("parts"))
+    parts = stage(members.join(nodes.select("node", "n_shingles"), "node").groupBy("head").agg(
+        F.ceil(F.greatest(F.count("*") / similarity.block_nodes, F.sum("n_shingles") / similarity.block_shingles)).alias("parts")))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct(F.least(p, part).alias("p"), F.greatest(p, part).alias("q")))
     placed = members.join(parts, "head").select("head", "node", F.explode(pairs).alias("pair"))
