@@ -14,6 +14,7 @@ no reports.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,22 @@ VERSION_COLUMNS = (
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
-    """One line per report id: the one with the greatest ingested_at."""
-    best = lines.groupBy("report_id").agg(F.max_by(F.struct(*lines.columns), "ingested_at").alias("_v"))
+    """One line per report id: the one with the greatest ingested_at.
+
+    Nearly all ids occur once, so lines are dealt out by id before they are grouped:
+    grouping each input split first would sort it all and save nothing.
+    """
+    best = lines.repartition("report_id").groupBy("report_id").agg(F.max_by(F.struct(*lines.columns), "ingested_at").alias("_v"))
     return best.select("_v.*")
 
 
+def current_versions(lines: DataFrame, aliases: DataFrame, columns: Sequence[str] = cleaning.CLEAN_COLUMNS) -> DataFrame:
+    """The clean latest version of each report, with ``columns`` alone, and without
+    reports whose latest version is invalid. Only these columns are moved."""
+    wanted = dict.fromkeys(("report_id", "ingested_at", "date", *columns))
+    return latest_versions(cleaning.clean_versions(lines, aliases).select(*wanted)).where("date is not null").select(*columns)
+
+
 def _is_finished(spark: SparkSession, state: str, load: str) -> bool:
     try:
         finished = spark.read.schema("load string").json(f"{state}/loads")

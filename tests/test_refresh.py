@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from beatgrid.operators import refresh
+from beatgrid.operators import cleaning, refresh
 from beatgrid.sources.schemas import REPORTS
 
 
@@ -67,3 +67,23 @@ def test_nothing_loaded(spark, tmp_path):
     state = str(tmp_path / "none")
     assert _current(spark, state) == []
     assert _load(spark, state, [], "empty") and _current(spark, state) == []
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_latest_versions_move_only_what_is_asked_for(spark):
+    lines, aliases = spark.createDataFrame(LINES, REPORTS), spark.createDataFrame([], "alias string, zone string")
+    found = refresh.current_versions(lines, aliases, ("report_id", "qty"))
+    assert sorted(map(tuple, found.collect())) == CURRENT
+    plan = _plan(found)
+    moved = plan[plan.index("Aggregate"):plan.index("RepartitionByExpression")]
+    assert "ingested_at" in moved and "subcategory" not in moved
+
+
+def test_a_load_is_cleaned_in_one_pass(spark):
+    lines, aliases = spark.createDataFrame(LINES, REPORTS), spark.createDataFrame([], "alias string, zone string")
+    versions = cleaning.clean_versions(lines, aliases)
+    assert "Union" not in _plan(versions)
+    assert sorted((r.report_id, r.qty or 0) for r in versions.collect()) == [(1, 1), (1, 3), (2, 0), (2, 1), (3, 1), (3, 1), (4, 2), (5, 1), (5, 1)]
