@@ -20,6 +20,19 @@ RAW_CSV_COLUMNS = ("fecha", "franja", "barrio", "comuna", "tipo", "subtipo", "us
                    "latitud", "longitud", "cantidad")
 
 
+def parse_files(batches: Iterator[pa.RecordBatch], keep: Sequence[str] = ()) -> Iterator[pa.RecordBatch]:
+    """The lines of the files in ``content``. One file at a time becomes a Python text."""
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for n, content in enumerate(batch["content"]):
+            lines = csv.reader(io.StringIO((content.as_py() or "").removeprefix("\ufeff"), newline=""))
+            header = next(lines, [])
+            places = [header.index(c) if c in header else len(header) for c in RAW_CSV_COLUMNS]
+            for records in batched(filter(None, lines), 8192):
+                fields = [pa.array([r[p] if p < min(len(r), len(header)) else None for r in records], pa.string()) for p in places]
+                yield pa.record_batch([*(pa.repeat(batch[c][n], len(records)) for c in keep), *fields], [*keep, *RAW_REPORT_FIELDS])
+
+
 def csv_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of report files, every field as text, with the ``keep`` columns of their file.
 
@@ -27,19 +40,9 @@ def csv_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     may hold line breaks and each file has its own header: columns are found
     by name, others are ignored, and those that a file lacks are NULL.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        for batch in batches:
-            for n, content in enumerate(batch["content"].to_pylist()):
-                lines = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))
-                header = next(lines, [])
-                places = [header.index(c) if c in header else len(header) for c in RAW_CSV_COLUMNS]
-                for records in batched(filter(None, lines), 8192):
-                    fields = [pa.array([r[p] if p < min(len(r), len(header)) else None for r in records], pa.string()) for p in places]
-                    yield pa.record_batch([*(pa.repeat(batch[c][n], len(records)) for c in keep), *fields], [*keep, *RAW_REPORT_FIELDS])
-
     kept = [f"{f.name} {f.dataType.simpleString()}" for f in files.select(*keep).schema]
-    return files.select(*keep, "content").mapInArrow(parse, ", ".join([*kept, *(f"{c} string" for c in RAW_REPORT_FIELDS)]))
+    return files.select(*keep, "content").mapInArrow(
+        lambda batches: parse_files(batches, keep), ", ".join([*kept, *(f"{c} string" for c in RAW_REPORT_FIELDS)]))
 
 
 def read_incident_csv(spark: SparkSession, paths: Sequence[str], year_pattern: str = r"(\d{4})") -> DataFrame:

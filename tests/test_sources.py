@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import tracemalloc
+
+import pyarrow as pa
 
 from beatgrid.operators import boundaries, cleaning
 from beatgrid.operators.planning import plan_export_rows
@@ -72,3 +75,15 @@ def test_one_nested_document(spark, tmp_path):
     assert document["meta"] == [{"key": None, "value": {"bands": ["00-04"]}}]
     assert {(e["key"], e["value"]["total"]) for e in document["districts"]} == {("1", 2), (None, 1)}
     assert document["zones"][0]["key"] == 'A "B"}'
+
+
+def test_files_become_text_one_at_a_time():
+    text = "fecha,barrio\n" + "2024-01-02,Palermo\n" * 20_000  # made-up file of 0.4 MB
+    batch = pa.record_batch({"content": [text] * 40})
+    tracemalloc.start()
+    try:
+        lines = sum(len(b) for b in raw_files.parse_files(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lines == 40 * 20_000 and peak < 20 * len(text)
