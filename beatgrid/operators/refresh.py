@@ -62,10 +62,7 @@ def add_load(spark: SparkSession, state: str, lines: DataFrame, load: str, alias
     """
     if _is_finished(spark, state, load):
         return False
-    latest = latest_versions(lines)
-    clean = cleaning.clean_incidents(latest, aliases, keep_ingested_at=True)
-    rejected = cleaning.rejected_reports(latest).select("report_id", "ingested_at")
-    versions = clean.unionByName(rejected, allowMissingColumns=True).withColumn("load", F.lit(load))
+    versions = cleaning.clean_versions(lines, aliases).withColumn("load", F.lit(load))
     versions.write.mode("append").partitionBy("load").parquet(f"{state}/versions")
     spark.createDataFrame([(load,)], "load string").coalesce(1).write.mode("append").json(f"{state}/loads")
     return True
