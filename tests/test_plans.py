@@ -68,3 +68,9 @@ def test_sketches_count_reports_once(spark):
     exact = q.prepare_incidents(spark, folder).groupBy("zone", month).agg(F.count_distinct("report_id").alias("exact"))
     found = q.approx_distinct_reports(spark, folder).join(exact, ["zone", "month"], "full")
     assert found.where("reports is null or exact is null or abs(reports - exact) > 0.05 * exact").isEmpty()
+
+
+def test_rollup_is_counted_by_hash(spark):
+    """Counts of fixed size stay in a hash table; sketches beside them would sort every report."""
+    plan = _plan(rollup.activity_rollup(q._incidents(spark, data_dir("sf0.001"))))
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan
