@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from beatgrid.functions.names import canonical_name
 from beatgrid.operators import aggregates, calls, cleaning, features, grids, rollup
 from beatgrid.plans import from_folder as q
 from beatgrid.session import stage
@@ -74,3 +75,19 @@ def test_rollup_is_counted_by_hash(spark):
     """Counts of fixed size stay in a hash table; sketches beside them would sort every report."""
     plan = _plan(rollup.activity_rollup(q._incidents(spark, data_dir("sf0.001"))))
     assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan
+
+
+def test_reports_are_parsed_and_cut_once(spark):
+    """A number's text is matched against its pattern once, and the last year is cut out once for all profiles."""
+    number = spark.createDataFrame([("7",)], "hour string").select(cleaning.parse_hour(F.col("hour")).alias("hour"))
+    assert number._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
+    assert "Filter" not in _plan(q._recent(spark, data_dir("sf0.001")))
+
+
+def test_names_and_dates_off_the_common_path(spark):
+    """Made-up names and dates that the quick checks must hand on to the thorough ones."""
+    names = {"  nu\u0303n\u0303ez ": "NUNEZ", "Ñuñoa": "ÑUÑOA", "a\t\u4e00 b": "A B", "\u2003San\u00a0\u00a0José\n": "SAN JOSE", " \n": ""}
+    rows = spark.createDataFrame(list(names.items()), "name string, expected string")
+    assert rows.where(canonical_name("name") != F.col("expected")).isEmpty()
+    dates = spark.createDataFrame([(d,) for d in ("2023-02-28", "2023-02-30", "2023-2-28", "2023-02-28T", "2023-02-28\n", " 2023-02-28", "2023")], "d string")
+    assert [str(r[0]) for r in dates.select(cleaning.parse_date(F.col("d"))).collect()] == ["2023-02-28"] + ["None"] * 6
